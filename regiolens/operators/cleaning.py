@@ -83,9 +83,9 @@ def patch_rows(df: DataFrame, patches: DataFrame, key: str, columns: Sequence[st
     table is pivoted to one row per key and left-joined, so rows are never added
     or removed.
     """
+    # Rows equal in (key, column_name) are copies, so any one value per cell will do.
     wide = (
-        patches.dropDuplicates([key, "column_name"])
-        .groupBy(key)
+        patches.groupBy(key)
         .pivot("column_name", list(columns))
         .agg(F.first("value"))
     )

@@ -28,6 +28,7 @@ from regiolens.functions.text import extract_emails, fold_accents, slice_code, t
 from regiolens.operators.ordered import surrogate_keys
 from regiolens.operators.relational import flags_to_bridge
 from regiolens.plans import registers as R
+from regiolens.session import materialize
 from regiolens.sources.tables import Registers, range_dimension
 
 # Names of the seven education levels, ids 1 to 7.
@@ -60,15 +61,20 @@ class RegionalModel:
     take a model and compose these.
     """
 
-    def __init__(self, registers: Registers):
+    def __init__(self, registers: Registers, materialize_shared: bool = True):
         self.registers = registers
         self.spark = registers.spark
+        self.materialize_shared = materialize_shared
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """Tables read by several outputs are written once (see :func:`regiolens.session.materialize`)."""
+        return materialize(df, name) if self.materialize_shared else df
 
     # ---- cleaned registers -------------------------------------------------
     @functools.cached_property
     def clean_centres(self) -> DataFrame:
         r = self.registers
-        return R.clean_centres(r.centre_rows, r.centre_patches, r.place_aliases)
+        return self._shared(R.clean_centres(r.centre_rows, r.centre_patches, r.place_aliases), "clean_centres")
 
     @functools.cached_property
     def clean_schools(self) -> DataFrame:
@@ -76,7 +82,7 @@ class RegionalModel:
 
     @functools.cached_property
     def flat_census(self) -> DataFrame:
-        return R.flatten_census(self.registers.census_rows)
+        return self._shared(R.flatten_census(self.registers.census_rows), "flat_census")
 
     # ---- geography ---------------------------------------------------------
     @functools.cached_property
@@ -101,13 +107,14 @@ class RegionalModel:
             extra_order=["province_id", "department"],
             name="department_id",
         )
-        return keyed.select(
+        keyed = keyed.select(
             "department_id",
             F.col("department").alias("department_key"),
             title_case("department").alias("department"),
             "province_id",
             "area",
         )
+        return self._shared(keyed, "departments")
 
     @functools.cached_property
     def departments(self) -> DataFrame:
@@ -158,9 +165,10 @@ class RegionalModel:
         places = places.join(prov, places["province"] == prov["__pname"], "left").drop("__pname")
         lk = self.department_lookup
         cond = (places["department"] == lk["department_key"]) & (places["province_id"] == lk["province_id"])
-        return places.join(lk, cond, "left").select(
+        resolved = places.join(lk, cond, "left").select(
             places["jurisdiccion"], places["__dept_fold"], places["province"], places["department"], lk["department_id"]
         )
+        return self._shared(resolved, "school_places")
 
     def ordinary_school_rows_resolved(self) -> DataFrame:
         """Ordinary-modality raw school rows with school_id, name, cleaned place and department_id."""

@@ -156,7 +156,7 @@ def census_sections(census_rows: DataFrame) -> DataFrame:
     )
 
 
-def _kept_census_rows() -> Column:
+def kept_census_rows() -> Column:
     """Rows that carry data: not all-null, not a subtotal, a percentage present, not a header line."""
     all_null = F.lit(True)
     for c in CENSUS_COLUMNS:
@@ -176,7 +176,7 @@ def flatten_census(census_rows: DataFrame) -> DataFrame:
     areas with province code '02' are summed per age into area 'AREA # 02000'
     (the city).  Other areas keep their rows; ``department`` is the folded name.
     """
-    kept = census_sections(census_rows).filter(_kept_census_rows())
+    kept = census_sections(census_rows).filter(kept_census_rows())
     rows = kept.select(
         "area",
         "area_name",
@@ -202,7 +202,7 @@ def census_total_check(census_rows: DataFrame) -> DataFrame:
     ``difference`` exposes rows lost, e.g. to a missing percentage.
     """
     sections = census_sections(census_rows).filter(F.col("area").isNotNull())
-    kept = _kept_census_rows()
+    kept = kept_census_rows()
     is_total = F.col("edad").eqNullSafe(F.lit("Total"))
     is_header = F.coalesce(F.col("edad").contains("AREA #"), F.lit(False))
     per_area = sections.groupBy("area").agg(

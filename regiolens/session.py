@@ -9,7 +9,7 @@ large share of all school rows) is split by the skew-join rule.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -56,3 +56,16 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
         spark.sparkContext.setCheckpointDir(root)
         root = checkpoint_dir(spark) or root
     return f"{root.rstrip('/')}/regiolens/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Used for tables several outputs share (cleaned registers, the keyed
+    geography): they are computed once, ids agree everywhere, later plans start
+    from files (column pruning, filter pushdown, exact sizes for join planning)
+    and a lost executor never replays the lineage that built them.
+    """
+    path = job_output_dir(df.sparkSession, f"tables/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
