@@ -132,6 +132,66 @@ def carry_headers(
     return out.select(*df.columns, *[current[k].alias(k) for k in names])
 
 
+def sectioned_scan(
+    df: DataFrame,
+    is_header: Column,
+    values: dict[str, Column],
+    is_marker: Column,
+    partition: str,
+    order: str,
+    bucket_size: int = DEFAULT_BUCKET,
+) -> DataFrame:
+    """:func:`carry_headers` and :func:`truncate_at_marker` in one pass.
+
+    One per-bucket summary holds both the bucket's last header and its first
+    marker, so the file is scanned twice (rows and summary) rather than three
+    times, and one small join brings back both the carried header and the cut.
+    """
+    names = list(values)
+    header = F.when(is_header, F.struct(F.col(order).alias("__pos"), *[v.alias(k) for k, v in values.items()]))
+    rows = df.withColumn("__bucket", _bucket(order, bucket_size)).withColumn("__hdr", header)
+    summary = rows.groupBy(partition, "__bucket").agg(
+        F.max("__hdr").alias("__last"), F.min(F.when(is_marker, F.col(order))).alias("__mark")
+    )
+    earlier = Window.partitionBy(partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(
+        partition,
+        "__bucket",
+        F.max("__last").over(earlier).alias("__prev"),
+        F.min("__mark").over(Window.partitionBy(partition)).alias("__cut"),
+    )
+    # Rows at or after the cut never need a header: drop them before the window.
+    cut_rows = rows.join(carried, [partition, "__bucket"], "left").filter(
+        F.col("__cut").isNull() | (F.col(order) < F.col("__cut"))
+    )
+    running = Window.partitionBy(partition, "__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    current = F.coalesce(F.max("__hdr").over(running), F.col("__prev"))
+    return cut_rows.select(*df.columns, current.alias("__current")).select(
+        *df.columns, *[F.col("__current")[k].alias(k) for k in names]
+    )
+
+
+def bucketed_row_number(
+    df: DataFrame, partition: str, order: str, name: str = "row_id", start: int = 0, bucket_size: int = DEFAULT_BUCKET
+) -> DataFrame:
+    """Position of each row in (partition, order) order over the whole table, from ``start``.
+
+    ``order`` is integral.  Rows are counted per (partition, bucket of
+    ``bucket_size`` order values); the running total over that small summary
+    gives each bucket's offset, and a window per bucket numbers its rows.  No
+    task holds more than one bucket.
+    """
+    rows = df.withColumn("__bucket", _bucket(order, bucket_size))
+    counts = rows.groupBy(partition, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(partition, "__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(partition, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    within = Window.partitionBy(partition, "__bucket").orderBy(order)
+    numbered = rows.withColumn("__local", F.row_number().over(within)).join(offsets, [partition, "__bucket"], "left")
+    return numbered.withColumn(name, (F.col("__off") + F.col("__local") - 1 + F.lit(start)).cast("bigint")).drop(
+        "__bucket", "__local", "__off"
+    )
+
+
 def truncate_at_marker(df: DataFrame, is_marker: Column, partition: str, order: str) -> DataFrame:
     """Drop the first marker row of each partition and every row after it.
 

@@ -18,7 +18,7 @@ from regiolens.functions.numeric import parse_rounded_int, to_int
 from regiolens.functions.text import fold_accents, slice_code
 from regiolens.operators.aggregates import missing_share
 from regiolens.operators.cleaning import collapse_prefix, patch_rows, recode_with_table
-from regiolens.operators.ordered import carry_headers, global_row_number, truncate_at_marker
+from regiolens.operators.ordered import bucketed_row_number, sectioned_scan
 
 # Raw cultural-centre register columns, in file order.
 CENTRE_COLUMNS = (
@@ -69,7 +69,7 @@ def clean_centres(centre_rows: DataFrame, centre_patches: DataFrame, place_alias
     """
     patchable = [c for c in CENTRE_COLUMNS if c != "nombre"]
     patched = patch_rows(centre_rows, centre_patches, key="nombre", columns=patchable)
-    ranked = global_row_number(patched, ["source", "row_no"], name="centre_id", start=0)
+    ranked = bucketed_row_number(patched, "source", "row_no", name="centre_id", start=0)
     dep = F.col("departamento")
     typed = ranked.select(
         "centre_id",
@@ -143,17 +143,14 @@ def census_sections(census_rows: DataFrame) -> DataFrame:
     ``area`` (the header's ``edad``) and ``area_name`` (its ``poblacion``).  The
     first 'RESUMEN' row of a source and everything after it are dropped.
     """
-    is_header = F.coalesce(F.col("edad").contains("AREA #"), F.lit(False))
-    sectioned = carry_headers(
+    return sectioned_scan(
         census_rows,
-        is_header,
+        F.coalesce(F.col("edad").contains("AREA #"), F.lit(False)),
         {"area": F.col("edad"), "area_name": F.col("poblacion")},
+        F.coalesce(F.col("edad") == F.lit("RESUMEN"), F.lit(False)),
         partition="source",
         order="row_no",
     )
-    return truncate_at_marker(
-        sectioned, F.coalesce(F.col("edad") == F.lit("RESUMEN"), F.lit(False)), partition="source", order="row_no"
-    )
 
 
 def kept_census_rows() -> Column:

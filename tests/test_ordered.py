@@ -2,7 +2,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from regiolens.operators.ordered import carry_headers, global_row_number, top_with_ties, truncate_at_marker
+from regiolens.operators.ordered import (
+    bucketed_row_number,
+    carry_headers,
+    global_row_number,
+    sectioned_scan,
+    top_with_ties,
+    truncate_at_marker,
+)
 
 
 def test_global_row_number_matches_sort(spark):
@@ -56,3 +63,26 @@ def test_top_with_ties_keeps_all_maxima(spark):
     df = spark.createDataFrame([(1, "g", 2), (1, "y", 2), (1, "h", 1), (2, "g", 5)], "k int, p string, n int")
     got = sorted((r.k, r.p) for r in top_with_ties(df, ["k"], "n").collect())
     assert got == [(1, "g"), (1, "y"), (2, "g")]
+
+
+def test_sectioned_scan_matches_separate_operators(spark):
+    rnd = random.Random(11)
+    rows = []
+    for src in ("a", "b"):
+        for pos in range(300):
+            kind = rnd.choice(["h"] * 2 + ["m"] + ["d"] * 30)
+            rows.append((src, pos, kind == "h", kind == "m", f"n{pos}"))
+    df = spark.createDataFrame(rows, "source string, pos long, hdr boolean, mark boolean, name string").repartition(5)
+    values = {"area_name": F.col("name")}
+    one = sectioned_scan(df, F.col("hdr"), values, F.col("mark"), "source", "pos", bucket_size=8)
+    two = truncate_at_marker(carry_headers(df, F.col("hdr"), values, "source", "pos", bucket_size=8), F.col("mark"),
+                             "source", "pos")
+    assert sorted(one.collect()) == sorted(two.collect())
+
+
+def test_bucketed_row_number_matches_sort(spark):
+    rnd = random.Random(5)
+    rows = list({(f"s{rnd.randint(0, 3)}", rnd.randint(0, 5000)) for _ in range(2000)})
+    df = spark.createDataFrame(rows, "source string, row_no long").repartition(9)
+    got = {(r.source, r.row_no): r.row_id for r in bucketed_row_number(df, "source", "row_no", bucket_size=64).collect()}
+    assert got == {k: i for i, k in enumerate(sorted(rows))}
