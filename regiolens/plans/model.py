@@ -82,12 +82,12 @@ class RegionalModel:
 
     @functools.cached_property
     def flat_census(self) -> DataFrame:
-        return self._shared(R.flatten_census(self.registers.census_rows), "flat_census")
+        return R.flatten_census(self.registers.census_rows)
 
     # ---- geography ---------------------------------------------------------
     @functools.cached_property
     def provinces(self) -> DataFrame:
-        return self.clean_centres.select("province_id", "province").distinct()
+        return R.centre_provinces(self.registers.centre_rows, self.registers.centre_patches)
 
     @functools.cached_property
     def departments_keyed(self) -> DataFrame:
@@ -168,7 +168,7 @@ class RegionalModel:
         resolved = places.join(lk, cond, "left").select(
             places["jurisdiccion"], places["__dept_fold"], places["province"], places["department"], lk["department_id"]
         )
-        return self._shared(resolved, "school_places")
+        return resolved
 
     def ordinary_school_rows_resolved(self) -> DataFrame:
         """Ordinary-modality raw school rows with school_id, name, cleaned place and department_id."""

@@ -87,6 +87,16 @@ def clean_centres(centre_rows: DataFrame, centre_patches: DataFrame, place_alias
     )
 
 
+def centre_provinces(centre_rows: DataFrame, centre_patches: DataFrame) -> DataFrame:
+    """Distinct (province_id, province) of the patched centre register, nulls kept as values.
+
+    The same values :func:`clean_centres` gives, without numbering or folding the rows.
+    """
+    cells = centre_rows.select("nombre", "id_prov", "provincia")
+    patched = patch_rows(cells, centre_patches, key="nombre", columns=["id_prov", "provincia"])
+    return patched.select(to_int("id_prov").alias("province_id"), F.col("provincia").alias("province")).distinct()
+
+
 def _flag(c: str) -> Column:
     return F.when(F.col(c) == F.lit("1"), F.lit(1)).otherwise(F.lit(0))
 
