@@ -186,6 +186,16 @@ def approx_contacts_by_provider(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_contacts_by_provider(_model(spark, folder))
 
 
+def population_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province: population by five-year age group and its share."""
+    return P.population_pyramid(_model(spark, folder))
+
+
+def school_sector_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province: ordinary schools by sector and setting, with their share."""
+    return P.school_sector_mix(_model(spark, folder))
+
+
 # ---- audits -----------------------------------------------------------------------
 
 

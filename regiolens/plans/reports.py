@@ -10,13 +10,13 @@ never sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiolens.functions.numeric import format_percent_value, rate_per
 from regiolens.functions.text import email_provider
 from regiolens.operators.aggregates import approx_quartiles, band_sums, box_stats, mode_share
-from regiolens.operators.cleaning import label_segments, recode_values
+from regiolens.operators.cleaning import blank_to_null, label_segments, recode_values, recode_with_table
 from regiolens.operators.ordered import order_groups_by_stat, top_with_ties
 from regiolens.operators.reshape import stack_measures
 from regiolens.plans.model import RegionalModel
@@ -369,3 +369,55 @@ def approx_contacts_by_provider(model: RegionalModel, rsd: float = 0.01) -> Data
         F.approx_count_distinct("centre_id", rsd).cast("bigint").alias("centres"),
         F.count(F.lit(1)).cast("bigint").alias("addresses"),
     )
+
+
+# ---- added summaries ----------------------------------------------------------------
+
+AGE_GROUP_WIDTH = 5
+
+
+def population_pyramid(model: RegionalModel, width: int = AGE_GROUP_WIDTH) -> DataFrame:
+    """Per province: population by age group of ``width`` years and each group's share of the province.
+
+    ``age_group`` labels a group by its first and last age ('0-4'); ``share`` is the
+    group's population over the province total (null when that total is 0).
+    """
+    per_age = province_age_population(model)
+    start = (F.floor(F.col("age") / F.lit(width)) * F.lit(width)).cast("int")
+    groups = per_age.groupBy("province", start.alias("group_start")).agg(
+        F.sum("population").cast("bigint").alias("population")
+    )
+    total = F.sum("population").over(Window.partitionBy("province"))
+    return groups.select(
+        "province",
+        "group_start",
+        F.concat(
+            F.col("group_start").cast("string"), F.lit("-"), (F.col("group_start") + width - 1).cast("string")
+        ).alias("age_group"),
+        "population",
+        F.when(total != 0, F.col("population") / total).alias("share"),
+    )
+
+
+def school_sector_mix(model: RegionalModel) -> DataFrame:
+    """Per province: ordinary schools by sector and setting (urban, rural, ...), with their share.
+
+    ``schools`` counts distinct school ids of ordinary-modality rows; blank sector
+    or setting cells ('' or ' ') are null.  ``share`` divides by the province's
+    distinct ordinary schools, so a school listed under two sectors counts in both.
+    """
+    r = model.registers
+    rows = r.school_rows.filter(F.col("comun") == F.lit("1")).select(
+        "jurisdiccion", "sector", F.col("ambito").alias("setting"), F.col("cueanexo").try_cast("bigint").alias("school_id")
+    )
+    rows = blank_to_null(rows, ["sector", "setting"])
+    aliases = r.place_aliases.filter(F.col("kind") == F.lit("school_province")).select("alias", "canonical")
+    rows = recode_with_table(rows, "jurisdiccion", aliases, out="province").select("province", "sector", "setting", "school_id")
+    per_mix = rows.distinct().groupBy("province", "sector", "setting").agg(
+        F.count(F.lit(1)).cast("bigint").alias("schools")
+    )
+    per_province = rows.select("province", "school_id").distinct().groupBy("province").agg(
+        F.count(F.lit(1)).alias("__total")
+    )
+    out = per_mix.join(per_province, "province", "inner")
+    return out.select("province", "sector", "setting", "schools", (F.col("schools") / F.col("__total")).alias("share"))
