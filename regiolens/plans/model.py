@@ -170,26 +170,6 @@ class RegionalModel:
         )
         return resolved
 
-    def ordinary_school_rows_resolved(self) -> DataFrame:
-        """Ordinary-modality raw school rows with school_id, name, cleaned place and department_id."""
-        rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))
-        return self._resolve_school_rows(rows)
-
-    def _resolve_school_rows(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.select(
-            "source",
-            "row_no",
-            F.col("cueanexo").try_cast("bigint").alias("school_id"),
-            F.col("nombre").alias("name"),
-            "jurisdiccion",
-            fold_accents("departamento").alias("__dept_fold"),
-        )
-        places = self.school_places.withColumnsRenamed({"jurisdiccion": "__j", "__dept_fold": "__d"})
-        cond = keyed["jurisdiccion"].eqNullSafe(places["__j"]) & keyed["__dept_fold"].eqNullSafe(places["__d"])
-        return keyed.join(places, cond, "left").select(
-            "source", "row_no", "school_id", "name", "province", "department", "department_id"
-        )
-
     @functools.cached_property
     def schools(self) -> DataFrame:
         rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))

@@ -68,4 +68,4 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = job_output_dir(df.sparkSession, f"tables/{name}")
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,9 +18,34 @@ REGISTER_TABLES = (
 )
 
 
+def _cells(columns: Sequence[str]) -> str:
+    return ", ".join(f"{c} string" for c in columns)
+
+
+def register_schemas() -> dict[str, str]:
+    """Declared schemas (DDL) of the raw tables: string cells, ``row_no`` and ids as bigint."""
+    from regiolens.plans.registers import CENSUS_COLUMNS, CENTRE_COLUMNS, SCHOOL_COLUMNS
+
+    ddl = {
+        "centre_rows": f"source string, row_no bigint, {_cells(CENTRE_COLUMNS)}",
+        "school_rows": f"source string, row_no bigint, {_cells(SCHOOL_COLUMNS)}",
+        "census_rows": f"source string, row_no bigint, {_cells(CENSUS_COLUMNS)}",
+        "place_aliases": "kind string, alias string, canonical string",
+        "centre_patches": "nombre string, column_name string, value string",
+        "extra_departments": "province_id bigint, department string",
+    }
+    return ddl
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    Raw register tables are read with their declared schema (no footer sampling job);
+    other tables with the schema stored in the files.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = register_schemas().get(name)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 class Registers:
