@@ -184,21 +184,21 @@ def flatten_census(census_rows: DataFrame) -> DataFrame:
     (the city).  Other areas keep their rows; ``department`` is the folded name.
     """
     kept = census_sections(census_rows).filter(kept_census_rows())
-    rows = kept.select(
-        "area",
-        "area_name",
+    is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(CITY_PROVINCE_CODE), F.lit(False))
+    # One aggregate for both kinds of rows: city rows share one key per age and
+    # are summed (combined map-side), every other row keeps its own (source,
+    # row_no) key and passes through unchanged.  A union of two branches would
+    # run the sectioned scan twice.
+    keyed = kept.select(
+        F.when(is_city, F.lit(CITY_AREA)).otherwise(F.col("area")).alias("area"),
+        F.when(is_city, F.lit(CITY_DEPARTMENT)).otherwise(fold_accents("area_name")).alias("department"),
         to_int("edad", "int").alias("age"),
         to_int("poblacion", "bigint").alias("population"),
+        F.when(~is_city, F.struct("source", "row_no")).alias("__row"),
     )
-    is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(CITY_PROVINCE_CODE), F.lit(False))
-    city = (
-        rows.filter(is_city)
-        .groupBy("age")
-        .agg(F.sum("population").cast("bigint").alias("population"))
-        .select(F.lit(CITY_AREA).alias("area"), F.lit(CITY_DEPARTMENT).alias("department"), "age", "population")
-    )
-    others = rows.filter(~is_city).select("area", fold_accents("area_name").alias("department"), "age", "population")
-    return others.unionByName(city)
+    return keyed.groupBy("area", "department", "age", "__row").agg(
+        F.sum("population").cast("bigint").alias("population")
+    ).select("area", "department", "age", "population")
 
 
 def census_total_check(census_rows: DataFrame) -> DataFrame:
