@@ -16,8 +16,9 @@ Exactly-once output without unbounded streaming state:
 School register: :func:`ingest_school_files` appends cleaned ordinary-modality
 rows, one row per (source, row_no).  Census: :func:`ingest_census_files`
 flattens each arriving file on its own; rows of ordinary areas are appended and
-the city's districts are kept as per-file partial sums per age, from which the
-merged city rows are rebuilt after every batch.
+the city's districts are kept as per-file partial sums per age (one small table
+of at most one row per file and age), from which the merged city rows are
+rebuilt after every batch.
 """
 
 from __future__ import annotations
@@ -64,12 +65,12 @@ def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int,
     return df.filter(F.col("source").isin(*sources) & (F.col("batch_id") < batch_id))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: Sequence[str] = ("source",)) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source", "batch_id")
+        .partitionBy(*partitions, "batch_id")
         .parquet(path)
     )
 
@@ -129,8 +130,9 @@ def read_school_target(spark: SparkSession, target: str) -> DataFrame:
 
 # ---- census --------------------------------------------------------------------------
 
-_AREA_SCHEMA = StructType(
+_PARTS_SCHEMA = StructType(
     [
+        StructField("kind", StringType()),
         StructField("area", StringType()),
         StructField("department", StringType()),
         StructField("age", IntegerType()),
@@ -141,29 +143,26 @@ _AREA_SCHEMA = StructType(
 )
 
 
-def _census_parts(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Flatten the files of a batch: (ordinary area rows, city partial sums per source and age)."""
+def _census_parts(batch: DataFrame) -> DataFrame:
+    """Flatten the files of a batch in one aggregate.
+
+    ``kind = 'area'`` rows are ordinary areas, passed through; ``kind = 'city'``
+    rows are the city's districts summed per file and age.
+    """
     kept = R.census_sections(batch).filter(R.kept_census_rows())
-    rows = kept.select(
-        "source",
-        "area",
-        "area_name",
+    is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(R.CITY_PROVINCE_CODE), F.lit(False))
+    keyed = kept.select(
+        F.when(is_city, F.lit("city")).otherwise(F.lit("area")).alias("kind"),
+        F.when(is_city, F.lit(R.CITY_AREA)).otherwise(F.col("area")).alias("area"),
+        F.when(is_city, F.lit(R.CITY_DEPARTMENT)).otherwise(fold_accents("area_name")).alias("department"),
         F.col("edad").try_cast("int").alias("age"),
         F.col("poblacion").try_cast("bigint").alias("population"),
-    )
-    is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(R.CITY_PROVINCE_CODE), F.lit(False))
-    areas = rows.filter(~is_city).select(
-        "area", fold_accents("area_name").alias("department"), "age", "population", "source"
-    )
-    city = rows.filter(is_city).groupBy("source", "age").agg(F.sum("population").cast("bigint").alias("population"))
-    city = city.select(
-        F.lit(R.CITY_AREA).alias("area"),
-        F.lit(R.CITY_DEPARTMENT).alias("department"),
-        "age",
-        "population",
         "source",
+        F.when(~is_city, F.col("row_no")).alias("__row"),
     )
-    return areas, city
+    return keyed.groupBy("kind", "area", "department", "age", "source", "__row").agg(
+        F.sum("population").cast("bigint").alias("population")
+    ).drop("__row")
 
 
 def ingest_census_files(
@@ -176,30 +175,22 @@ def ingest_census_files(
 ):
     """Start the census stream: each arriving Parquet file (one whole source) is flattened on its own.
 
-    ``{target}/areas`` holds ordinary area rows, ``{target}/city_parts`` the city's
-    per-file sums, and ``{target}/city`` the merged city rows, rebuilt each batch.
+    ``{target}/parts`` holds ordinary area rows and the city's per-file sums;
+    ``{target}/city`` the merged city rows, rebuilt after each batch.
     """
     schema = raw_schema(R.CENSUS_COLUMNS)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    areas_path, parts_path, city_path = f"{target}/areas", f"{target}/city_parts", f"{target}/city"
+    parts_path, city_path = f"{target}/parts", f"{target}/city"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        sources = _batch_sources(batch)
-        done = []
-        for path in (areas_path, parts_path):
-            earlier = _earlier(spark, path, _AREA_SCHEMA, batch_id, sources)
-            if earlier is not None:
-                done.append(earlier.select("source"))
-        if done:
-            seen = done[0] if len(done) == 1 else done[0].unionByName(done[1])
-            batch = batch.join(seen.distinct(), "source", "left_anti")
-        areas, city = _census_parts(batch)
-        _write_batch(areas, areas_path, batch_id)
-        _write_batch(city, parts_path, batch_id)
+        earlier = _earlier(spark, parts_path, _PARTS_SCHEMA, batch_id, _batch_sources(batch))
+        if earlier is not None:
+            batch = batch.join(earlier.select("source").distinct(), "source", "left_anti")
+        # Partitioned by kind first: rebuilding the city reads only the city's partitions.
+        _write_batch(_census_parts(batch), parts_path, batch_id, partitions=("kind", "source"))
         if _exists(spark, parts_path):
-            merged = spark.read.schema(_AREA_SCHEMA).parquet(parts_path).groupBy("area", "department", "age").agg(
-                F.sum("population").cast("bigint").alias("population")
-            )
+            city = spark.read.schema(_PARTS_SCHEMA).parquet(parts_path).filter(F.col("kind") == F.lit("city"))
+            merged = city.groupBy("area", "department", "age").agg(F.sum("population").cast("bigint").alias("population"))
             merged.write.mode("overwrite").parquet(city_path)
 
     return _start(stream, process, checkpoint, available_now)
@@ -209,8 +200,9 @@ def read_census_target(spark: SparkSession, target: str) -> DataFrame:
     """Flattened census so far: ordinary areas plus the merged city rows."""
     cols = ["area", "department", "age", "population"]
     parts = []
-    if _exists(spark, f"{target}/areas"):
-        parts.append(spark.read.schema(_AREA_SCHEMA).parquet(f"{target}/areas").select(*cols))
+    if _exists(spark, f"{target}/parts"):
+        areas = spark.read.schema(_PARTS_SCHEMA).parquet(f"{target}/parts").filter(F.col("kind") == F.lit("area"))
+        parts.append(areas.select(*cols))
     if _exists(spark, f"{target}/city"):
         parts.append(spark.read.parquet(f"{target}/city").select(*cols))
     if not parts:
