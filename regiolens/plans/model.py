@@ -155,36 +155,40 @@ class RegionalModel:
     def centres(self) -> DataFrame:
         return self.centres_resolved.select("centre_id", "name", "capacity", "department_id")
 
+    @functools.cached_property
+    def school_tuples(self) -> DataFrame:
+        """Distinct (school_id, name, jurisdiccion, folded departamento) of ordinary-modality rows."""
+        rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))
+        return rows.select(
+            F.col("cueanexo").try_cast("bigint").alias("school_id"),
+            F.col("nombre").alias("name"),
+            "jurisdiccion",
+            fold_accents("departamento").alias("__dept_fold"),
+        ).distinct()
+
     @functools.cached_property
     def school_places(self) -> DataFrame:
-        """Distinct raw school place spellings with cleaned names and department_id."""
-        r = self.registers
-        ordinary = r.school_rows.filter(F.col("comun") == F.lit("1"))
-        places = R.school_place_spellings(ordinary, r.place_aliases)
+        """Distinct school place spellings with cleaned names and department_id.
+
+        Taken from the distinct school tuples, so the register is scanned once for
+        both (the tuples' aggregate is shared by the plan).
+        """
+        spellings = self.school_tuples.select("jurisdiccion", "__dept_fold").distinct()
+        places = R.resolve_school_spellings(spellings, self.registers.place_aliases)
         prov = self.province_lookup.withColumnRenamed("province", "__pname")
         places = places.join(prov, places["province"] == prov["__pname"], "left").drop("__pname")
         lk = self.department_lookup
         cond = (places["department"] == lk["department_key"]) & (places["province_id"] == lk["province_id"])
-        resolved = places.join(lk, cond, "left").select(
+        return places.join(lk, cond, "left").select(
             places["jurisdiccion"], places["__dept_fold"], places["province"], places["department"], lk["department_id"]
         )
-        return resolved
 
     @functools.cached_property
     def schools(self) -> DataFrame:
-        rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))
-        # De-duplicate before resolving: the place join then sees distinct tuples only.
-        distinct_rows = rows.select(
-            F.col("cueanexo").try_cast("bigint").alias("school_id"),
-            F.col("nombre").alias("name"),
-            "jurisdiccion",
-            fold_accents("departamento").alias("__dept_fold"),
-        ).distinct()
+        tuples = self.school_tuples
         places = self.school_places.withColumnsRenamed({"jurisdiccion": "__j", "__dept_fold": "__d"})
-        cond = distinct_rows["jurisdiccion"].eqNullSafe(places["__j"]) & distinct_rows["__dept_fold"].eqNullSafe(
-            places["__d"]
-        )
-        return distinct_rows.join(places, cond, "left").select("school_id", "name", "department_id").distinct()
+        cond = tuples["jurisdiccion"].eqNullSafe(places["__j"]) & tuples["__dept_fold"].eqNullSafe(places["__d"])
+        return tuples.join(places, cond, "left").select("school_id", "name", "department_id").distinct()
 
     @functools.cached_property
     def levels(self) -> DataFrame:

@@ -101,6 +101,14 @@ def _flag(c: str) -> Column:
     return F.when(F.col(c) == F.lit("1"), F.lit(1)).otherwise(F.lit(0))
 
 
+def resolve_school_spellings(spellings: DataFrame, place_aliases: DataFrame) -> DataFrame:
+    """Cleaned (province, department) for distinct (jurisdiccion, __dept_fold) spellings."""
+    out = spellings.withColumn("department", collapse_prefix(F.col("__dept_fold"), "comuna", CITY_DEPARTMENT))
+    out = recode_with_table(out, "department", _aliases(place_aliases, "school_department"))
+    out = recode_with_table(out, "jurisdiccion", _aliases(place_aliases, "school_province"), out="province")
+    return out.select("jurisdiccion", "__dept_fold", "province", "department")
+
+
 def school_place_spellings(school_rows: DataFrame, place_aliases: DataFrame) -> DataFrame:
     """Cleaned (province, department) for each distinct raw (jurisdiccion, folded departamento).
 
@@ -108,12 +116,7 @@ def school_place_spellings(school_rows: DataFrame, place_aliases: DataFrame) ->
     largest table; the rows then meet this small table once.
     """
     spellings = school_rows.select("jurisdiccion", fold_accents("departamento").alias("__dept_fold")).distinct()
-    spellings = spellings.withColumn("department", collapse_prefix(F.col("__dept_fold"), "comuna", CITY_DEPARTMENT))
-    spellings = recode_with_table(spellings, "department", _aliases(place_aliases, "school_department"))
-    spellings = recode_with_table(
-        spellings, "jurisdiccion", _aliases(place_aliases, "school_province"), out="province"
-    )
-    return spellings.select("jurisdiccion", "__dept_fold", "province", "department")
+    return resolve_school_spellings(spellings, place_aliases)
 
 
 def clean_schools(school_rows: DataFrame, place_aliases: DataFrame) -> DataFrame:
