@@ -196,6 +196,16 @@ def school_sector_mix(spark: SparkSession, folder: str) -> DataFrame:
     return P.school_sector_mix(_model(spark, folder))
 
 
+def centre_register_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province: centres by year of last update, with their share."""
+    return P.centre_register_freshness(_model(spark, folder))
+
+
+def school_level_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per province: schools by number of education levels offered."""
+    return P.school_level_overlap(_model(spark, folder))
+
+
 # ---- audits -----------------------------------------------------------------------
 
 

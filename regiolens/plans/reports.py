@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from regiolens.functions.numeric import format_percent_value, rate_per
 from regiolens.functions.text import email_provider
 from regiolens.operators.aggregates import approx_quartiles, band_sums, box_stats, mode_share
-from regiolens.operators.cleaning import blank_to_null, label_segments, recode_values, recode_with_table
+from regiolens.operators.cleaning import blank_to_null, label_segments, patch_rows, recode_values, recode_with_table
 from regiolens.operators.ordered import order_groups_by_stat, top_with_ties
 from regiolens.operators.reshape import stack_measures
 from regiolens.plans.model import RegionalModel
+from regiolens.plans.registers import CENTRE_COLUMNS
 
 # Official names of the city and the largest province, as the centres spell them.
 CITY_PROVINCE = "Ciudad Autónoma de Buenos Aires"
@@ -421,3 +422,47 @@ def school_sector_mix(model: RegionalModel) -> DataFrame:
     )
     out = per_mix.join(per_province, "province", "inner")
     return out.select("province", "sector", "setting", "schools", (F.col("schools") / F.col("__total")).alias("share"))
+
+
+def _year(c: str):
+    """A cell holding a four-digit year from 1800 to 2100 as an integer, else null."""
+    y = F.col(c).try_cast("int")
+    return F.when(F.col(c).rlike(r"^\s*\d{4}\s*$") & y.between(1800, 2100), y)
+
+
+def centre_register_freshness(model: RegionalModel) -> DataFrame:
+    """Per province and year of last update: centres, their share, and how many state an opening year.
+
+    Years come from the patched ``actualizacion`` and ``anio_inicio`` cells; a cell
+    that is not a four-digit year counts as unknown (null year).
+    """
+    r = model.registers
+    patched = patch_rows(r.centre_rows, r.centre_patches, key="nombre", columns=[c for c in CENTRE_COLUMNS if c != "nombre"])
+    rows = patched.select(F.col("provincia").alias("province"), _year("actualizacion").alias("updated_year"),
+                          _year("anio_inicio").alias("opened_year"))
+    per = rows.groupBy("province", "updated_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("centres"),
+        F.count("opened_year").cast("bigint").alias("with_opening_year"),
+    )
+    total = F.sum("centres").over(Window.partitionBy("province"))
+    return per.select("province", "updated_year", "centres", (F.col("centres") / total).alias("share"), "with_opening_year")
+
+
+def school_level_overlap(model: RegionalModel) -> DataFrame:
+    """Per province: schools by the number of education levels they offer (1 to 7).
+
+    A school belongs to a province through a resolved department; it is counted
+    once per province whatever the number of its names.
+    """
+    levels_per_school = model.school_levels.groupBy("school_id").agg(F.count(F.lit(1)).alias("levels_offered"))
+    school_prov = (
+        model.schools.filter(F.col("department_id").isNotNull())
+        .join(model.departments.select("department_id", "province_id"), "department_id", "inner")
+        .join(model.provinces, "province_id", "inner")
+        .select("province", "school_id")
+        .distinct()
+    )
+    out = school_prov.join(levels_per_school, "school_id", "inner").groupBy("province", "levels_offered").agg(
+        F.count(F.lit(1)).cast("bigint").alias("schools")
+    )
+    return out.select("province", F.col("levels_offered").cast("int"), "schools")
