@@ -22,6 +22,11 @@ def _model(spark: SparkSession, folder: str):
     return model_from_folder(spark, folder)
 
 
+def _centre_model(spark: SparkSession, folder: str):
+    """A model whose two independent shared tables (centres, departments) are built concurrently."""
+    return model_from_folder(spark, folder).prepare("clean_centres", "departments_keyed")
+
+
 # ---- cleaned registers ----------------------------------------------------------
 
 
@@ -65,7 +70,7 @@ def build_departments(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Centre entity with resolved department ids."""
-    return _model(spark, folder).centres
+    return _centre_model(spark, folder).centres
 
 
 def build_schools(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,27 +103,27 @@ def levels_vs_population(spark: SparkSession, folder: str) -> DataFrame:
 
 def large_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: centres with capacity above 100."""
-    return P.large_centres(_model(spark, folder))
+    return P.large_centres(_centre_model(spark, folder))
 
 
 def department_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: schools, centres and population."""
-    return P.department_profile(_model(spark, folder))
+    return P.department_profile(_centre_model(spark, folder))
 
 
 def top_email_provider(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: the most used e-mail provider, ties kept."""
-    return P.top_email_provider(_model(spark, folder))
+    return P.top_email_provider(_centre_model(spark, folder))
 
 
 def provider_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The provider winning most departments, with its share."""
-    return P.provider_summary(P.top_email_provider(_model(spark, folder)))
+    return P.provider_summary(P.top_email_provider(_centre_model(spark, folder)))
 
 
 def centres_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-chart data: centres per province."""
-    return P.centres_by_province(_model(spark, folder))
+    return P.centres_by_province(_centre_model(spark, folder))
 
 
 def level_scatter(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,12 +143,12 @@ def approx_schools_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def per_capita_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Scatter data: schools and centres per 1,000 inhabitants."""
-    return P.per_capita_rates(P.department_profile(_model(spark, folder)))
+    return P.per_capita_rates(P.department_profile(_centre_model(spark, folder)))
 
 
 def province_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per province: departments, facilities, population and rates."""
-    return P.province_profile(P.department_profile(_model(spark, folder)))
+    return P.province_profile(P.department_profile(_centre_model(spark, folder)))
 
 
 def province_level_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,17 +168,17 @@ def schools_per_level_by_province(spark: SparkSession, folder: str) -> DataFrame
 
 def top_provider_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Per province: the most used e-mail provider, ties kept."""
-    return P.top_provider_by_province(_model(spark, folder))
+    return P.top_provider_by_province(_centre_model(spark, folder))
 
 
 def centre_capacity_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Per province: stated capacities of centres."""
-    return P.centre_capacity_by_province(_model(spark, folder))
+    return P.centre_capacity_by_province(_centre_model(spark, folder))
 
 
 def centres_without_contact(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: centres without a usable e-mail address."""
-    return P.centres_without_contact(_model(spark, folder))
+    return P.centres_without_contact(_centre_model(spark, folder))
 
 
 def contacts_by_provider(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +221,7 @@ def register_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_place_names(spark: SparkSession, folder: str) -> DataFrame:
     """Register spellings that resolve to no department."""
-    return A.unmatched_place_names(_model(spark, folder))
+    return A.unmatched_place_names(_centre_model(spark, folder))
 
 
 def centre_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,9 +239,9 @@ def duplicate_school_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_model_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the eight model tables as CSV folders; return their row counts."""
-    return X.export_model_csv(_model(spark, folder), job_output_dir(spark, "export_model_csv"))
+    return X.export_model_csv(_centre_model(spark, folder), job_output_dir(spark, "export_model_csv"))
 
 
 def regional_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Model, reports and chart data written as Parquet; return their row counts."""
-    return X.regional_model_refresh(_model(spark, folder), job_output_dir(spark, "regional_model_refresh"))
+    return X.regional_model_refresh(_centre_model(spark, folder), job_output_dir(spark, "regional_model_refresh"))

@@ -20,6 +20,7 @@ spellings, never the raw rows, so the largest register meets a dimension once.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ class RegionalModel:
         self.spark = registers.spark
         self.materialize_shared = materialize_shared
 
+    def prepare(self, *names: str) -> RegionalModel:
+        """Build independent shared tables side by side (each is its own Spark job).
+
+        ``names`` must not depend on each other, e.g. ``'clean_centres'`` and
+        ``'departments_keyed'``.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            for future in [pool.submit(getattr, self, n) for n in names]:
+                future.result()
+        return self
+
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         """Tables read by several outputs are written once (see :func:`regiolens.session.materialize`)."""
         return materialize(df, name) if self.materialize_shared else df
