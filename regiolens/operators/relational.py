@@ -68,3 +68,53 @@ def correlated_aggregate(parent: DataFrame, child: DataFrame, key: str, agg: Col
     """Add ``name``: an aggregate of ``child`` rows per parent ``key`` (null without children)."""
     vals = child.groupBy(key).agg(agg.alias(name))
     return parent.join(vals, key, "left")
+
+
+# Rows of one join key above which the key is split over several tasks.
+HOT_KEY_ROWS = 1_000_000
+
+
+def salted_lookup(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    key_rows: str,
+    salt_from: Sequence[str],
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Left-join ``dim`` (one row per ``keys``) onto ``fact`` without a hot key in one task.
+
+    ``dim[key_rows]`` is the number of fact rows per key (known from the
+    aggregate that built ``dim``).  Keys with at least ``hot_rows`` rows are
+    split over ``ceil(rows / hot_rows)`` salts: fact rows pick a salt from a hash
+    of ``salt_from`` and only the hot keys' dimension rows are replicated.  The
+    hot-key table has at most (fact rows / ``hot_rows``) rows, so it is safe to
+    broadcast.  Keys are compared null-safely; ``dim`` columns other than
+    ``keys`` and ``key_rows`` are added to ``fact``.
+    """
+    hot = dim.filter(F.col(key_rows) >= hot_rows).select(
+        *[F.col(k).alias(f"__h_{k}") for k in keys],
+        F.ceil(F.col(key_rows) / F.lit(hot_rows)).cast("int").alias("__salts"),
+    )
+    tag = None
+    for k in keys:
+        c = fact[k].eqNullSafe(F.col(f"__h_{k}"))
+        tag = c if tag is None else tag & c
+    tagged = fact.join(F.broadcast(hot), tag, "left")
+    tagged = tagged.withColumn(
+        "__salt",
+        F.when(F.col("__salts").isNotNull(), F.pmod(F.xxhash64(*salt_from), F.col("__salts"))).otherwise(F.lit(0)),
+    ).drop(*[f"__h_{k}" for k in keys], "__salts")
+    dim_keyed = dim.join(F.broadcast(hot), [dim[k].eqNullSafe(F.col(f"__h_{k}")) for k in keys], "left")
+    dim_salted = dim_keyed.withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1))
+    ).drop(*[f"__h_{k}" for k in keys], "__salts", key_rows)
+    renamed = dim_salted.select(
+        *[F.col(k).alias(f"__d_{k}") for k in keys], F.col("__salt").alias("__d_salt"),
+        *[c for c in dim_salted.columns if c not in keys and c != "__salt"],
+    )
+    cond = tagged["__salt"] == renamed["__d_salt"]
+    for k in keys:
+        cond = cond & tagged[k].eqNullSafe(renamed[f"__d_{k}"])
+    out = tagged.join(renamed, cond, "left")
+    return out.drop("__salt", "__d_salt", *[f"__d_{k}" for k in keys])

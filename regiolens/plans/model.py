@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from regiolens.functions.text import extract_emails, fold_accents, slice_code, title_case
 from regiolens.operators.ordered import surrogate_keys
-from regiolens.operators.relational import flags_to_bridge
+from regiolens.operators.relational import HOT_KEY_ROWS, flags_to_bridge, salted_lookup
 from regiolens.plans import registers as R
 from regiolens.session import materialize
 from regiolens.sources.tables import Registers, range_dimension
@@ -62,10 +62,11 @@ class RegionalModel:
     take a model and compose these.
     """
 
-    def __init__(self, registers: Registers, materialize_shared: bool = True):
+    def __init__(self, registers: Registers, materialize_shared: bool = True, hot_rows: int = HOT_KEY_ROWS):
         self.registers = registers
         self.spark = registers.spark
         self.materialize_shared = materialize_shared
+        self.hot_rows = hot_rows
 
     def prepare(self, *names: str) -> RegionalModel:
         """Build independent shared tables side by side (each is its own Spark job).
@@ -90,7 +91,7 @@ class RegionalModel:
 
     @functools.cached_property
     def clean_schools(self) -> DataFrame:
-        return R.clean_schools(self.registers.school_rows, self.registers.place_aliases)
+        return R.clean_schools(self.registers.school_rows, self.registers.place_aliases, self.hot_rows)
 
     @functools.cached_property
     def flat_census(self) -> DataFrame:
@@ -185,22 +186,28 @@ class RegionalModel:
         Taken from the distinct school tuples, so the register is scanned once for
         both (the tuples' aggregate is shared by the plan).
         """
-        spellings = self.school_tuples.select("jurisdiccion", "__dept_fold").distinct()
+        spellings = self.school_tuples.groupBy("jurisdiccion", "__dept_fold").agg(F.count(F.lit(1)).alias("__rows"))
         places = R.resolve_school_spellings(spellings, self.registers.place_aliases)
         prov = self.province_lookup.withColumnRenamed("province", "__pname")
         places = places.join(prov, places["province"] == prov["__pname"], "left").drop("__pname")
         lk = self.department_lookup
         cond = (places["department"] == lk["department_key"]) & (places["province_id"] == lk["province_id"])
         return places.join(lk, cond, "left").select(
-            places["jurisdiccion"], places["__dept_fold"], places["province"], places["department"], lk["department_id"]
+            places["jurisdiccion"],
+            places["__dept_fold"],
+            places["province"],
+            places["department"],
+            lk["department_id"],
+            places["__rows"],
         )
 
     @functools.cached_property
     def schools(self) -> DataFrame:
-        tuples = self.school_tuples
-        places = self.school_places.withColumnsRenamed({"jurisdiccion": "__j", "__dept_fold": "__d"})
-        cond = tuples["jurisdiccion"].eqNullSafe(places["__j"]) & tuples["__dept_fold"].eqNullSafe(places["__d"])
-        return tuples.join(places, cond, "left").select("school_id", "name", "department_id").distinct()
+        places = self.school_places.select("jurisdiccion", "__dept_fold", "department_id", "__rows")
+        joined = salted_lookup(
+            self.school_tuples, places, ["jurisdiccion", "__dept_fold"], "__rows", ["school_id", "name"], self.hot_rows
+        )
+        return joined.select("school_id", "name", "department_id").distinct()
 
     @functools.cached_property
     def levels(self) -> DataFrame:

@@ -19,6 +19,7 @@ from regiolens.functions.text import fold_accents, slice_code
 from regiolens.operators.aggregates import missing_share
 from regiolens.operators.cleaning import collapse_prefix, patch_rows, recode_with_table
 from regiolens.operators.ordered import bucketed_row_number, sectioned_scan
+from regiolens.operators.relational import HOT_KEY_ROWS, salted_lookup
 
 # Raw cultural-centre register columns, in file order.
 CENTRE_COLUMNS = (
@@ -106,20 +107,24 @@ def resolve_school_spellings(spellings: DataFrame, place_aliases: DataFrame) ->
     out = spellings.withColumn("department", collapse_prefix(F.col("__dept_fold"), "comuna", CITY_DEPARTMENT))
     out = recode_with_table(out, "department", _aliases(place_aliases, "school_department"))
     out = recode_with_table(out, "jurisdiccion", _aliases(place_aliases, "school_province"), out="province")
-    return out.select("jurisdiccion", "__dept_fold", "province", "department")
+    extra = ["__rows"] if "__rows" in spellings.columns else []
+    return out.select("jurisdiccion", "__dept_fold", "province", "department", *extra)
 
 
 def school_place_spellings(school_rows: DataFrame, place_aliases: DataFrame) -> DataFrame:
     """Cleaned (province, department) for each distinct raw (jurisdiccion, folded departamento).
 
     Resolving the distinct spellings, not the rows, keeps the alias joins off the
-    largest table; the rows then meet this small table once.
+    largest table; the rows then meet this small table once.  ``__rows`` counts
+    the rows of each spelling (used to split hot spellings in that join).
     """
-    spellings = school_rows.select("jurisdiccion", fold_accents("departamento").alias("__dept_fold")).distinct()
+    spellings = school_rows.groupBy("jurisdiccion", fold_accents("departamento").alias("__dept_fold")).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
     return resolve_school_spellings(spellings, place_aliases)
 
 
-def clean_schools(school_rows: DataFrame, place_aliases: DataFrame) -> DataFrame:
+def clean_schools(school_rows: DataFrame, place_aliases: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Clean the school register: rows whose ``comun`` is exactly '1', repeats kept.
 
     ``province`` maps register spellings to official names; ``department`` is
@@ -127,23 +132,20 @@ def clean_schools(school_rows: DataFrame, place_aliases: DataFrame) -> DataFrame
     ``level_1`` .. ``level_7`` are 1 for a cell exactly '1', else 0.
     """
     ordinary = school_rows.filter(F.col("comun") == F.lit("1"))
-    return _typed_schools(ordinary, place_aliases)
+    return _typed_schools(ordinary, place_aliases, hot_rows)
 
 
-def _typed_schools(rows: DataFrame, place_aliases: DataFrame) -> DataFrame:
+def _typed_schools(rows: DataFrame, place_aliases: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     keyed = rows.withColumn("__dept_fold", fold_accents("departamento"))
-    places = school_place_spellings(rows, place_aliases).withColumnsRenamed(
-        {"jurisdiccion": "__j", "__dept_fold": "__d"}
-    )
-    cond = keyed["jurisdiccion"].eqNullSafe(places["__j"]) & keyed["__dept_fold"].eqNullSafe(places["__d"])
-    joined = keyed.join(places, cond, "left")
+    places = school_place_spellings(rows, place_aliases)
+    joined = salted_lookup(keyed, places, ["jurisdiccion", "__dept_fold"], "__rows", ["source", "row_no"], hot_rows)
     return joined.select(
-        keyed["source"],
-        keyed["row_no"],
-        to_int(keyed["cueanexo"]).alias("school_id"),
-        keyed["nombre"].alias("name"),
-        places["province"],
-        places["department"],
+        "source",
+        "row_no",
+        to_int("cueanexo").alias("school_id"),
+        F.col("nombre").alias("name"),
+        "province",
+        "department",
         *[_flag(c).alias(f"level_{i + 1}") for i, c in enumerate(LEVEL_FLAGS)],
     )
 

@@ -152,3 +152,16 @@ def test_sorting_and_ranking(spark):
 def test_small_tables(spark):
     assert rows(range_dimension(spark, ["x", "y"], "id", "name")) == [(1, "x"), (2, "y")]
     assert rows(inline_table(spark, [(6, "pigue")], "p long, d string")) == [(6, "pigue")]
+
+
+def test_salted_lookup_matches_plain_join(spark):
+    # One made-up key holds most rows; with a small threshold it is split over several salts.
+    fact = spark.createDataFrame([("hot" if i % 10 else f"k{i % 7}", i) for i in range(500)] + [(None, 999)],
+                                 "k string, i long")
+    counts = fact.groupBy("k").count().withColumnRenamed("count", "n")
+    dim = counts.withColumn("v", F.concat(F.lit("v-"), F.coalesce(F.col("k"), F.lit("null"))))
+    lookup = dim.select(F.col("k").alias("dk"), "v")
+    plain = fact.join(lookup, fact["k"].eqNullSafe(lookup["dk"]), "left").select("k", "i", "v")
+    salted = J.salted_lookup(fact, dim, ["k"], "n", ["i"], hot_rows=40).select("k", "i", "v")
+    assert rows(salted) == rows(plain)
+    assert salted.count() == fact.count()

@@ -189,3 +189,14 @@ def test_school_levels_and_duplicates(spark, tiny_folder):
     assert levels == [(1, 1), (1, 2), (1, 3), (2, 4), (4, 3), (5, 3)]
     summary = jobs.register_delivery_summary(spark, tiny_folder).collect()[0]
     assert (summary.rows, summary.distinct_rows, summary.ordinary_rows, summary.unmatched_rows) == (6, 6, 5, 1)
+
+
+def test_clean_schools_same_with_hot_spellings_split(spark, sf001):
+    from regiolens.plans.registers import clean_schools
+    from regiolens.sources.tables import read_table
+
+    rows = read_table(spark, sf001, "school_rows")
+    aliases = read_table(spark, sf001, "place_aliases")
+    split = clean_schools(rows, aliases, hot_rows=200)
+    whole = clean_schools(rows, aliases)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
