@@ -159,10 +159,17 @@ class RegionalModel:
     @functools.cached_property
     def centres_resolved(self) -> DataFrame:
         """Clean centres with ``department_id`` (null when no department matches)."""
-        lk = self.department_lookup
         c = self.clean_centres
-        cond = (c["department"] == lk["department_key"]) & (c["province_id"] == lk["province_id"])
-        return c.join(lk, cond, "left").select(c["*"], lk["department_id"])
+        lk = self.department_lookup
+        # One lookup row per key the centres use (matched or not), with its row count,
+        # so that a hot key is split over salts in the join back to the centres.
+        keys = c.groupBy("department", "province_id").agg(F.count(F.lit(1)).alias("__rows"))
+        cond = (keys["department"] == lk["department_key"]) & (keys["province_id"] == lk["province_id"])
+        dim = keys.join(lk, cond, "left").select(
+            keys["department"], keys["province_id"], lk["department_id"], keys["__rows"]
+        )
+        resolved = salted_lookup(c, dim, ["department", "province_id"], "__rows", ["centre_id"], self.hot_rows)
+        return resolved.select(*c.columns, "department_id")
 
     @functools.cached_property
     def centres(self) -> DataFrame:
