@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from regiolens import jobs
 from regiolens.operators.aggregates import box_stats
