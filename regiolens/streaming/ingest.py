@@ -111,18 +111,23 @@ def ingest_school_files(
     """
     schema = raw_schema(R.SCHOOL_COLUMNS)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    target_schema = school_target_schema()
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = R.clean_schools(batch, place_aliases).dropDuplicates(["source", "row_no"])
-        earlier = _earlier(spark, target, target_schema, batch_id, _batch_sources(batch))
-        if earlier is not None:
-            cleaned = cleaned.join(earlier.select("source", "row_no"), ["source", "row_no"], "left_anti")
-        _write_batch(cleaned, target, batch_id)
+        process_school_batch(spark, batch, batch_id, target, place_aliases)
 
     return _start(stream, process, checkpoint, available_now)
 
 
+def process_school_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, target: str, place_aliases: DataFrame
+) -> None:
+    """Clean one micro-batch of raw school rows into ``target``; replaying a batch id is harmless."""
+    cleaned = R.clean_schools(batch, place_aliases).dropDuplicates(["source", "row_no"])
+    earlier = _earlier(spark, target, school_target_schema(), batch_id, _batch_sources(batch))
+    if earlier is not None:
+        cleaned = cleaned.join(earlier.select("source", "row_no"), ["source", "row_no"], "left_anti")
+    _write_batch(cleaned, target, batch_id)
+
+
 def read_school_target(spark: SparkSession, target: str) -> DataFrame:
     """The cleaned register the school stream has written so far."""
     return spark.read.schema(school_target_schema()).parquet(target).select(*SCHOOL_OUTPUT)
@@ -180,22 +185,27 @@ def ingest_census_files(
     """
     schema = raw_schema(R.CENSUS_COLUMNS)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
-    parts_path, city_path = f"{target}/parts", f"{target}/city"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, parts_path, _PARTS_SCHEMA, batch_id, _batch_sources(batch))
-        if earlier is not None:
-            batch = batch.join(earlier.select("source").distinct(), "source", "left_anti")
-        # Partitioned by kind first: rebuilding the city reads only the city's partitions.
-        _write_batch(_census_parts(batch), parts_path, batch_id, partitions=("kind", "source"))
-        if _exists(spark, parts_path):
-            city = spark.read.schema(_PARTS_SCHEMA).parquet(parts_path).filter(F.col("kind") == F.lit("city"))
-            merged = city.groupBy("area", "department", "age").agg(F.sum("population").cast("bigint").alias("population"))
-            merged.write.mode("overwrite").parquet(city_path)
+        process_census_batch(spark, batch, batch_id, target)
 
     return _start(stream, process, checkpoint, available_now)
 
 
+def process_census_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
+    """Flatten one micro-batch of whole census files into ``target``; replaying a batch id is harmless."""
+    parts_path, city_path = f"{target}/parts", f"{target}/city"
+    earlier = _earlier(spark, parts_path, _PARTS_SCHEMA, batch_id, _batch_sources(batch))
+    if earlier is not None:
+        batch = batch.join(earlier.select("source").distinct(), "source", "left_anti")
+    # Partitioned by kind first: rebuilding the city reads only the city's partitions.
+    _write_batch(_census_parts(batch), parts_path, batch_id, partitions=("kind", "source"))
+    if _exists(spark, parts_path):
+        city = spark.read.schema(_PARTS_SCHEMA).parquet(parts_path).filter(F.col("kind") == F.lit("city"))
+        merged = city.groupBy("area", "department", "age").agg(F.sum("population").cast("bigint").alias("population"))
+        merged.write.mode("overwrite").parquet(city_path)
+
+
 def read_census_target(spark: SparkSession, target: str) -> DataFrame:
     """Flattened census so far: ordinary areas plus the merged city rows."""
     cols = ["area", "department", "age", "population"]

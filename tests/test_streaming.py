@@ -59,3 +59,24 @@ def test_census_stream_matches_batch(spark, sf001, scratch):
     got = sorted(tuple(r) for r in read_census_target(spark, target).collect())
     want = sorted(tuple(r) for r in flatten_census(rows).collect())
     assert got == want
+
+
+def test_replayed_and_redelivered_batches_add_nothing(spark, sf001, scratch):
+    from regiolens.streaming.ingest import process_census_batch, process_school_batch
+
+    aliases = read_table(spark, sf001, "place_aliases")
+    schools = read_table(spark, sf001, "school_rows")
+    target = os.path.join(scratch, "schools")
+    process_school_batch(spark, schools, 0, target, aliases)
+    process_school_batch(spark, schools, 0, target, aliases)  # the same batch after a crash
+    process_school_batch(spark, schools, 1, target, aliases)  # the same files delivered again
+    got = sorted((tuple(r) for r in read_school_target(spark, target).collect()), key=repr)
+    want = sorted(set(tuple(r) for r in clean_schools(schools, aliases).collect()), key=repr)
+    assert got == want
+
+    census = read_table(spark, sf001, "census_rows")
+    ctarget = os.path.join(scratch, "census")
+    for batch_id in (0, 0, 1):
+        process_census_batch(spark, census, batch_id, ctarget)
+    got = sorted(tuple(r) for r in read_census_target(spark, ctarget).collect())
+    assert got == sorted(tuple(r) for r in flatten_census(census).collect())
