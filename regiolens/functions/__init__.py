@@ -1,29 +1 @@
 """Column expressions used by the jobs."""
-
-from regiolens.functions.numeric import format_percent, format_percent_value, parse_rounded_int, rate_per, to_int
-from regiolens.functions.text import (
-    EMAIL_PATTERN,
-    email_provider,
-    extract_emails,
-    fold_accents,
-    lower_text,
-    match_text,
-    slice_code,
-    title_case,
-)
-
-__all__ = [
-    "EMAIL_PATTERN",
-    "email_provider",
-    "extract_emails",
-    "fold_accents",
-    "format_percent",
-    "format_percent_value",
-    "lower_text",
-    "match_text",
-    "parse_rounded_int",
-    "rate_per",
-    "slice_code",
-    "title_case",
-    "to_int",
-]

@@ -11,18 +11,21 @@ from regiolens.functions.text import ColumnOrName, _col
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
-def parse_rounded_int(c: ColumnOrName, unknown: tuple[str, ...] = ("", "0", "-", "s/d")) -> Column:
+# An unsigned number: digits before the point, the first digit after it, and the rest.
+_NUMBER = r"^\+?(\d*)\.?(\d?)\d*$"
+
+
+def parse_positive_int(c: ColumnOrName) -> Column:
     """Parse numeric text into an integer, rounding half up ('100.5' -> 101, '200.0' -> 200).
 
-    White space around the number is ignored. Null, the ``unknown`` sentinels
-    and text that is not a number give null instead of an error.
+    White space around the number is ignored. Null, zero however written, and text
+    that is not an unsigned decimal number give null. Rounding looks at the text's own
+    digits, so no length of fraction is cut.
     """
-    col = _col(c)
-    trimmed = F.regexp_replace(col, _EDGE_SPACE, "")
-    number = F.round(trimmed.try_cast("decimal(38,6)"), 0).try_cast("int")
-    return F.when(col.isNull() | col.isin(*unknown) | trimmed.isin(*unknown), F.lit(None).cast("int")).otherwise(
-        number
-    )
+    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    whole = F.concat(F.lit("0"), F.regexp_extract(text, _NUMBER, 1)).try_cast("int")
+    up = F.when(F.regexp_extract(text, _NUMBER, 2) >= "5", 1).otherwise(0)
+    return F.when(text.rlike(_NUMBER) & text.rlike("[1-9]"), F.try_add(whole, up))
 
 
 def to_int(c: ColumnOrName, type_name: str = "bigint") -> Column:

@@ -93,22 +93,6 @@ def email_provider(c: ColumnOrName) -> Column:
     return F.lower(F.split_part(F.split_part(_col(c), F.lit("@"), F.lit(2)), F.lit("."), F.lit(1)))
 
 
-def lower_text(c: ColumnOrName) -> Column:
-    """Lower case."""
-    return F.lower(_col(c))
-
-
-def match_text(c: ColumnOrName, prefix: str | None = None, infix: str | None = None) -> Column:
-    """Case-sensitive prefix and/or substring test."""
-    col = _col(c)
-    cond = F.lit(True)
-    if prefix is not None:
-        cond = cond & col.startswith(prefix)
-    if infix is not None:
-        cond = cond & col.contains(infix)
-    return cond
-
-
 def slice_code(c: ColumnOrName, start: int, length: int | None = None) -> Column:
     """1-based substring of a code: ``slice_code('AREA # 06001', 8, 2)`` -> '06'."""
     col = _col(c)

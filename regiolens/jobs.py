@@ -1,21 +1,24 @@
 """Runnable jobs: each takes a session and a folder of raw register tables.
 
 Every function reads the Parquet tables in ``folder`` (see
-:mod:`regiolens.sources.tables`) and returns a lazy DataFrame; jobs that write
-files put them in a fresh folder under the session's checkpoint folder.
+:mod:`regiolens.sources.tables`) and returns a DataFrame.  Jobs that build a table of the
+model, a cleaned register or one of the four reports also leave it in the folder that
+:func:`regiolens.session.table_dir` names, where the next run replaces it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regiolens.operators.ordered import sort_rows
 from regiolens.plans import audits as A
 from regiolens.plans import export as X
+from regiolens.plans import planning as N
 from regiolens.plans import registers as R
 from regiolens.plans import reports as P
-from regiolens.plans.model import model_from_folder
-from regiolens.session import job_output_dir
-from regiolens.sources.tables import Registers
+from regiolens.plans.model import RegionalModel, model_from_folder
+from regiolens.session import save_table, table_dir
+from regiolens.sources.tables import Registers, RemoteRegisters, read_table
 
 
 def _model(spark: SparkSession, folder: str):
@@ -27,17 +30,23 @@ def _centre_model(spark: SparkSession, folder: str):
     return model_from_folder(spark, folder).prepare("clean_centres", "departments_keyed")
 
 
+def _written(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
+    """Leave ``table`` in its lasting folder and return it from there, a report in its order."""
+    saved = save_table(table, table_dir(spark, folder, name))
+    return sort_rows(saved, P.REPORT_ORDER[name]) if name in P.REPORT_ORDER else saved
+
+
 # ---- cleaned registers ----------------------------------------------------------
 
 
 def clean_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Typed cultural-centre register, one row per raw line."""
-    return _model(spark, folder).clean_centres
+    return _written(spark, folder, "clean_centres", _model(spark, folder).clean_centres)
 
 
 def clean_schools(spark: SparkSession, folder: str) -> DataFrame:
     """Ordinary-modality school rows with repaired place names and integer level flags."""
-    return _model(spark, folder).clean_schools
+    return _written(spark, folder, "clean_schools", _model(spark, folder).clean_schools)
 
 
 def flatten_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,37 +69,37 @@ def level_missing_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_provinces(spark: SparkSession, folder: str) -> DataFrame:
     """Province dimension from the cleaned centres."""
-    return _model(spark, folder).provinces
+    return _written(spark, folder, "provinces", _model(spark, folder).provinces)
 
 
 def build_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Department dimension: census areas plus extra departments, with surrogate ids."""
-    return _model(spark, folder).departments
+    return _written(spark, folder, "departments", _model(spark, folder).departments)
 
 
 def build_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Centre entity with resolved department ids."""
-    return _centre_model(spark, folder).centres
+    return _written(spark, folder, "centres", _centre_model(spark, folder).centres)
 
 
 def build_schools(spark: SparkSession, folder: str) -> DataFrame:
     """School entity: distinct (school_id, name, department_id)."""
-    return _model(spark, folder).schools
+    return _written(spark, folder, "schools", _model(spark, folder).schools)
 
 
 def build_school_levels(spark: SparkSession, folder: str) -> DataFrame:
     """School-to-level bridge."""
-    return _model(spark, folder).school_levels
+    return _written(spark, folder, "school_levels", _model(spark, folder).school_levels)
 
 
 def build_population(spark: SparkSession, folder: str) -> DataFrame:
     """Population fact per age and department id."""
-    return _model(spark, folder).population
+    return _written(spark, folder, "population", _model(spark, folder).population)
 
 
 def build_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per e-mail address of each centre, null for none."""
-    return _model(spark, folder).contacts
+    return _written(spark, folder, "contacts", _model(spark, folder).contacts)
 
 
 # ---- reports and chart data -------------------------------------------------------
@@ -98,22 +107,22 @@ def build_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def levels_vs_population(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: level offerings beside age-band population."""
-    return P.levels_vs_population(_model(spark, folder))
+    return _written(spark, folder, "levels_vs_population", P.levels_vs_population(_model(spark, folder)))
 
 
 def large_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: centres with capacity above 100."""
-    return P.large_centres(_centre_model(spark, folder))
+    return _written(spark, folder, "large_centres", P.large_centres(_centre_model(spark, folder)))
 
 
 def department_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: schools, centres and population."""
-    return P.department_profile(_centre_model(spark, folder))
+    return _written(spark, folder, "department_profile", P.department_profile(_centre_model(spark, folder)))
 
 
 def top_email_provider(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: the most used e-mail provider, ties kept."""
-    return P.top_email_provider(_centre_model(spark, folder))
+    return _written(spark, folder, "top_email_provider", P.top_email_provider(_centre_model(spark, folder)))
 
 
 def provider_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +132,7 @@ def provider_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def centres_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-chart data: centres per province."""
-    return P.centres_by_province(_centre_model(spark, folder))
+    return sort_rows(P.centres_by_province(_centre_model(spark, folder)), P.REPORT_ORDER["centres_by_province"])
 
 
 def level_scatter(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,6 +220,40 @@ def school_level_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return P.school_level_overlap(_model(spark, folder))
 
 
+# ---- planning ----------------------------------------------------------------------
+
+
+def centre_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments without a cultural centre and without a school of some level, remote areas included."""
+    main, remote = Registers(spark, folder), RemoteRegisters(spark, folder)
+    return N.coverage_gaps(RegionalModel(main.joined_with(remote)))
+
+
+def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every e-mail address of both registers, with the schools, centres and departments that use it."""
+    return N.contact_directory(_centre_model(spark, folder))
+
+
+def facility_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: how schools per inhabitant go with cultural centres per inhabitant."""
+    return N.facility_correlation(P.per_capita_rates(P.department_profile(_centre_model(spark, folder))))
+
+
+def place_alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest known department for each spelling that resolves to none."""
+    return N.alias_suggestions(_centre_model(spark, folder))
+
+
+def population_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department: inhabitants per square kilometre."""
+    return N.population_density(_model(spark, folder), read_table(spark, folder, "area_surfaces"))
+
+
+def school_demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department and level: children of school age now and in the next three years, beside the offerings."""
+    return N.demand_outlook(_model(spark, folder))
+
+
 # ---- audits -----------------------------------------------------------------------
 
 
@@ -238,10 +281,10 @@ def duplicate_school_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_model_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the eight model tables as CSV folders; return their row counts."""
-    return X.export_model_csv(_centre_model(spark, folder), job_output_dir(spark, "export_model_csv"))
+    """Write the eight model tables as CSV folders under ``model_csv``; return their row counts."""
+    return X.export_model_csv(_centre_model(spark, folder), table_dir(spark, folder, "model_csv"))
 
 
 def regional_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Model, reports and chart data written as Parquet; return their row counts."""
-    return X.regional_model_refresh(_centre_model(spark, folder), job_output_dir(spark, "regional_model_refresh"))
+    """Model, reports and chart data written as Parquet under ``refresh``; return their row counts."""
+    return X.regional_model_refresh(_centre_model(spark, folder), table_dir(spark, folder, "refresh"))

@@ -11,31 +11,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiolens.operators.relational import broadcast_if_small
 
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
-    """Keep (and order) ``keep`` columns, then drop ``drop`` columns; absent ones are ignored."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*[c for c in drop if c in out.columns])
 
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; names not present are ignored."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns; text that does not parse becomes null instead of failing."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def replace_sentinels(
-    df: DataFrame, values: Iterable[str], to: str | None, cols: Sequence[str] | None = None
-) -> DataFrame:
-    """Replace whole-cell ``values`` by ``to`` (``None`` for null) in string columns."""
-    vals = list(values)
-    targets = cols if cols is not None else [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    repl = F.lit(to).cast("string")
-    return df.withColumns({c: F.when(F.col(c).isin(*vals), repl).otherwise(F.col(c)) for c in targets})
+def replace_sentinels(df: DataFrame, values: Iterable[str], cols: Sequence[str]) -> DataFrame:
+    """Turn cells of ``cols`` that are exactly one of ``values`` into null."""
+    return df.withColumns({c: F.when(~F.col(c).isin(*values), F.col(c)) for c in cols})
 
 
 def blank_to_null(df: DataFrame, cols: Sequence[str], blanks: Sequence[str] = ("", " ")) -> DataFrame:
@@ -43,11 +24,6 @@ def blank_to_null(df: DataFrame, cols: Sequence[str], blanks: Sequence[str] = ("
     return df.withColumns({c: F.when(~F.col(c).isin(*blanks), F.col(c)) for c in cols})
 
 
-def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls with per-column defaults (the column keeps its type)."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in defaults.items()})
-
-
 def recode_values(col: Column, mapping: Mapping[str, str]) -> Column:
     """Replace exact values from a small literal mapping; other values pass through."""
     expr = None
@@ -61,11 +37,11 @@ def recode_with_table(
 ) -> DataFrame:
     """Replace ``col`` by ``lookup.value`` where it equals ``lookup.key``; other values pass through.
 
-    The lookup is de-duplicated on ``key`` first (one arbitrary value per key), so
-    the join never multiplies rows.  Adaptive execution broadcasts it when small.
+    The lookup is reduced to one value per key first, so the join never multiplies rows.
+    It is broadcast after a check of its size, so a frequent value stays where it is.
     """
     target = out or col
-    lk = lookup.dropDuplicates([key]).select(F.col(key).alias("__k"), F.col(value).alias("__v"))
+    lk = broadcast_if_small(lookup.groupBy(F.col(key).alias("__k")).agg(F.min(value).alias("__v")))
     joined = df.join(lk, df[col] == lk["__k"], "left")
     return joined.withColumn(target, F.coalesce(F.col("__v"), F.col(col))).drop("__k", "__v")
 
@@ -95,29 +71,6 @@ def patch_rows(df: DataFrame, patches: DataFrame, key: str, columns: Sequence[st
     return patched.select(*df.columns)
 
 
-def filter_equal(df: DataFrame, col: str, value: object) -> DataFrame:
-    """Keep rows whose ``col`` equals ``value``."""
-    return df.filter(F.col(col) == F.lit(value))
-
-
-def exclude_values(df: DataFrame, col: str, values: Iterable[object]) -> DataFrame:
-    """Remove rows whose ``col`` equals one of ``values``; nulls are kept."""
-    cond = F.lit(True)
-    for v in values:
-        cond = cond & ~F.col(col).eqNullSafe(F.lit(v))
-    return df.filter(cond)
-
-
-def filter_non_empty(df: DataFrame, col: str) -> DataFrame:
-    """Keep values that are neither null nor ''."""
-    return df.filter(F.col(col).isNotNull() & (F.col(col) != ""))
-
-
-def drop_missing_rows(df: DataFrame, how: str = "all", subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows that are all null (``how='all'``) or have any null (``'any'``) in ``subset``."""
-    return df.dropna(how=how, subset=list(subset) if subset is not None else None)
-
-
 def case_expression(branches: Sequence[tuple[Column, object]], default: object = None) -> Column:
     """Searched CASE: the first matching branch's value; ``default`` (null) otherwise."""
     expr = None

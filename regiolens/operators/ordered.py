@@ -6,9 +6,9 @@ that define it.  None of them puts a whole table or a whole file into one task:
 * :func:`global_row_number` ranks rows over arbitrary sort keys with a range
   shuffle, numbering within each range partition and adding the exact counts of
   the partitions before it (a table with one row per partition).
-* :func:`carry_headers` and :func:`truncate_at_marker` scan a file in row
-  buckets: the per-bucket summary (one row per bucket of ``bucket_size`` rows)
-  carries state across buckets, so a file of any length is split over many tasks.
+* :func:`sectioned_scan` scans a file in row buckets: the per-bucket summary (one
+  row per bucket of ``bucket_size`` rows) carries state across buckets, so a file of
+  any length is split over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiolens.session import materialize
+
 DEFAULT_BUCKET = 1 << 16
 
 
@@ -41,19 +43,18 @@ def global_row_number(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order)
-    ranged = (
+    # Range boundaries are sampled anew in each shuffle, so rows and counts must come from one
+    # written table: offsets of one partitioning are wrong for another.
+    ranged = materialize(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__mid", F.monotonically_increasing_id())
-        .withColumn("__pid", F.shiftright("__mid", 33))
+        .withColumn("__pid", F.shiftright("__mid", 33)),
+        "ranked_rows",
     )
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        "__pid",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__off"),
-    )
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
     # `offsets` has exactly one row per range partition (at most `n` rows).
     out = ranged.join(F.broadcast(offsets), "__pid")
     local = F.col("__mid") - F.shiftleft(F.col("__pid"), 33)
@@ -62,11 +63,6 @@ def global_row_number(
     )
 
 
-def row_ids(df: DataFrame, order: Sequence[Column | str], name: str = "row_id", start: int = 0) -> DataFrame:
-    """0-based source position of each row, e.g. ordered by (source, row_no)."""
-    return global_row_number(df, order, name=name, start=start)
-
-
 def surrogate_keys(
     members: DataFrame,
     extras: DataFrame,
@@ -105,33 +101,6 @@ def _bucket(order: str, bucket_size: int) -> Column:
     return F.floor(F.col(order) / F.lit(bucket_size)).cast("bigint")
 
 
-def carry_headers(
-    df: DataFrame,
-    is_header: Column,
-    values: dict[str, Column],
-    partition: str,
-    order: str,
-    bucket_size: int = DEFAULT_BUCKET,
-) -> DataFrame:
-    """Copy the latest header row's ``values`` onto it and every later row of its partition.
-
-    ``order`` is an integral position column.  The values of one header travel
-    together (a header with a null name still replaces the previous name); rows
-    before the first header get nulls.  Each (partition, bucket) is one window
-    partition; the last header of earlier buckets comes from a per-bucket summary.
-    """
-    names = list(values)
-    header = F.when(is_header, F.struct(F.col(order).alias("__pos"), *[v.alias(k) for k, v in values.items()]))
-    rows = df.withColumn("__bucket", _bucket(order, bucket_size)).withColumn("__hdr", header)
-    summary = rows.groupBy(partition, "__bucket").agg(F.max("__hdr").alias("__last"))
-    earlier = Window.partitionBy(partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(partition, "__bucket", F.max("__last").over(earlier).alias("__prev"))
-    running = Window.partitionBy(partition, "__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    out = rows.withColumn("__local", F.max("__hdr").over(running)).join(carried, [partition, "__bucket"], "left")
-    current = F.coalesce(F.col("__local"), F.col("__prev"))
-    return out.select(*df.columns, *[current[k].alias(k) for k in names])
-
-
 def sectioned_scan(
     df: DataFrame,
     is_header: Column,
@@ -141,11 +110,12 @@ def sectioned_scan(
     order: str,
     bucket_size: int = DEFAULT_BUCKET,
 ) -> DataFrame:
-    """:func:`carry_headers` and :func:`truncate_at_marker` in one pass.
+    """Copy the latest header's ``values`` onto every row after it, and cut at the first marker.
 
-    One per-bucket summary holds both the bucket's last header and its first
-    marker, so the file is scanned twice (rows and summary) rather than three
-    times, and one small join brings back both the carried header and the cut.
+    ``order`` is an integral position column.  The values of one header travel together (a
+    header with a null name still replaces the previous name); rows before the first header get nulls.
+    The first row of a partition that ``is_marker``, and all after it, are dropped.  One per-bucket
+    summary holds the bucket's last header and its first marker.
     """
     names = list(values)
     header = F.when(is_header, F.struct(F.col(order).alias("__pos"), *[v.alias(k) for k, v in values.items()]))
@@ -192,35 +162,36 @@ def bucketed_row_number(
     )
 
 
-def truncate_at_marker(df: DataFrame, is_marker: Column, partition: str, order: str) -> DataFrame:
-    """Drop the first marker row of each partition and every row after it.
+def top_with_ties(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
+    """Keep every row whose ``measure`` equals the maximum of its ``keys`` group.
 
-    A partition without a marker keeps all its rows.  The cut-off is one row per
-    partition (an aggregate), joined back.
+    A rank filter lets Spark drop all but the best rows of a group before the shuffle.
     """
-    cut = df.groupBy(partition).agg(F.min(F.when(is_marker, F.col(order))).alias("__cut"))
-    out = df.join(cut, partition, "left")
-    return out.filter(F.col("__cut").isNull() | (F.col(order) < F.col("__cut"))).drop("__cut")
+    best = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure))
+    ranked = df.filter(F.col(measure).isNotNull()).withColumn("__rank", F.rank().over(best))
+    return ranked.filter("__rank = 1").drop("__rank")
 
 
-def top_with_ties(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Keep every row whose ``measure`` equals the maximum of its ``keys`` group."""
-    w = Window.partitionBy(*keys)
-    return df.withColumn("__max", F.max(measure).over(w)).filter(F.col(measure) == F.col("__max")).drop("__max")
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys``, descending for a leading ``-``; nulls come last and text sorts in code point order."""
+    return df.orderBy(*[F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in keys])
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort with nulls last for ascending keys, as SQL engines commonly default.
+def ranks_within(df: DataFrame, group: str, measure: str, name: str, ties: str = "mean", descending: bool = False) -> DataFrame:
+    """Add ``name``: the rank of ``measure`` within ``group`` from 1; ties share their ``mean`` or ``min`` place.
 
-    Pass ``F.col(c).desc()`` for descending keys; strings sort in binary order.
+    One global numbering serves all groups, so a large group is not sorted in one task.
     """
-    out = []
-    for k in keys:
-        if isinstance(k, str):
-            out.append(F.col(k).asc_nulls_last())
-        else:
-            out.append(k)
-    return df.orderBy(*out)
+    order = F.desc(measure) if descending else F.asc(measure)
+    placed = global_row_number(df, [F.asc(group), order], name="__place")
+    share = {"mean": F.avg, "min": F.min}[ties]
+    shared = placed.groupBy(group, measure).agg(share("__place").alias("__shared"))
+    first = placed.groupBy(F.col(group).alias("__group")).agg(F.min("__place").alias("__first"))
+    ranks = shared.join(first, F.col(group).eqNullSafe(F.col("__group"))).select(
+        F.col(group).alias("__group"), F.col(measure).alias("__measure"), (F.col("__shared") - F.col("__first") + 1).alias(name)
+    )
+    same = placed[group].eqNullSafe(ranks["__group"]) & placed[measure].eqNullSafe(ranks["__measure"])
+    return placed.join(ranks, same).drop("__place", "__group", "__measure")
 
 
 def order_groups_by_stat(stats: DataFrame, stat: str, tiebreak: str, name: str = "position") -> DataFrame:

@@ -14,32 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_keys(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[tuple[str, str]],
-    take: Sequence[str],
-    null_safe: bool = True,
-) -> DataFrame:
-    """Left-join ``dim`` columns ``take`` onto ``fact`` by ``(fact_col, dim_col)`` pairs.
-
-    A miss leaves nulls. With ``null_safe`` a null key matches a null key, as a
-    dataframe merge does. The caller guarantees the dim keys are unique.
-    """
-    d = dim.select(*[F.col(dc).alias(f"__d{i}") for i, (_, dc) in enumerate(on)], *take)
-    cond = None
-    for i, (fc, _) in enumerate(on):
-        c = fact[fc].eqNullSafe(d[f"__d{i}"]) if null_safe else (fact[fc] == d[f"__d{i}"])
-        cond = c if cond is None else cond & c
-    out = fact.join(d, cond, "left")
-    return out.drop(*[f"__d{i}" for i in range(len(on))])
-
-
-def lookup_map(dim: DataFrame, key: str, value: str, order: str) -> DataFrame:
-    """One row per ``key`` holding the ``value`` of its last row in ``order`` (a dictionary)."""
-    return dim.groupBy(key).agg(F.max_by(value, order).alias(value))
-
-
 def flags_to_bridge(df: DataFrame, id_col: str, flags: Sequence[str], level_name: str = "level_id") -> DataFrame:
     """One distinct (id, level) row per flag equal to 1; level ``i`` is ``flags[i-1]``.
 
@@ -55,23 +29,19 @@ def flags_to_bridge(df: DataFrame, id_col: str, flags: Sequence[str], level_name
     return stacked.filter(F.col("__flag") == 1).select(id_col, level_name).distinct()
 
 
-def count_children(
-    parent: DataFrame, child: DataFrame, key: str, name: str, where: Column | None = None
-) -> DataFrame:
-    """Add ``name``: the number of ``child`` rows per parent ``key`` (0 without children)."""
-    cond = where if where is not None else F.lit(True)
-    counts = child.groupBy(key).agg(F.count_if(cond).alias(name))
-    return parent.join(counts, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
+# Rows of a lookup table up to which it is sent to every executor.
+BROADCAST_ROWS = 100_000
 
 
-def correlated_aggregate(parent: DataFrame, child: DataFrame, key: str, agg: Column, name: str) -> DataFrame:
-    """Add ``name``: an aggregate of ``child`` rows per parent ``key`` (null without children)."""
-    vals = child.groupBy(key).agg(agg.alias(name))
-    return parent.join(vals, key, "left")
+def broadcast_if_small(lookup: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``lookup`` if it has at most ``most_rows`` rows; else leave the join to the planner."""
+    return F.broadcast(lookup) if lookup.limit(most_rows + 1).count() <= most_rows else lookup
 
 
 # Rows of one join key above which the key is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
+# The number of keys, most frequent first, that are split; the others are joined as they are.
+HOT_KEYS = 10_000
 
 
 def salted_lookup(
@@ -88,11 +58,11 @@ def salted_lookup(
     aggregate that built ``dim``).  Keys with at least ``hot_rows`` rows are
     split over ``ceil(rows / hot_rows)`` salts: fact rows pick a salt from a hash
     of ``salt_from`` and only the hot keys' dimension rows are replicated.  The
-    hot-key table has at most (fact rows / ``hot_rows``) rows, so it is safe to
-    broadcast.  Keys are compared null-safely; ``dim`` columns other than
+    hot-key table has at most ``HOT_KEYS`` rows, so it is safe to broadcast.  Keys are compared null-safely; ``dim`` columns other than
     ``keys`` and ``key_rows`` are added to ``fact``.
     """
-    hot = dim.filter(F.col(key_rows) >= hot_rows).select(
+    most_frequent = dim.filter(F.col(key_rows) >= hot_rows).orderBy(F.desc(key_rows), *keys).limit(HOT_KEYS)
+    hot = most_frequent.select(
         *[F.col(k).alias(f"__h_{k}") for k in keys],
         F.ceil(F.col(key_rows) / F.lit(hot_rows)).cast("int").alias("__salts"),
     )

@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiolens.functions.text import fold_accents
@@ -30,24 +30,23 @@ def _join_places(df: DataFrame, model: RegionalModel) -> DataFrame:
 def register_delivery_summary(model: RegionalModel) -> DataFrame:
     """One row per school register source: rows, distinct_rows, repeated_rows, ordinary_rows, unmatched_rows.
 
-    Rows are first counted per (source, row_no, spelling, modality) so that the
-    place lookup meets counted keys rather than every raw row.
+    Rows are counted per source and spelling first, so the place lookup never meets raw rows.
     """
-    rows = _spelling_keys(model.registers.school_rows).withColumn(
-        "__ordinary", F.coalesce(F.col("comun") == F.lit("1"), F.lit(False))
-    )
-    counted = rows.groupBy("source", "row_no", "__j", "__d", "__ordinary").agg(F.count(F.lit(1)).alias("__n"))
-    resolved = _join_places(counted, model)
+    rows = _spelling_keys(model.registers.school_rows)
+    spellings = rows.groupBy("source", "__j", "__d", F.coalesce(F.col("comun") == "1", F.lit(False)).alias("__ordinary"))
+    resolved = _join_places(spellings.agg(F.count(F.lit(1)).alias("__n")), model)
+
+    def total(where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col("__n"))), F.lit(0)).cast("bigint")
+
     ordinary = F.col("__ordinary")
     per_source = resolved.groupBy("source").agg(
-        F.sum("__n").cast("bigint").alias("rows"),
-        F.count_distinct("row_no").cast("bigint").alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(ordinary, F.col("__n"))), F.lit(0)).cast("bigint").alias("ordinary_rows"),
-        F.coalesce(F.sum(F.when(ordinary & F.col("department_id").isNull(), F.col("__n"))), F.lit(0))
-        .cast("bigint")
-        .alias("unmatched_rows"),
+        total(F.lit(True)).alias("rows"),
+        total(ordinary).alias("ordinary_rows"),
+        total(ordinary & F.col("department_id").isNull()).alias("unmatched_rows"),
     )
-    return per_source.select(
+    lines = model.registers.school_rows.groupBy("source").agg(F.count_distinct("row_no").alias("distinct_rows"))
+    return per_source.join(lines, "source").select(
         "source",
         "rows",
         "distinct_rows",

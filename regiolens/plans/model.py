@@ -93,9 +93,13 @@ class RegionalModel:
     def clean_schools(self) -> DataFrame:
         return R.clean_schools(self.registers.school_rows, self.registers.place_aliases, self.hot_rows)
 
+    @functools.cached_property
+    def census_counts(self) -> DataFrame:
+        return self._shared(R.census_counts(self.registers.census_rows), "census_counts")
+
     @functools.cached_property
     def flat_census(self) -> DataFrame:
-        return R.flatten_census(self.registers.census_rows)
+        return R.merge_city(self.census_counts)
 
     # ---- geography ---------------------------------------------------------
     @functools.cached_property
@@ -106,7 +110,7 @@ class RegionalModel:
     def departments_keyed(self) -> DataFrame:
         """Departments with their lookup name (``department_key``) and census area."""
         members = (
-            self.flat_census.select("area", "department")
+            self.census_counts.select("area", "department")
             .distinct()
             .withColumn("province_id", slice_code(F.col("area"), 8, 2).try_cast("bigint"))
         )
@@ -141,9 +145,12 @@ class RegionalModel:
         )
 
     @functools.cached_property
-    def province_lookup(self) -> DataFrame:
-        """province name -> province_id, one row per name."""
-        return self.provinces.groupBy("province").agg(F.min("province_id").alias("province_id"))
+    def place_lookup(self) -> DataFrame:
+        """(department_key, province name) -> department_id, the smallest over all ids of the province name."""
+        placed = self.departments_keyed.join(self.provinces, "province_id")
+        return placed.groupBy("department_key", F.col("province").alias("province_key")).agg(
+            F.min("department_id").alias("department_id")
+        )
 
     @functools.cached_property
     def department_places(self) -> DataFrame:
@@ -175,38 +182,38 @@ class RegionalModel:
     def centres(self) -> DataFrame:
         return self.centres_resolved.select("centre_id", "name", "capacity", "department_id")
 
+    @functools.cached_property
+    def placed_addresses(self) -> DataFrame:
+        """(centre_id, department_id, email) of every address in the centre register."""
+        return self.centres_resolved.select(
+            "centre_id", "department_id", F.explode(extract_emails("mail")).alias("email")
+        ).filter("email <> ''")
+
     @functools.cached_property
     def school_tuples(self) -> DataFrame:
-        """Distinct (school_id, name, jurisdiccion, folded departamento) of ordinary-modality rows."""
+        """Distinct (school_id, name, jurisdiccion, folded departamento) of ordinary-modality rows.
+
+        Each has its level flags (1 if any of its rows has the level).  Everything the model
+        knows of schools comes from this table, so the register is read and shuffled once.
+        """
         rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))
-        return rows.select(
+        tuples = rows.groupBy(
             F.col("cueanexo").try_cast("bigint").alias("school_id"),
             F.col("nombre").alias("name"),
             "jurisdiccion",
             fold_accents("departamento").alias("__dept_fold"),
-        ).distinct()
+        ).agg(*[F.max(F.when(F.col(c) == F.lit("1"), 1).otherwise(0)).alias(c) for c in R.LEVEL_FLAGS])
+        return self._shared(tuples, "school_tuples")
 
     @functools.cached_property
     def school_places(self) -> DataFrame:
-        """Distinct school place spellings with cleaned names and department_id.
-
-        Taken from the distinct school tuples, so the register is scanned once for
-        both (the tuples' aggregate is shared by the plan).
-        """
+        """Distinct school place spellings with cleaned names and department_id."""
         spellings = self.school_tuples.groupBy("jurisdiccion", "__dept_fold").agg(F.count(F.lit(1)).alias("__rows"))
         places = R.resolve_school_spellings(spellings, self.registers.place_aliases)
-        prov = self.province_lookup.withColumnRenamed("province", "__pname")
-        places = places.join(prov, places["province"] == prov["__pname"], "left").drop("__pname")
-        lk = self.department_lookup
-        cond = (places["department"] == lk["department_key"]) & (places["province_id"] == lk["province_id"])
-        return places.join(lk, cond, "left").select(
-            places["jurisdiccion"],
-            places["__dept_fold"],
-            places["province"],
-            places["department"],
-            lk["department_id"],
-            places["__rows"],
-        )
+        lk = self.place_lookup
+        cond = (places["department"] == lk["department_key"]) & (places["province"] == lk["province_key"])
+        resolved = places.join(lk, cond, "left").select(*places.columns, "department_id")
+        return self._shared(resolved, "school_places")
 
     @functools.cached_property
     def schools(self) -> DataFrame:
@@ -222,20 +229,15 @@ class RegionalModel:
 
     @functools.cached_property
     def school_levels(self) -> DataFrame:
-        rows = self.registers.school_rows.filter(F.col("comun") == F.lit("1"))
-        flags = rows.select(
-            F.col("cueanexo").try_cast("bigint").alias("school_id"),
-            *[F.when(F.col(c) == F.lit("1"), 1).otherwise(0).alias(c) for c in R.LEVEL_FLAGS],
-        )
-        return flags_to_bridge(flags, "school_id", R.LEVEL_FLAGS, level_name="level_id").select(
+        return flags_to_bridge(self.school_tuples, "school_id", R.LEVEL_FLAGS, level_name="level_id").select(
             "school_id", F.col("level_id").cast("int")
         )
 
     @functools.cached_property
     def population(self) -> DataFrame:
         areas = self.departments_keyed.filter(F.col("area").isNotNull()).select("area", "department_id")
-        joined = self.flat_census.join(areas, "area", "left")
-        return joined.groupBy("age", "department_id").agg(F.sum("population").cast("bigint").alias("population"))
+        per_area = self.census_counts.groupBy("area", "age").agg(F.sum("population").alias("population"))
+        return per_area.join(areas, "area", "left").select("age", "department_id", "population")
 
     @functools.cached_property
     def contacts(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 * :func:`clean_centres` -- one typed row per raw cultural-centre line.
 * :func:`clean_schools` -- ordinary-modality school rows with repaired place names.
-* :func:`flatten_census` -- one population count per census area and age.
+* :func:`census_counts`, :func:`merge_city` -- one population count per census area and age.
 * :func:`census_sections` -- every census row with the area header it belongs to.
 
 Inputs are raw string-cell tables carrying ``source`` and ``row_no``, as read by
@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiolens.functions.numeric import parse_rounded_int, to_int
+from regiolens.functions.numeric import parse_positive_int, to_int
 from regiolens.functions.text import fold_accents, slice_code
 from regiolens.operators.aggregates import missing_share
-from regiolens.operators.cleaning import collapse_prefix, patch_rows, recode_with_table
+from regiolens.operators.cleaning import collapse_prefix, patch_rows, recode_with_table, replace_sentinels
 from regiolens.operators.ordered import bucketed_row_number, sectioned_scan
 from regiolens.operators.relational import HOT_KEY_ROWS, salted_lookup
 
@@ -45,6 +45,18 @@ LEVEL_FLAGS = (
 # Raw census report columns.
 CENSUS_COLUMNS = ("col_a", "edad", "poblacion", "pct", "acumulado_pct")
 
+# The columns that the model is built from.
+CENTRE_MODEL_COLUMNS = ("id_prov", "provincia", "departamento", "nombre", "mail", "capacidad")
+SCHOOL_MODEL_COLUMNS = ("jurisdiccion", "departamento", "cueanexo", "nombre", "comun", *LEVEL_FLAGS)
+
+# Header texts of the official school register, in the order of SCHOOL_COLUMNS.
+SCHOOL_HEADERS = (
+    "Jurisdicción", "Sector", "Ámbito", "Departamento", "Código de localidad", "Localidad",
+    "Cueanexo", "Nombre", "Domicilio", "C. P.", "Código de área", "Teléfono", "Mail", "Común",
+    "Especial", "Adultos", "Nivel inicial - Jardín maternal", "Nivel inicial - Jardín de infantes",
+    "Primario", "Secundario", "Secundario - INET", "SNU", "SNU - INET",
+)
+
 # Name of the merged capital city department, and its census area code.
 CITY_DEPARTMENT = "ciudad autonoma de buenos aires"
 CITY_AREA = "AREA # 02000"
@@ -66,22 +78,20 @@ def clean_centres(centre_rows: DataFrame, centre_patches: DataFrame, place_alias
     * ``province_id`` -- ``id_prov`` as an integer ('06' is 6); ``province`` unchanged.
     * ``department`` -- null for no-data cells, else folded and mapped through the
       ``centre_department`` aliases.
-    * ``capacity`` -- parsed, rounded half up; unknown or non-numeric text is null.
+    * ``capacity`` -- parsed, rounded half up; zero, unknown or non-numeric text is null.
     """
-    patchable = [c for c in CENTRE_COLUMNS if c != "nombre"]
-    patched = patch_rows(centre_rows, centre_patches, key="nombre", columns=patchable)
+    cells = centre_rows.select("source", "row_no", *CENTRE_MODEL_COLUMNS)
+    patchable = [c for c in CENTRE_MODEL_COLUMNS if c != "nombre"]
+    patched = patch_rows(cells, centre_patches, key="nombre", columns=patchable)
     ranked = bucketed_row_number(patched, "source", "row_no", name="centre_id", start=0)
-    dep = F.col("departamento")
-    typed = ranked.select(
+    typed = replace_sentinels(ranked, CENTRE_UNKNOWN_DEPARTMENT, ["departamento"]).select(
         "centre_id",
         to_int("id_prov").alias("province_id"),
         F.col("provincia").alias("province"),
-        F.when(dep.isNull() | dep.isin(*CENTRE_UNKNOWN_DEPARTMENT), F.lit(None).cast("string"))
-        .otherwise(fold_accents(dep))
-        .alias("department"),
+        fold_accents("departamento").alias("department"),
         F.col("nombre").alias("name"),
         F.col("mail"),
-        parse_rounded_int("capacidad").alias("capacity"),
+        parse_positive_int("capacidad").alias("capacity"),
     )
     return recode_with_table(typed, "department", _aliases(place_aliases, "centre_department")).select(
         "centre_id", "province_id", "province", "department", "name", "mail", "capacity"
@@ -181,35 +191,38 @@ def kept_census_rows() -> Column:
     )
 
 
-def flatten_census(census_rows: DataFrame) -> DataFrame:
-    """One population count per (area, age), with the city's districts merged.
+def census_counts(census_rows: DataFrame) -> DataFrame:
+    """The data rows of each section: ``source, area, department, age, population``.
 
-    Data rows of each section give ``age`` and ``population`` as integers; rows of
-    areas with province code '02' are summed per age into area 'AREA # 02000'
-    (the city).  Other areas keep their rows; ``department`` is the folded name.
+    Rows of the city's districts (province code '02') get the area and the name of the
+    whole city, so several rows share one of its ages.  ``department`` is the folded name.
     """
     kept = census_sections(census_rows).filter(kept_census_rows())
     is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(CITY_PROVINCE_CODE), F.lit(False))
-    # One aggregate for both kinds of rows: city rows share one key per age and
-    # are summed (combined map-side), every other row keeps its own (source,
-    # row_no) key and passes through unchanged.  A union of two branches would
-    # run the sectioned scan twice.
-    keyed = kept.select(
+    return kept.select(
+        "source",
         F.when(is_city, F.lit(CITY_AREA)).otherwise(F.col("area")).alias("area"),
         F.when(is_city, F.lit(CITY_DEPARTMENT)).otherwise(fold_accents("area_name")).alias("department"),
         to_int("edad", "int").alias("age"),
         to_int("poblacion", "bigint").alias("population"),
-        F.when(~is_city, F.struct("source", "row_no")).alias("__row"),
     )
-    return keyed.groupBy("area", "department", "age", "__row").agg(
-        F.sum("population").cast("bigint").alias("population")
-    ).select("area", "department", "age", "population")
+
+
+def merge_city(counts: DataFrame) -> DataFrame:
+    """One population count per (area, age): the rows of :func:`census_counts` with the city's summed.
+
+    Only the city's rows are shuffled; ``counts`` is read twice, so pass a written table.
+    """
+    counts = counts.select("area", "department", "age", "population")
+    is_city = F.col("area").eqNullSafe(F.lit(CITY_AREA))
+    city = counts.filter(is_city).groupBy("area", "department", "age").agg(F.sum("population").alias("population"))
+    return counts.filter(~is_city).unionByName(city)
 
 
 def census_total_check(census_rows: DataFrame) -> DataFrame:
     """Per census area: population kept by flattening against the area's own Total row.
 
-    ``kept_population`` sums the rows :func:`flatten_census` keeps (before the
+    ``kept_population`` sums the rows :func:`census_counts` keeps (before the
     city merge); ``total_population`` is the first 'Total' row's count;
     ``difference`` exposes rows lost, e.g. to a missing percentage.
     """

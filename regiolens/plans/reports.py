@@ -4,8 +4,7 @@ Each function takes a :class:`~regiolens.plans.model.RegionalModel` (or the
 output of another report) and returns a lazy DataFrame.  Facts are aggregated
 per ``department_id`` first and only then joined to the geography, so joins
 never multiply fact rows and the hot department is absorbed by partial
-aggregation.  Final sorts are part of the report; intermediate tables are
-never sorted.
+aggregation.  :data:`REPORT_ORDER` says how a finished report is sorted.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiolens.functions.numeric import format_percent_value, rate_per
-from regiolens.functions.text import email_provider
+from regiolens.functions.text import email_provider, extract_emails
 from regiolens.operators.aggregates import approx_quartiles, band_sums, box_stats, mode_share
 from regiolens.operators.cleaning import blank_to_null, label_segments, patch_rows, recode_values, recode_with_table
 from regiolens.operators.ordered import order_groups_by_stat, top_with_ties
@@ -37,6 +36,16 @@ AGE_BANDS = {"kindergarten_pop": (3, 5), "primary_pop": (6, 12), "secondary_pop"
 LARGE_CAPACITY = 100
 
 
+# How each sorted report is ordered, ``-`` for descending.
+REPORT_ORDER = {
+    "department_profile": ("-schools", "-centres", "province", "department"),
+    "levels_vs_population": ("province", "-primaries", "department"),
+    "large_centres": ("province", "-large_centres", "department"),
+    "top_email_provider": ("province", "department", "provider"),
+    "centres_by_province": ("-centres", "province"),
+}
+
+
 def _zero_if_null(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
@@ -48,10 +57,7 @@ def _count_by_department(df: DataFrame, name: str) -> DataFrame:
 
 
 def department_profile(model: RegionalModel) -> DataFrame:
-    """For every department whose province is known: schools, centres and population (0 if none).
-
-    Sorted by schools and centres descending, then province and department.
-    """
+    """For every department whose province is known: schools, centres and population (0 if none)."""
     schools = _count_by_department(model.schools, "schools")
     centres = _count_by_department(model.centres, "centres")
     people = model.population.filter(F.col("department_id").isNotNull()).groupBy("department_id").agg(
@@ -62,14 +68,7 @@ def department_profile(model: RegionalModel) -> DataFrame:
         .join(centres, "department_id", "left")
         .join(people, "department_id", "left")
     )
-    out = out.select(
-        "province",
-        "department",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("schools", "centres", "population")],
-    )
-    return out.orderBy(
-        F.col("schools").desc(), F.col("centres").desc(), F.col("province").asc_nulls_last(), F.col("department").asc_nulls_last()
-    )
+    return out.select("province", "department", *[_zero_if_null(c) for c in ("schools", "centres", "population")])
 
 
 def levels_vs_population(model: RegionalModel) -> DataFrame:
@@ -79,22 +78,11 @@ def levels_vs_population(model: RegionalModel) -> DataFrame:
     counts twice as a kindergarten; a school under two names counts per name.
     Departments without population rows are absent.
     """
-    per_school = model.school_levels.groupBy("school_id").agg(
-        F.count_if(F.col("level_id").isin(1, 2)).alias("k"),
-        F.count_if(F.col("level_id") == 3).alias("p"),
-        F.count_if(F.col("level_id").isin(4, 5)).alias("s"),
-    )
-    offers = (
-        model.schools.filter(F.col("department_id").isNotNull())
-        .join(per_school, "school_id", "inner")
-        .groupBy("department_id")
-        .agg(F.sum("k").alias("kindergartens"), F.sum("p").alias("primaries"), F.sum("s").alias("secondaries"))
-    )
     bands = band_sums(
         model.population.filter(F.col("department_id").isNotNull()), ["department_id"], "age", AGE_BANDS, "population"
     )
-    out = model.department_places.join(bands, "department_id", "inner").join(offers, "department_id", "left")
-    out = out.select(
+    placed = model.department_places.join(bands, "department_id", "inner")
+    return placed.join(level_offerings(model), "department_id", "left").select(
         "province",
         "department",
         _zero_if_null("kindergartens"),
@@ -104,7 +92,21 @@ def levels_vs_population(model: RegionalModel) -> DataFrame:
         _zero_if_null("secondaries"),
         F.col("secondary_pop").cast("bigint"),
     )
-    return out.orderBy(F.col("province").asc_nulls_last(), F.col("primaries").desc(), F.col("department").asc_nulls_last())
+
+
+def level_offerings(model: RegionalModel) -> DataFrame:
+    """Per ``department_id``: (school row, level row) pairs of the three level groups."""
+    per_school = model.school_levels.groupBy("school_id").agg(
+        F.count_if(F.col("level_id").isin(1, 2)).alias("k"),
+        F.count_if(F.col("level_id") == 3).alias("p"),
+        F.count_if(F.col("level_id").isin(4, 5)).alias("s"),
+    )
+    return (
+        model.schools.filter(F.col("department_id").isNotNull())
+        .join(per_school, "school_id", "inner")
+        .groupBy("department_id")
+        .agg(F.sum("k").alias("kindergartens"), F.sum("p").alias("primaries"), F.sum("s").alias("secondaries"))
+    )
 
 
 def large_centres(model: RegionalModel, threshold: int = LARGE_CAPACITY) -> DataFrame:
@@ -119,36 +121,22 @@ def large_centres(model: RegionalModel, threshold: int = LARGE_CAPACITY) -> Data
         .agg(F.count_if(F.coalesce(F.col("capacity") > threshold, F.lit(False))).alias("n"))
     )
     depts = model.departments.join(model.provinces, "province_id", "left").join(big, "department_id", "left")
-    out = depts.groupBy("province", "department").agg(
+    return depts.groupBy("province", "department").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("large_centres")
     )
-    return out.orderBy(
-        F.col("province").asc_nulls_last(), F.col("large_centres").desc(), F.col("department").asc_nulls_last()
-    )
 
 
 def _provider_centres(model: RegionalModel) -> DataFrame:
-    """(centre_id, provider) for contact rows with a non-empty address, distinct."""
-    return (
-        model.contacts.filter(F.col("email").isNotNull() & (F.col("email") != ""))
-        .select("centre_id", email_provider("email").alias("provider"))
-        .distinct()
-    )
+    """Distinct (centre_id, department_id, provider) of all addresses in a known department."""
+    addresses = model.placed_addresses.filter(F.col("department_id").isNotNull())
+    return addresses.select("centre_id", "department_id", email_provider("email").alias("provider")).distinct()
 
 
 def top_email_provider(model: RegionalModel) -> DataFrame:
     """Per department: the provider used by the most distinct centres, every tie kept."""
-    pc = _provider_centres(model).join(model.centres.select("centre_id", "department_id"), "centre_id", "inner")
-    counts = (
-        pc.filter(F.col("department_id").isNotNull())
-        .groupBy("department_id", "provider")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = _provider_centres(model).groupBy("department_id", "provider").agg(F.count(F.lit(1)).alias("n"))
     winners = top_with_ties(counts, ["department_id"], "n")
-    out = winners.join(model.department_places, "department_id", "inner").select("province", "department", "provider")
-    return out.orderBy(
-        F.col("province").asc_nulls_last(), F.col("department").asc_nulls_last(), F.col("provider").asc_nulls_last()
-    )
+    return winners.join(model.department_places, "department_id", "inner").select("province", "department", "provider")
 
 
 def provider_summary(top_providers: DataFrame) -> DataFrame:
@@ -177,8 +165,7 @@ def centres_by_province(model: RegionalModel) -> DataFrame:
         .groupBy("province")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("centres"))
     )
-    out = out.select(recode_values(F.col("province"), SHORT_PROVINCE_NAMES).alias("province"), "centres")
-    return out.orderBy(F.col("centres").desc(), F.col("province").asc_nulls_last())
+    return out.select(recode_values(F.col("province"), SHORT_PROVINCE_NAMES).alias("province"), "centres")
 
 
 def level_scatter(levels_report: DataFrame) -> DataFrame:
@@ -316,8 +303,7 @@ def schools_per_level_by_province(model: RegionalModel) -> DataFrame:
 
 def top_provider_by_province(model: RegionalModel) -> DataFrame:
     """Per province: the provider used by the most distinct centres, ties kept."""
-    pc = _provider_centres(model).join(model.centres.select("centre_id", "department_id"), "centre_id", "inner")
-    placed = pc.join(model.department_places.select("department_id", "province"), "department_id", "inner")
+    placed = _provider_centres(model).join(model.department_places.select("department_id", "province"), "department_id", "inner")
     counts = placed.select("province", "provider", "centre_id").distinct().groupBy("province", "provider").agg(
         F.count(F.lit(1)).cast("bigint").alias("centres")
     )
@@ -339,11 +325,10 @@ def centre_capacity_by_province(model: RegionalModel) -> DataFrame:
 
 def centres_without_contact(model: RegionalModel) -> DataFrame:
     """Per department with centres: centres, and those with no usable e-mail address."""
-    has_mail = model.contacts.groupBy("centre_id").agg(F.max(F.col("email").isNotNull()).alias("has_mail"))
-    c = model.centres.filter(F.col("department_id").isNotNull()).join(has_mail, "centre_id", "left")
-    per = c.groupBy("department_id").agg(
+    unreachable = F.coalesce(F.size(extract_emails("mail")), F.lit(0)) <= 0
+    per = model.centres_resolved.filter(F.col("department_id").isNotNull()).groupBy("department_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("centres"),
-        F.count_if(~F.coalesce(F.col("has_mail"), F.lit(False))).cast("bigint").alias("centres_without_email"),
+        F.count_if(unreachable).cast("bigint").alias("centres_without_email"),
     )
     return per.join(model.department_places, "department_id", "inner").select(
         "province", "department", "centres", "centres_without_email"
@@ -425,9 +410,8 @@ def school_sector_mix(model: RegionalModel) -> DataFrame:
 
 
 def _year(c: str):
-    """A cell holding a four-digit year from 1800 to 2100 as an integer, else null."""
-    y = F.col(c).try_cast("int")
-    return F.when(F.col(c).rlike(r"^\s*\d{4}\s*$") & y.between(1800, 2100), y)
+    """A cell holding a four-digit year as an integer, else null."""
+    return F.when(F.col(c).rlike(r"^\s*\d{4}\s*$"), F.trim(F.regexp_replace(c, r"\s", "")).try_cast("int"))
 
 
 def centre_register_freshness(model: RegionalModel) -> DataFrame:

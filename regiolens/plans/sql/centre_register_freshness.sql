@@ -7,9 +7,9 @@ WITH p AS (
   GROUP BY r.source, r.row_no, r.nombre),
 y AS (
   SELECT province,
-         CASE WHEN regexp_full_match(act, '\s*\d{4}\s*') AND TRY_CAST(trim(act) AS INTEGER) BETWEEN 1800 AND 2100
+         CASE WHEN regexp_full_match(act, '\s*\d{4}\s*')
               THEN TRY_CAST(trim(act) AS INTEGER) END AS updated_year,
-         CASE WHEN regexp_full_match(ini, '\s*\d{4}\s*') AND TRY_CAST(trim(ini) AS INTEGER) BETWEEN 1800 AND 2100
+         CASE WHEN regexp_full_match(ini, '\s*\d{4}\s*')
               THEN TRY_CAST(trim(ini) AS INTEGER) END AS opened_year
   FROM p),
 g AS (

@@ -31,8 +31,8 @@ centres_typed AS (
               ELSE lower(strip_accents(departamento)) END AS dep0,
          nombre AS name,
          mail,
-         CASE WHEN capacidad IS NULL OR trim(capacidad) IN ('', '0', '-', 's/d') THEN NULL
-              ELSE TRY_CAST(round(TRY_CAST(trim(capacidad) AS DECIMAL(38, 6))) AS INTEGER) END AS capacity
+         CASE WHEN TRY_CAST(trim(capacidad) AS DOUBLE) > 0
+              THEN TRY_CAST(floor(TRY_CAST(trim(capacidad) AS DECIMAL(38, 18)) + 0.5) AS INTEGER) END AS capacity
   FROM centres_patched
 ),
 clean_centres AS (
@@ -87,7 +87,6 @@ flat_census AS (
   FROM census_kept WHERE substr(area, 8, 2) = '02' GROUP BY TRY_CAST(edad AS INTEGER)
 ),
 provinces AS (SELECT DISTINCT province_id, province FROM clean_centres),
-province_lookup AS (SELECT province, min(province_id) AS province_id FROM provinces GROUP BY province),
 dept_members AS (
   SELECT DISTINCT area, department, TRY_CAST(substr(area, 8, 2) AS BIGINT) AS province_id FROM flat_census
 ),
@@ -119,8 +118,9 @@ centres AS (
 schools_resolved AS (
   SELECT s.*, l.department_id
   FROM clean_schools s
-  LEFT JOIN province_lookup p ON s.province = p.province
-  LEFT JOIN dept_lookup l ON s.department = l.department_key AND p.province_id = l.province_id
+  LEFT JOIN (SELECT d.department_key, p.province, min(d.department_id) AS department_id
+             FROM departments_keyed d JOIN provinces p ON d.province_id = p.province_id GROUP BY ALL) l
+    ON s.department = l.department_key AND s.province = l.province
 ),
 schools AS (SELECT DISTINCT school_id, name, department_id FROM schools_resolved),
 levels AS (

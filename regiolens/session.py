@@ -38,15 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
-def job_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's checkpoint folder.
+def work_dir(spark: SparkSession) -> str:
+    """The library's folder under the session's checkpoint folder.
 
     On a local master without a checkpoint folder, one is created in the system
     temporary folder and set on the session; on a cluster the shared folder must
     be configured (``spark.checkpoint.dir``).
     """
     import tempfile
-    import uuid
 
     root = checkpoint_dir(spark)
     if root is None:
@@ -55,7 +54,32 @@ def job_output_dir(spark: SparkSession, job: str) -> str:
         root = tempfile.mkdtemp(prefix="regiolens-")
         spark.sparkContext.setCheckpointDir(root)
         root = checkpoint_dir(spark) or root
-    return f"{root.rstrip('/')}/regiolens/{job}/{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/regiolens"
+
+
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job``."""
+    import uuid
+
+    return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def table_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """The lasting folder of an output table: the same for every run over the input tables in ``folder``.
+
+    ``<checkpoint folder>/regiolens/output/<last part of folder>-<its checksum>/<name>``.
+    """
+    import posixpath
+    import zlib
+
+    source = folder.rstrip("/")
+    return f"{work_dir(spark)}/output/{posixpath.basename(source)}-{zlib.crc32(source.encode()):08x}/{name}"
+
+
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing what an earlier run left there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -64,8 +88,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used for tables several outputs share (cleaned registers, the keyed
     geography): they are computed once, ids agree everywhere, later plans start
     from files (column pruning, filter pushdown, exact sizes for join planning)
-    and a lost executor never replays the lineage that built them.
+    and a lost executor never replays the lineage that built them.  The table is
+    removed when the Spark application ends.
     """
-    path = job_output_dir(df.sparkSession, f"tables/{name}")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_output_dir(spark, f"tables/{name}")
+    saved = save_table(df, path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return saved

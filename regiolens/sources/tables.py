@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Raw register tables and the fixed lookup tables that go with them.
+# Raw register tables, and the fixed lookup tables that go with them.
+RAW_TABLES = ("centre_rows", "school_rows", "census_rows")
 REGISTER_TABLES = (
-    "centre_rows",
-    "school_rows",
-    "census_rows",
+    *RAW_TABLES,
     "place_aliases",
     "centre_patches",
     "extra_departments",
@@ -44,25 +43,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     other tables with the schema stored in the files.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = register_schemas().get(name)
+    schema = register_schemas().get(name.removeprefix(RemoteRegisters.prefix))
     return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 class Registers:
-    """The raw inputs of the regional model, read lazily from one folder of Parquet tables."""
+    """The raw inputs of the regional model, read lazily from one folder of Parquet tables.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``tables`` gives some of them as DataFrames instead.
+    """
+
+    prefix = ""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(tables or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in REGISTER_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = read_table(self.spark, self.folder, f"{self.prefix}{name}")
         return self._cache[name]
 
+    def joined_with(self, other: Registers) -> Registers:
+        """These registers followed by the rows of ``other``'s; the lookup tables stay."""
+        return Registers(self.spark, self.folder, {t: getattr(self, t).unionByName(getattr(other, t)) for t in RAW_TABLES})
+
+
+class RemoteRegisters(Registers):
+    """Registers of thinly settled areas, delivered as ``remote_`` tables beside the others."""
+
+    prefix = "remote_"
+
 
 def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small table from literal rows, e.g. extra dimension members."""

@@ -10,15 +10,14 @@ Exactly-once output without unbounded streaming state:
   partition overwrite, so replaying batch ``n`` after a crash rewrites the same
   partitions instead of appending twice;
 * rows (or files) already written by earlier batches are removed by an
-  anti-join against the target, read only for the sources present in the batch
-  (partition pruning), so a file delivered again is not ingested twice.
+  anti-join against the target's folders of the sources in the batch, so a file
+  delivered again is not ingested twice and a batch never lists the whole target.
 
 School register: :func:`ingest_school_files` appends cleaned ordinary-modality
 rows, one row per (source, row_no).  Census: :func:`ingest_census_files`
 flattens each arriving file on its own; rows of ordinary areas are appended and
-the city's districts are kept as per-file partial sums per age (one small table
-of at most one row per file and age), from which the merged city rows are
-rebuilt after every batch.
+the city's districts are kept as per-file partial sums per age (at most one row
+per file and age), which add up to the merged city rows whenever they are read.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from regiolens.functions.text import fold_accents, slice_code
 from regiolens.plans import registers as R
 
 SCHOOL_OUTPUT = (
@@ -57,12 +55,27 @@ def _batch_sources(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select("source").distinct().collect()]
 
 
-def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int, sources: list[str]) -> DataFrame | None:
-    """Rows written by earlier batches for ``sources`` (partition-pruned), or None if none yet."""
-    if not sources or not _exists(spark, path):
+# Characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = "\"#%'*/:=?\\{[]^\x7f"
+
+
+def _partition_folder(source: str) -> str:
+    return "source=" + "".join(f"%{ord(c):02X}" if c in _ESCAPED or c < " " else c for c in source)
+
+
+def _earlier(
+    spark: SparkSession, path: str, schema: StructType, batch_id: int, sources: list[str], above: Sequence[str] = ("",)
+) -> DataFrame | None:
+    """Rows written by earlier batches for ``sources``, or None if there are none.
+
+    ``above`` lists the folders that stand between the target and those of its sources.
+    """
+    folders = [f"{path}/{kind}{_partition_folder(source)}" for kind in above for source in sources]
+    written = [folder for folder in folders if _exists(spark, folder)]
+    if not written:
         return None
-    df = spark.read.schema(schema).parquet(path)
-    return df.filter(F.col("source").isin(*sources) & (F.col("batch_id") < batch_id))
+    df = spark.read.schema(schema).option("basePath", path).parquet(*written)
+    return df.filter(F.col("batch_id") < batch_id)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: Sequence[str] = ("source",)) -> None:
@@ -149,25 +162,16 @@ _PARTS_SCHEMA = StructType(
 
 
 def _census_parts(batch: DataFrame) -> DataFrame:
-    """Flatten the files of a batch in one aggregate.
+    """Flatten the files of a batch.
 
     ``kind = 'area'`` rows are ordinary areas, passed through; ``kind = 'city'``
     rows are the city's districts summed per file and age.
     """
-    kept = R.census_sections(batch).filter(R.kept_census_rows())
-    is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(R.CITY_PROVINCE_CODE), F.lit(False))
-    keyed = kept.select(
-        F.when(is_city, F.lit("city")).otherwise(F.lit("area")).alias("kind"),
-        F.when(is_city, F.lit(R.CITY_AREA)).otherwise(F.col("area")).alias("area"),
-        F.when(is_city, F.lit(R.CITY_DEPARTMENT)).otherwise(fold_accents("area_name")).alias("department"),
-        F.col("edad").try_cast("int").alias("age"),
-        F.col("poblacion").try_cast("bigint").alias("population"),
-        "source",
-        F.when(~is_city, F.col("row_no")).alias("__row"),
-    )
-    return keyed.groupBy("kind", "area", "department", "age", "source", "__row").agg(
-        F.sum("population").cast("bigint").alias("population")
-    ).drop("__row")
+    counts = R.census_counts(batch)
+    is_city = F.col("area").eqNullSafe(F.lit(R.CITY_AREA))
+    areas = counts.filter(~is_city).withColumn("kind", F.lit("area"))
+    city = counts.filter(is_city).groupBy("area", "department", "age", "source").agg(F.sum("population").alias("population"))
+    return areas.unionByName(city.withColumn("kind", F.lit("city")))
 
 
 def ingest_census_files(
@@ -180,8 +184,8 @@ def ingest_census_files(
 ):
     """Start the census stream: each arriving Parquet file (one whole source) is flattened on its own.
 
-    ``{target}/parts`` holds ordinary area rows and the city's per-file sums;
-    ``{target}/city`` the merged city rows, rebuilt after each batch.
+    ``target`` holds ordinary area rows and the city's per-file sums; :func:`read_census_target`
+    merges the latter.
     """
     schema = raw_schema(R.CENSUS_COLUMNS)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
@@ -194,27 +198,19 @@ def ingest_census_files(
 
 def process_census_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str) -> None:
     """Flatten one micro-batch of whole census files into ``target``; replaying a batch id is harmless."""
-    parts_path, city_path = f"{target}/parts", f"{target}/city"
-    earlier = _earlier(spark, parts_path, _PARTS_SCHEMA, batch_id, _batch_sources(batch))
+    sources = _batch_sources(batch)
+    earlier = _earlier(spark, target, _PARTS_SCHEMA, batch_id, sources, above=("kind=area/", "kind=city/"))
     if earlier is not None:
         batch = batch.join(earlier.select("source").distinct(), "source", "left_anti")
-    # Partitioned by kind first: rebuilding the city reads only the city's partitions.
-    _write_batch(_census_parts(batch), parts_path, batch_id, partitions=("kind", "source"))
-    if _exists(spark, parts_path):
-        city = spark.read.schema(_PARTS_SCHEMA).parquet(parts_path).filter(F.col("kind") == F.lit("city"))
-        merged = city.groupBy("area", "department", "age").agg(F.sum("population").cast("bigint").alias("population"))
-        merged.write.mode("overwrite").parquet(city_path)
+    # Partitioned by kind first: merging the city reads only the city's partitions.
+    _write_batch(_census_parts(batch), target, batch_id, partitions=("kind", "source"))
 
 
 def read_census_target(spark: SparkSession, target: str) -> DataFrame:
     """Flattened census so far: ordinary areas plus the merged city rows."""
-    cols = ["area", "department", "age", "population"]
-    parts = []
-    if _exists(spark, f"{target}/parts"):
-        areas = spark.read.schema(_PARTS_SCHEMA).parquet(f"{target}/parts").filter(F.col("kind") == F.lit("area"))
-        parts.append(areas.select(*cols))
-    if _exists(spark, f"{target}/city"):
-        parts.append(spark.read.parquet(f"{target}/city").select(*cols))
-    if not parts:
+    if not _exists(spark, target):
         return spark.createDataFrame([], "area string, department string, age int, population bigint")
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    parts = spark.read.schema(_PARTS_SCHEMA).parquet(target)
+    columns = ["area", "department", "age", "population"]
+    areas = parts.filter(F.col("kind") == F.lit("area")).select(columns)
+    return areas.unionByName(R.merge_city(parts.filter(F.col("kind") == F.lit("city")).select(columns)))

@@ -14,14 +14,12 @@ def rows(df, *cols):
     return sorted((tuple(r) for r in (df.select(*cols) if cols else df).collect()), key=repr)
 
 
-def test_sentinels_blanks_and_fill(spark):
+def test_sentinels_and_blanks(spark):
     df = spark.createDataFrame([("0", "-", "a"), ("", " ", "  "), (None, "x", None)], "a string, b string, c string")
-    assert rows(C.replace_sentinels(df, ["0", "-"], "s/d")) == sorted(
-        [("s/d", "s/d", "a"), ("", " ", "  "), (None, "x", None)], key=repr)
+    assert rows(C.replace_sentinels(df, ["0", "-"], ["a", "b"])) == sorted(
+        [(None, None, "a"), ("", " ", "  "), (None, "x", None)], key=repr)
     assert rows(C.blank_to_null(df, ["a", "b", "c"])) == sorted(
         [("0", "-", "a"), (None, None, "  "), (None, "x", None)], key=repr)
-    assert rows(C.fill_missing(df, {"a": "s/d", "c": ""})) == sorted(
-        [("0", "-", "a"), ("", " ", "  "), ("s/d", "x", "")], key=repr)
 
 
 def test_recode_and_prefix(spark):
@@ -45,16 +43,6 @@ def test_patch_rows(spark):
         [("A", "1", ""), ("A", "2", ""), ("B", "3", "z")], key=repr)
 
 
-def test_filters_keep_nulls_as_specified(spark):
-    df = spark.createDataFrame([("Total",), (None,), ("3",), ("",)], "e string")
-    assert rows(C.exclude_values(df, "e", ["Total"])) == sorted([(None,), ("3",), ("",)], key=repr)
-    assert rows(C.filter_non_empty(df, "e")) == [("3",), ("Total",)]
-    assert rows(C.filter_equal(df, "e", "3")) == [("3",)]
-    two = spark.createDataFrame([(None, None), ("a", None)], "a string, b string")
-    assert rows(C.drop_missing_rows(two, "all")) == [("a", None)]
-    assert rows(C.drop_missing_rows(two, "any")) == []
-
-
 def test_case_and_segments(spark):
     df = spark.createDataFrame([(1,), (5,), (None,)], "n int")
     expr = C.case_expression([(F.col("n") < 3, "low"), (F.col("n") >= 3, "high")])
@@ -63,46 +51,15 @@ def test_case_and_segments(spark):
     assert rows(df.select(seg)) == [("one",), ("other",), ("other",)]
 
 
-def test_projection_rename_cast(spark):
-    df = spark.createDataFrame([("02", "x")], "a string, b string")
-    out = C.cast_columns(C.rename_columns(C.project_columns(df, drop=["zz"]), {"a": "id"}), {"id": "int"})
-    assert out.columns == ["id", "b"] and rows(out) == [(2, "x")]
-
-
-def test_resolve_keys_and_lookup_map(spark):
-    fact = spark.createDataFrame([("san jose", 6), ("san jose", 10), ("x", 6), (None, None)], "d string, p long")
-    dim = spark.createDataFrame([("san jose", 6, 1), ("san jose", 10, 2), (None, None, 9)], "d string, p long, id long")
-    out = J.resolve_keys(fact, dim, [("d", "d"), ("p", "p")], ["id"])
-    assert rows(out) == sorted([("san jose", 6, 1), ("san jose", 10, 2), ("x", 6, None), (None, None, 9)], key=repr)
-    strict = J.resolve_keys(fact, dim, [("d", "d"), ("p", "p")], ["id"], null_safe=False)
-    assert rows(strict, "id") == sorted([(1,), (2,), (None,), (None,)], key=repr)
-    d2 = spark.createDataFrame([("k", "first", 1), ("k", "last", 2), ("j", "only", 1)], "k string, v string, o int")
-    assert rows(J.lookup_map(d2, "k", "v", "o")) == [("j", "only"), ("k", "last")]
-
-
 def test_bridge_and_child_counts(spark):
     df = spark.createDataFrame([(1, 1, 1, 0), (1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 0, 1)], "id long, a int, b int, c int")
     assert rows(J.flags_to_bridge(df, "id", ["a", "b", "c"])) == [(1, 1), (1, 2), (3, 3)]
-    parent = spark.createDataFrame([(1,), (2,), (3,)], "k long")
-    child = spark.createDataFrame([(1, 5), (1, 150), (3, 200)], "k long, cap int")
-    assert rows(J.count_children(parent, child, "k", "n")) == [(1, 2), (2, 0), (3, 1)]
-    assert rows(J.count_children(parent, child, "k", "n", where=F.col("cap") > 100)) == [(1, 1), (2, 0), (3, 1)]
-    assert rows(J.correlated_aggregate(parent, child, "k", F.max("cap"), "m")) == sorted(
-        [(1, 150), (2, None), (3, 200)], key=repr)
 
 
 def test_group_aggregates(spark):
-    df = spark.createDataFrame([("a", 1, 2), ("a", None, 3), (None, 5, 5), ("b", None, None)], "k string, x int, y int")
-    assert rows(A.group_sum(df, ["k"], ["x"])) == [("a", 1), ("b", 0)]
     ages = spark.createDataFrame([("d", a, 1) for a in (2, 3, 5, 6, 12, 13, 18, 19)], "k string, age int, pop int")
     bands = A.band_sums(ages, ["k"], "age", {"k3": (3, 5), "p": (6, 12), "s": (13, 18), "none": (200, 300)}, "pop")
     assert rows(bands) == [("d", 2, 2, 2, 0)]
-    caps = spark.createDataFrame([("d", 100), ("d", 101), ("d", 200), ("d", None), ("e", 5)], "k string, c int")
-    assert rows(A.conditional_count(caps, ["k"], F.col("c") > 100, "n")) == [("d", 2), ("e", 0)]
-    pop = spark.createDataFrame([("d", 1, 10), ("d", 1, 30), ("d", 2, 5)], "k string, age int, p int")
-    assert rows(A.sum_of_max(pop, ["k"], ["age"], "p", "s")) == [("d", 35)]
-    assert rows(A.group_median(spark.createDataFrame([("g", v) for v in (1, 2, 4, 100)], "g string, v int"), ["g"], "v")) == [
-        ("g", 3.0)]
 
 
 def test_missing_and_mode_share(spark):
@@ -115,24 +72,10 @@ def test_missing_and_mode_share(spark):
     assert A.mode_share(m.filter(F.col("v").isNull()), "v").count() == 0
 
 
-def test_merge_subgroups_preserves_totals(spark):
-    df = spark.createDataFrame([("02001", 3, 10), ("02002", 3, 5), ("06001", 3, 7), ("02001", 4, 1)],
-                               "area string, age int, pop long")
-    out = A.merge_subgroups(df, F.col("area").startswith("02"), ["age"], ["pop"], {"area": "02000"})
-    assert rows(out) == [("02000", 3, 15), ("02000", 4, 1), ("06001", 3, 7)]
-    assert sum(r[2] for r in rows(out)) == sum(r[2] for r in rows(df))
-
-
 def test_reshape(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, v string")
-    b = spark.createDataFrame([(1, "x")], "id int, v string")
-    assert U.union_by_name(a, b).count() == 2
     wide = spark.createDataFrame([("d", 10, 1, 20, 2)], "dep string, p1 long, s1 long, p2 long, s2 long")
     long = U.stack_measures(wide, ["dep"], "g", [("one", {"pop": "p1", "n": "s1"}), ("two", {"pop": "p2", "n": "s2"})])
     assert rows(long) == [("d", "one", 10, 1), ("d", "two", 20, 2)]
-    lists = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None)], "id int, l array<string>")
-    assert rows(U.explode_keep_empty(lists, F.col("l"), "x"), "id", "x") == sorted(
-        [(1, "a"), (1, "b"), (2, None), (3, None)], key=repr)
 
 
 def test_sorting_and_ranking(spark):
@@ -140,9 +83,12 @@ def test_sorting_and_ranking(spark):
     assert [r.p for r in O.sort_rows(df, ["p"]).collect()] == ["a", "b", None]
     stats = spark.createDataFrame([("x", 3.0), ("y", 1.0), ("z", 3.0)], "p string, median double")
     assert rows(O.order_groups_by_stat(stats, "median", "p")) == [("x", 3.0, 2), ("y", 1.0, 1), ("z", 3.0, 3)]
-    ids = O.row_ids(spark.createDataFrame([("s", 5), ("s", 2), ("r", 9)], "source string, row_no long"),
-                    ["source", "row_no"])
-    assert rows(ids) == [("r", 9, 0), ("s", 2, 1), ("s", 5, 2)]
+    assert [r.n for r in O.sort_rows(df, ["-n"]).collect()] == [3, 2, 1]
+    marks = spark.createDataFrame([("x", 5.0), ("x", 7.0), ("x", 7.0), ("x", 9.0), (None, 1.0)], "g string, v double")
+    assert rows(O.ranks_within(marks, "g", "v", "r")) == sorted(
+        [("x", 5.0, 1.0), ("x", 7.0, 2.5), ("x", 7.0, 2.5), ("x", 9.0, 4.0), (None, 1.0, 1.0)], key=repr)
+    assert rows(O.ranks_within(marks.filter("g = 'x'"), "g", "v", "r", ties="min", descending=True)) == [
+        ("x", 5.0, 4), ("x", 7.0, 2), ("x", 7.0, 2), ("x", 9.0, 1)]
     members = spark.createDataFrame([("b", 1), ("a", 2)], "name string, p long")
     extras = spark.createDataFrame([("z", 0), ("c", 5)], "name string, p long")
     keyed = O.surrogate_keys(members, extras, ["name", "p"], ["p", "name"], name="id")

@@ -1,14 +1,14 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from regiolens.operators.ordered import (
     bucketed_row_number,
-    carry_headers,
     global_row_number,
     sectioned_scan,
     top_with_ties,
-    truncate_at_marker,
+    surrogate_keys,
 )
 
 
@@ -32,7 +32,7 @@ def _brute_carry(rows):
     return out
 
 
-def test_carry_headers_across_buckets(spark):
+def test_headers_carry_across_buckets(spark):
     rnd = random.Random(3)
     rows = []
     for src in ("a", "b", "c"):
@@ -40,10 +40,11 @@ def test_carry_headers_across_buckets(spark):
             hdr = rnd.random() < 0.05
             rows.append((src, pos, hdr, None if rnd.random() < 0.2 else f"n{pos}"))
     df = spark.createDataFrame(rows, "source string, pos long, hdr boolean, name string").repartition(7)
-    got = carry_headers(
+    got = sectioned_scan(
         df,
         F.col("hdr"),
         {"area": F.concat(F.lit("H"), F.col("pos").cast("string")), "area_name": F.col("name")},
+        F.lit(False),
         partition="source",
         order="pos",
         bucket_size=16,
@@ -52,37 +53,32 @@ def test_carry_headers_across_buckets(spark):
     assert got == _brute_carry(rows)
 
 
-def test_truncate_at_marker(spark):
-    rows = [("a", 0, "x"), ("a", 1, "RESUMEN"), ("a", 2, "y"), ("a", 3, "RESUMEN"), ("b", 0, "x"), ("b", 1, None)]
-    df = spark.createDataFrame(rows, "source string, pos long, edad string")
-    got = truncate_at_marker(df, F.coalesce(F.col("edad") == "RESUMEN", F.lit(False)), "source", "pos")
-    assert sorted((r.source, r.pos) for r in got.collect()) == [("a", 0), ("b", 0), ("b", 1)]
-
-
 def test_top_with_ties_keeps_all_maxima(spark):
     df = spark.createDataFrame([(1, "g", 2), (1, "y", 2), (1, "h", 1), (2, "g", 5)], "k int, p string, n int")
     got = sorted((r.k, r.p) for r in top_with_ties(df, ["k"], "n").collect())
     assert got == [(1, "g"), (1, "y"), (2, "g")]
 
 
-def test_sectioned_scan_matches_separate_operators(spark):
-    rnd = random.Random(11)
-    rows = []
-    for src in ("a", "b"):
-        for pos in range(300):
-            kind = rnd.choice(["h"] * 2 + ["m"] + ["d"] * 30)
-            rows.append((src, pos, kind == "h", kind == "m", f"n{pos}"))
-    df = spark.createDataFrame(rows, "source string, pos long, hdr boolean, mark boolean, name string").repartition(5)
-    values = {"area_name": F.col("name")}
-    one = sectioned_scan(df, F.col("hdr"), values, F.col("mark"), "source", "pos", bucket_size=8)
-    two = truncate_at_marker(carry_headers(df, F.col("hdr"), values, "source", "pos", bucket_size=8), F.col("mark"),
-                             "source", "pos")
-    assert sorted(one.collect()) == sorted(two.collect())
-
-
-def test_bucketed_row_number_matches_sort(spark):
-    rnd = random.Random(5)
-    rows = list({(f"s{rnd.randint(0, 3)}", rnd.randint(0, 5000)) for _ in range(2000)})
-    df = spark.createDataFrame(rows, "source string, row_no long").repartition(9)
-    got = {(r.source, r.row_no): r.row_id for r in bucketed_row_number(df, "source", "row_no", bucket_size=64).collect()}
-    assert got == {k: i for i, k in enumerate(sorted(rows))}
+def test_sectioned_scan_cuts_at_the_first_marker(spark):
+    rows = [("a", 0, "x"), ("a", 1, "RESUMEN"), ("a", 2, "y"), ("a", 3, "RESUMEN"), ("b", 0, "x"), ("b", 1, None)]
+    df = spark.createDataFrame(rows, "source string, pos long, edad string")
+    marked = F.coalesce(F.col("edad") == "RESUMEN", F.lit(False))
+    got = sectioned_scan(df, F.col("edad") == "x", {"name": F.col("edad")}, marked, "source", "pos", bucket_size=2)
+    assert sorted((r.source, r.pos, r.name) for r in got.collect()) == [("a", 0, "x"), ("b", 0, "x"), ("b", 1, "x")]
+
+
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_surrogate_keys_are_gapless_and_ordered_with_more_columns(spark, partitions):
+    # Enough rows for sampled range boundaries, and columns besides the sort keys.
+    members = spark.range(50_000).select(
+        F.concat(F.lit("d"), F.hex(F.xxhash64("id"))).alias("name"), (F.col("id") % 24).alias("province"), F.uuid().alias("area")
+    )
+    extras = members.limit(5)
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = surrogate_keys(members, extras, ["name", "province"], ["province", "name"], name="id").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    assert [r.id for r in got] == list(range(1, 50_006))
+    assert [r.name for r in got[:50_000]] == sorted(r.name for r in got[:50_000])

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from regiolens.plans.registers import CENSUS_COLUMNS, SCHOOL_COLUMNS, clean_schools, flatten_census
+from regiolens.plans.registers import CENSUS_COLUMNS, SCHOOL_COLUMNS, census_counts, clean_schools, merge_city
 from regiolens.sources.tables import read_table
 from regiolens.streaming.ingest import (
     ingest_census_files,
@@ -57,7 +57,7 @@ def test_census_stream_matches_batch(spark, sf001, scratch):
     _land(spark, rows, landing, sources[half:], CENSUS_COLUMNS)
     ingest_census_files(spark, landing, target, ckpt, files_per_trigger=2).awaitTermination()
     got = sorted(tuple(r) for r in read_census_target(spark, target).collect())
-    want = sorted(tuple(r) for r in flatten_census(rows).collect())
+    want = sorted(tuple(r) for r in merge_city(census_counts(rows)).collect())
     assert got == want
 
 
@@ -79,4 +79,4 @@ def test_replayed_and_redelivered_batches_add_nothing(spark, sf001, scratch):
     for batch_id in (0, 0, 1):
         process_census_batch(spark, census, batch_id, ctarget)
     got = sorted(tuple(r) for r in read_census_target(spark, ctarget).collect())
-    assert got == sorted(tuple(r) for r in flatten_census(census).collect())
+    assert got == sorted(tuple(r) for r in merge_city(census_counts(census)).collect())

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from regiolens.functions.numeric import format_percent, parse_rounded_int, rate_per
+from regiolens.functions.numeric import format_percent, parse_positive_int, rate_per
 from regiolens.functions.text import EMAIL_PATTERN, email_provider, extract_emails, fold_accents, title_case
 
 
@@ -74,10 +74,12 @@ def test_email_provider(spark):
     assert got == ["mail", "yahoo", "hostonly"]
 
 
-def test_parse_rounded_int(spark):
-    cells = ["100", "101", "200.0", "100.5", " 150", "0", "-", "s/d", "", None, "abc", "99.4", " 7 "]
-    got = one_col(spark, cells, parse_rounded_int)
-    assert got == [100, 101, 200, 101, 150, None, None, None, None, None, None, 99, 7]
+def test_parse_positive_int(spark):
+    cells = ["100", "101", "200.0", "100.5", " 150", "0", "-", "s/d", "", None, "abc", "99.4", " 7 ",
+             "100.4999999", "00", " 0", "0.0", "0.5", "-3", "12d", "99999999999", "."]
+    got = one_col(spark, cells, parse_positive_int)
+    assert got == [100, 101, 200, 101, 150, None, None, None, None, None, None, 99, 7,
+                   100, None, None, None, 1, None, None, None, None]
 
 
 def test_rate_and_percent(spark):
