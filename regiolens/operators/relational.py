@@ -1,7 +1,7 @@
-"""Relational operators: key resolution, lookups, bridges and child counts.
+"""Relational operators: bridges from flags, and lookups that survive a frequent key.
 
-Joins are plain equi-joins; none is hinted to broadcast because the dimensions
-grow with the data.  Adaptive execution broadcasts a side at run time when its
+Joins are equi-joins.  A table is only hinted to broadcast after its rows have been
+counted, because most dimensions grow with the data.  Adaptive execution broadcasts a side at run time when its
 measured size allows and splits skewed keys otherwise.  Facts are aggregated per
 key before they meet a dimension, so a join never multiplies fact rows.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
