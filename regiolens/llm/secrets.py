@@ -8,7 +8,6 @@ on the documents that the index leaves; a rule without a mandatory trigram is ru
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import product
 from re import _constants as op
