@@ -28,10 +28,13 @@ RARE_SLOTS = 128
 WINDOW = 3
 WIDTH = 16
 CHUNK = 8192
+# Training hides one word in so many at a time, and sees all others as context.
+MASK_EVERY = 4
+# Arrays hold one column per word of the text, which lets numpy add up over rows at full speed.
 SHAPES = {
-    "words": (VOCABULARY, WIDTH), "left": (WIDTH, WIDTH), "right": (WIDTH, WIDTH), "bias": (WIDTH,),
-    "group": (WIDTH, GROUPS), "group_bias": (GROUPS,),
-    "member": (GROUPS, WIDTH, GROUP_WORDS), "member_bias": (GROUPS, GROUP_WORDS),
+    "words": (WIDTH, VOCABULARY), "left": (WIDTH, WIDTH), "right": (WIDTH, WIDTH), "bias": (WIDTH, 1),
+    "group": (GROUPS, WIDTH), "group_bias": (GROUPS, 1),
+    "member": (GROUPS, GROUP_WORDS, WIDTH), "member_bias": (GROUPS, GROUP_WORDS, 1),
 }
 
 
@@ -47,83 +50,95 @@ class WindowNetwork:
         self.weights = {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
         self.squares = np.full_like(self.flat, 1e-6)
 
-    def _hidden(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context sums and hidden layer of all positions but the ``WINDOW`` first and last."""
-        vectors = self.weights["words"][ids]
-        count = len(ids) - 2 * WINDOW
-        left = sum(vectors[k : k + count] for k in range(WINDOW))
-        right = sum(vectors[k : k + count] for k in range(WINDOW + 1, 2 * WINDOW + 1))
-        w = self.weights
-        return left, right, np.tanh(left @ w["left"] + right @ w["right"] + w["bias"])
+    def _hidden(self, ids: np.ndarray, masked: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context sums and hidden layer of the ``masked`` positions, counted without the ``WINDOW`` first and last."""
+        vectors, w = np.take(self.weights["words"], ids, axis=1), self.weights
+        left = sum(_shifted(vectors, k)[:, masked] for k in range(WINDOW))
+        right = sum(_shifted(vectors, k)[:, masked] for k in range(WINDOW + 1, 2 * WINDOW + 1))
+        return left, right, np.tanh(w["left"] @ left + w["right"] @ right + w["bias"])
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Log-probability of each word given its neighbours; the ends are only context."""
-        hidden, targets = self._hidden(ids)[2], ids[WINDOW:-WINDOW]
-        group, member = np.divmod(targets, GROUP_WORDS)
-        out = _log_softmax(hidden @ self.weights["group"] + self.weights["group_bias"])[np.arange(len(group)), group]
-        for g, rows in _by_group(group):
-            logits = hidden[rows] @ self.weights["member"][g] + self.weights["member_bias"][g]
-            out[rows] += _log_softmax(logits)[np.arange(len(rows)), member[rows]]
+        hidden, w = self._hidden(ids)[2], self.weights
+        order, group, member, spans = _by_group(ids[WINDOW:-WINDOW])
+        hidden = np.take(hidden, order, axis=1)
+        total = _log_probability(w["group"] @ hidden + w["group_bias"], group)
+        for g, at in spans:
+            total[at] += _log_probability(w["member"][g] @ hidden[:, at] + w["member_bias"][g], member[at])
+        out = np.empty_like(total)
+        out[order] = total
         return out
 
-    def train(self, ids: np.ndarray, rate: float) -> None:
-        """One adaptive gradient step on all words of ``ids`` but the ends."""
-        left, right, hidden = self._hidden(ids)
-        w, count = self.weights, len(hidden)
-        group, member = np.divmod(ids[WINDOW:-WINDOW], GROUP_WORDS)
+    def train(self, ids: np.ndarray, rate: float, masked: slice) -> None:
+        """One adaptive gradient step on the words at the ``masked`` positions; the ends are only context."""
+        targets = ids[WINDOW:-WINDOW][masked]
+        if not len(targets):
+            return
+        left, right, hidden = self._hidden(ids, masked)
+        w = self.weights
+        order, group, member, spans = _by_group(targets)
+        ordered = np.take(hidden, order, axis=1)
         step = WindowNetwork(np.zeros_like(self.flat))
-        error = _error(hidden @ w["group"] + w["group_bias"], group)
-        step.weights["group"][:], step.weights["group_bias"][:] = hidden.T @ error, error.sum(0)
-        back = error @ w["group"].T
-        for g, rows in _by_group(group):
-            error = _error(hidden[rows] @ w["member"][g] + w["member_bias"][g], member[rows])
-            step.weights["member"][g], step.weights["member_bias"][g] = hidden[rows].T @ error, error.sum(0)
-            back[rows] += error @ w["member"][g].T
-        back *= 1 - hidden**2
-        step.weights["left"][:], step.weights["right"][:], step.weights["bias"][:] = left.T @ back, right.T @ back, back.sum(0)
-        from_left, from_right = back @ w["left"].T, back @ w["right"].T
-        vectors = np.zeros((len(ids), WIDTH), np.float32)
+        to = step.weights
+        error = _error(w["group"] @ ordered + w["group_bias"], group)
+        to["group"][:], to["group_bias"][:] = error @ ordered.T, error.sum(1, keepdims=True)
+        blame = w["group"].T @ error
+        for g, at in spans:
+            error = _error(w["member"][g] @ ordered[:, at] + w["member_bias"][g], member[at])
+            to["member"][g], to["member_bias"][g] = error @ ordered[:, at].T, error.sum(1, keepdims=True)
+            blame[:, at] += w["member"][g].T @ error
+        back = np.take(blame, np.argsort(order), axis=1) * (1 - hidden**2)
+        to["left"][:], to["right"][:], to["bias"][:] = back @ left.T, back @ right.T, back.sum(1, keepdims=True)
+        from_left, from_right = w["left"].T @ back, w["right"].T @ back
+        vectors = np.zeros((WIDTH, len(ids)), np.float32)
         for k in range(WINDOW):
-            vectors[k : k + count] += from_left
-            vectors[k + WINDOW + 1 : k + WINDOW + 1 + count] += from_right
-        order = np.argsort(ids, kind="stable")
-        present, starts = np.unique(ids[order], return_index=True)
-        step.weights["words"][present] = np.add.reduceat(vectors[order], starts)
-        step.flat /= count
+            _shifted(vectors, k)[:, masked] += from_left
+            _shifted(vectors, k + WINDOW + 1)[:, masked] += from_right
+        for row, gradient in zip(to["words"], vectors, strict=True):
+            row[:] = np.bincount(ids, gradient, VOCABULARY)
+        step.flat /= len(targets)
         self.squares += step.flat**2
         self.flat -= rate * step.flat / np.sqrt(self.squares)
 
 
-def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(group, kind="stable")
-    present, starts = np.unique(group[order], return_index=True)
-    return zip(present, np.split(order, starts[1:]), strict=True)
+def _shifted(vectors: np.ndarray, k: int) -> np.ndarray:
+    """The vectors that stand ``k`` places after the start of each position's window."""
+    return vectors[:, k : k + vectors.shape[1] - 2 * WINDOW]
+
+
+def _by_group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts the words of a group side by side; their groups, places in it, and the span of each group."""
+    order = np.argsort(ids, kind="stable")
+    group, member = np.divmod(ids[order], GROUP_WORDS)
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS))
+    starts = [0, *ends[:-1]]
+    return order, group, member, [(g, slice(a, b)) for g, (a, b) in enumerate(zip(starts, ends, strict=True)) if a < b]
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+def _log_probability(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
+    logits -= logits.max(0)
+    chosen = logits[target, np.arange(len(target))]
+    return chosen - np.log(np.exp(logits, out=logits).sum(0))
 
 
 def _error(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Gradient of the cross entropy: probabilities, less one at the target."""
-    logits -= logits.max(1, keepdims=True)
+    logits -= logits.max(0)
     np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
-    logits[np.arange(len(target)), target] -= 1
+    logits /= logits.sum(0)
+    logits[target, np.arange(len(target))] -= 1
     return logits
 
 
-def _word_ids(vocabulary: dict[str, int], texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def _word_ids(vocabulary: dict[bytes, int], texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words, with ``WINDOW`` zeros before each text and at the end; and the number of words of each text."""
-    gap, rare = [0] * WINDOW, VOCABULARY - RARE_SLOTS
+    gap, rare, known = np.zeros(WINDOW, np.int16), VOCABULARY - RARE_SLOTS, vocabulary.get
     pieces, counts = [], []
     for text in texts:
-        words = text.lower().split() if isinstance(text, str) else []
-        found = [vocabulary.get(w) or rare + zlib.crc32(w.encode("utf-8", "replace")) % RARE_SLOTS for w in words]
-        pieces.append(np.array(gap + found, np.int16))
+        words = text.lower().encode("utf-8", "replace").split() if isinstance(text, str) else []
+        pieces += gap, np.array([known(w) or rare + zlib.crc32(w) % RARE_SLOTS for w in words], np.int16)
         counts.append(len(words))
-    return np.concatenate([*pieces, np.array(gap, np.int16)]), np.array(counts, np.int64)
+    return np.concatenate([*pieces, gap]), np.array(counts, np.int64)
 
 
 def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
@@ -131,17 +146,17 @@ def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
         yield ids[start : start + CHUNK + 2 * WINDOW]
 
 
-def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> dict[str, int]:
+def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
     """Ids of the most frequent words of the whole corpus; ties go by the word."""
     words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).filter("word <> ''")
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY - RARE_SLOTS - 1)
-    return {row["word"]: i for i, row in enumerate(top.collect(), start=1)}
+    return {row["word"].encode(): i for i, row in enumerate(top.collect(), start=1)}
 
 
 def fit_network(
-    docs: DataFrame, vocabulary: dict[str, int], text_col: str = "text", rounds: int = 2, rate: float = 0.1
+    docs: DataFrame, vocabulary: dict[bytes, int], text_col: str = "text", rounds: int = 2, rate: float = 0.1
 ) -> WindowNetwork:
-    """Train on every word of the corpus once; each round takes another share of the texts."""
+    """Train on the whole corpus once; each round takes another share of the texts."""
     network = WindowNetwork()
     for k in range(rounds):
         start = network.flat
@@ -150,11 +165,12 @@ def fit_network(
             own, seen = WindowNetwork(start), 0
             for batch in batches:
                 ids, counts = _word_ids(vocabulary, batch["text"])
-                for chunk in _chunks(ids):
-                    own.train(chunk, rate)
+                for number, chunk in enumerate(_chunks(ids)):
+                    own.train(chunk, rate, slice(number % MASK_EVERY, None, MASK_EVERY))
                 seen += int(counts.sum())
             if seen:
-                yield pd.DataFrame({"position": np.arange(len(own.flat)), "value": own.flat.astype(float) * seen, "seen": seen})
+                value = own.flat.astype(float) * seen
+                yield pd.DataFrame({"position": np.arange(len(value)), "value": value, "seen": seen})
 
         share = docs.select(F.col(text_col).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
         averages = (
