@@ -64,20 +64,25 @@ def find_parents(lines: DataFrame) -> DataFrame:
 
 
 def follow_parents(parents: DataFrame) -> DataFrame:
-    """``id, root, turn``: the first message that each one goes back to, and the number of steps to it."""
-    steps = materialize(parents.select("id", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("turn")), "turns")
+    """``id, root, turn``: the first message that each one goes back to, and the number of steps to it.
+
+    Every round doubles the steps taken, and only messages that have not arrived take part.
+    """
+    step = F.lit(1).cast("bigint").alias("turn")
+    moving = parents.select("id", F.col("parent").alias("root"), step, F.lit(False).alias("arrived"))
+    arrived = moving.limit(0)
     while True:
-        above = steps.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("turn").alias("more"))
-        longer = steps.join(above, "root", "left")
-        steps = materialize(
-            longer.select("id", F.coalesce("next", "root").alias("root"),
-                          (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
-                          F.col("next").isNotNull().alias("moved")),
-            "turns",
+        ahead = arrived.unionByName(moving).toDF("root", "next", "more", "last")
+        moved = moving.join(ahead, "root", "left").select(
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
+            F.coalesce("last", F.lit(True)).alias("arrived"),
         )
-        if steps.filter("moved").isEmpty():
-            return steps.select("id", "root", "turn")
-        steps = steps.drop("moved")
+        moved = materialize(moved, "turns")
+        arrived, moving = arrived.unionByName(moved.filter("arrived")), moved.filter("NOT arrived")
+        if moving.isEmpty():
+            return arrived.select("id", "root", "turn")
 
 
 def link_conversations(
