@@ -81,6 +81,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     counts = [F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_SECRETS]
-    return scan_secrets(_table(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(_listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
-    )
+    digest = F.sha2(_listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256")
+    found = scan_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))

@@ -138,7 +138,8 @@ def scan_secrets(
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for needed in query for t in needed})
     left = materialize(candidates(trigram_index(docs, id_col, text_col, trigrams), queries), "secret_candidates")
-    joined = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(left, "id", "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    joined = texts.join(left, "id", "left")
 
     def listed(number: int, rule: Rule) -> Column:
         found = F.transform(find_spans(F.col("text"), rule), lambda s: F.struct(
