@@ -41,7 +41,8 @@ def recode_with_table(
     It is broadcast after a check of its size, so a frequent value stays where it is.
     """
     target = out or col
-    lk = broadcast_if_small(lookup.groupBy(F.col(key).alias("__k")).agg(F.min(value).alias("__v")))
+    once = lookup.groupBy(F.col(key).alias("__k")).agg(F.min(value).alias("__v"))
+    lk = broadcast_if_small(once, made_from=lookup)
     joined = df.join(lk, df[col] == lk["__k"], "left")
     return joined.withColumn(target, F.coalesce(F.col("__v"), F.col(col))).drop("__k", "__v")
 

@@ -177,7 +177,9 @@ def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.desc_nulls_last(k[1:]) if k.startswith("-") else F.asc_nulls_last(k) for k in keys])
 
 
-def ranks_within(df: DataFrame, group: str, measure: str, name: str, ties: str = "mean", descending: bool = False) -> DataFrame:
+def ranks_within(
+    df: DataFrame, group: str, measure: str, name: str, ties: str = "mean", descending: bool = False
+) -> DataFrame:
     """Add ``name``: the rank of ``measure`` within ``group`` from 1; ties share their ``mean`` or ``min`` place.
 
     One global numbering serves all groups, so a large group is not sorted in one task.
@@ -187,8 +189,9 @@ def ranks_within(df: DataFrame, group: str, measure: str, name: str, ties: str =
     share = {"mean": F.avg, "min": F.min}[ties]
     shared = placed.groupBy(group, measure).agg(share("__place").alias("__shared"))
     first = placed.groupBy(F.col(group).alias("__group")).agg(F.min("__place").alias("__first"))
+    rank = F.col("__shared") - F.col("__first") + 1
     ranks = shared.join(first, F.col(group).eqNullSafe(F.col("__group"))).select(
-        F.col(group).alias("__group"), F.col(measure).alias("__measure"), (F.col("__shared") - F.col("__first") + 1).alias(name)
+        F.col(group).alias("__group"), F.col(measure).alias("__measure"), rank.alias(name)
     )
     same = placed[group].eqNullSafe(ranks["__group"]) & placed[measure].eqNullSafe(ranks["__measure"])
     return placed.join(ranks, same).drop("__place", "__group", "__measure")

@@ -33,9 +33,15 @@ def flags_to_bridge(df: DataFrame, id_col: str, flags: Sequence[str], level_name
 BROADCAST_ROWS = 100_000
 
 
-def broadcast_if_small(lookup: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``lookup`` if it has at most ``most_rows`` rows; else leave the join to the planner."""
-    return F.broadcast(lookup) if lookup.limit(most_rows + 1).count() <= most_rows else lookup
+def broadcast_if_small(
+    lookup: DataFrame, most_rows: int = BROADCAST_ROWS, made_from: DataFrame | None = None
+) -> DataFrame:
+    """Hint a broadcast of ``lookup`` if it has at most ``most_rows`` rows; else leave the join to the planner.
+
+    If ``lookup`` is reduced from another table, counting that one (``made_from``) is quicker.
+    """
+    rows = lookup if made_from is None else made_from
+    return F.broadcast(lookup) if rows.limit(most_rows + 1).count() <= most_rows else lookup
 
 
 # Rows of one join key above which the key is split over several tasks.

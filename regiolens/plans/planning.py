@@ -38,15 +38,15 @@ def coverage_gaps(model: RegionalModel) -> DataFrame:
         [(name, {"uncovered_population": name}) for name in LEVEL_GROUPS],
     )
     levels = [(level, name) for name, (levels, _, _) in LEVEL_GROUPS.items() for level in levels]
+    groups = F.broadcast(inline_table(model.spark, levels, "level_id int, level_group string"))
     offered = (
-        model.school_levels.join(F.broadcast(inline_table(model.spark, levels, "level_id int, level_group string")), "level_id")
-        .join(model.schools, "school_id").select("department_id", "level_group").distinct()
+        model.school_levels.join(groups, "level_id").join(model.schools, "school_id")
+        .select("department_id", "level_group").distinct()
     )
     gaps = per_group.join(offered, ["department_id", "level_group"], "left_anti").drop("department_id")
     ranked = ranks_within(gaps, "level_group", "uncovered_population", "position", ties="min", descending=True)
-    return ranked.select(
-        "level_group", "province", "department", F.col("uncovered_population").cast("bigint"), F.col("position").cast("bigint")
-    )
+    counts = [F.col(c).cast("bigint") for c in ("uncovered_population", "position")]
+    return ranked.select("level_group", "province", "department", *counts)
 
 
 def demand_outlook(model: RegionalModel) -> DataFrame:
@@ -85,8 +85,8 @@ def population_density(model: RegionalModel, area_surfaces: DataFrame) -> DataFr
         F.coalesce(F.sum("population"), F.lit(0)).alias("population")
     )
     areas = model.departments_keyed.select("department_id", "area")
-    placed = model.department_places.join(people, "department_id").join(areas, "department_id").join(surfaces, "area", "left")
-    return placed.select(
+    placed = model.department_places.join(people, "department_id").join(areas, "department_id")
+    return placed.join(surfaces, "area", "left").select(
         "province", "department", F.col("population").cast("bigint"), "surface_km2",
         (F.col("population") / F.col("surface_km2")).alias("density"),
     )
@@ -164,8 +164,9 @@ def alias_suggestions(model: RegionalModel) -> DataFrame:
         F.col("province").alias("suggested_province"), F.col("department_key").alias("suggested_department")
     ).distinct()
     spellings = unmatched.select("province", "department").dropna().distinct()
+    candidates = keyed(known, "suggested_province", "suggested_department")
     near = (
-        keyed(spellings, "province", "department").join(keyed(known, "suggested_province", "suggested_department"), ["folded", "key"])
+        keyed(spellings, "province", "department").join(candidates, ["folded", "key"])
         .select("province", "department", "suggested_province", "suggested_department").distinct()
         .withColumn("distance", F.levenshtein("department", "suggested_department"))
         .filter(F.col("distance") <= MOST_EDITS)

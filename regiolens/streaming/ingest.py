@@ -170,7 +170,8 @@ def _census_parts(batch: DataFrame) -> DataFrame:
     counts = R.census_counts(batch)
     is_city = F.col("area").eqNullSafe(F.lit(R.CITY_AREA))
     areas = counts.filter(~is_city).withColumn("kind", F.lit("area"))
-    city = counts.filter(is_city).groupBy("area", "department", "age", "source").agg(F.sum("population").alias("population"))
+    per_file = counts.filter(is_city).groupBy("area", "department", "age", "source")
+    city = per_file.agg(F.sum("population").alias("population"))
     return areas.unionByName(city.withColumn("kind", F.lit("city")))
 
 
