@@ -19,12 +19,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiolens.session import materialize
+
 # Word 0 stands for the space before and after a document.  Words are ordered by frequency and
 # predicted in two steps: first the group of GROUP_WORDS consecutive words, then the word in it.
 GROUPS, GROUP_WORDS = 32, 32
 VOCABULARY = GROUPS * GROUP_WORDS
 # Words outside the vocabulary share these last slots by a hash.
 RARE_SLOTS = 128
+MIN_SHARE = 1e-5
 WINDOW = 3
 WIDTH = 16
 CHUNK = 8192
@@ -147,9 +150,15 @@ def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
-    """Ids of the most frequent words of the whole corpus; ties go by the word."""
+    """Ids of the most frequent words of the whole corpus; ties go by the word.
+
+    Only words that make up at least ``MIN_SHARE`` of it are compared, so few of them leave each task.
+    """
     words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).filter("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(VOCABULARY - RARE_SLOTS - 1)
+    counts = materialize(words.groupBy("word").count(), "word_counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.filter(F.col("count") >= total * MIN_SHARE)
+    top = frequent.orderBy(F.desc("count"), "word").limit(VOCABULARY - RARE_SLOTS - 1)
     return {row["word"].encode(): i for i, row in enumerate(top.collect(), start=1)}
 
 
