@@ -129,9 +129,10 @@ def mix_sources(
     # Blocks of the last pass, which ends at the cut, are spread over what is left of it.
     place = _uniform(*key, F.col("draw"))
     last = place / F.col("__cut") * (F.col("__passes") - F.col("__whole"))
+    within = F.when(F.col("draw") < F.col("__whole"), place).otherwise(last)
     return (
         drawn.withColumn("__draws", draws).filter("__draws > 0")
         .withColumn("draw", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__draws") - 1)))
-        .withColumn("position", (F.col("draw") + F.when(F.col("draw") < F.col("__whole"), place).otherwise(last)) / F.col("__passes"))
+        .withColumn("position", (F.col("draw") + within) / F.col("__passes"))
         .select(*docs.columns, "draw", "position")
     )

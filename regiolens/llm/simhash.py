@@ -96,9 +96,10 @@ def build_leaves(marked: DataFrame, max_distance: int) -> DataFrame:
     belongs to within its leaf; ``ones`` and ``any`` are the bits that all, and that
     some, of the leaf's fingerprints have.
     """
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id")).withColumn("rank", gray_rank(F.col("fingerprint")))
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    ranked = distinct.withColumn("rank", gray_rank(F.col("fingerprint")))
     partitions = int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = distinct.repartitionByRange(partitions, "rank").sortWithinPartitions("rank").select("fingerprint", "id")
+    ordered = ranked.repartitionByRange(partitions, "rank").sortWithinPartitions("rank").select("fingerprint", "id")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rest = TaskContext.get().partitionId() << PARTITION_BITS, np.empty((0, 2), np.int64)
@@ -110,7 +111,8 @@ def build_leaves(marked: DataFrame, max_distance: int) -> DataFrame:
         if len(rest):
             yield _leaf(first, rest, max_distance)
 
-    return ordered.mapInArrow(pack, "leaf bigint, fingerprints array<bigint>, roots array<bigint>, ones bigint, any bigint")
+    schema = "leaf bigint, fingerprints array<bigint>, roots array<bigint>, ones bigint, any bigint"
+    return ordered.mapInArrow(pack, schema)
 
 
 def _leaf(leaf: int, rows: np.ndarray, max_distance: int) -> pa.RecordBatch:
@@ -162,16 +164,16 @@ def close_leaves(leaves: DataFrame, max_distance: int) -> DataFrame:
     while last >> shifts[-1]:
         shifts.append(shifts[-1] + LEVEL_BITS)
     apart = "bit_count((x_ones & ~y_any) | (y_ones & ~x_any))"
-    pairs = leaves.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("x"), F.lit(0).cast("bigint").alias("y"))
+    pairs = None
     for above, shift in zip(shifts[:0:-1], shifts[-2::-1], strict=True):
         nodes = leaves.groupBy(F.shiftright("leaf", shift).alias("id")).agg(
             F.bit_and("ones").alias("ones"), F.bit_or("any").alias("any")
-        )
-        nodes = nodes.withColumn("parent", F.shiftright("id", above - shift))
-        pairs = (
-            pairs.join(_prefixed(nodes, "parent", "x"), "x").join(_prefixed(nodes, "parent", "y"), "y")
-            .filter(F.expr(f"x_id <= y_id AND {apart} <= {max_distance}"))
-            .select(F.col("x_id").alias("x"), F.col("y_id").alias("y"))
+        ).withColumn("parent", F.shiftright("id", above - shift))
+        x, y = _prefixed(nodes, "parent", "x"), _prefixed(nodes, "parent", "y")
+        # All nodes below the root share it as their parent.
+        joined = x.join(y, F.col("x") == F.col("y")) if pairs is None else pairs.join(x, "x").join(y, "y")
+        pairs = joined.filter(F.expr(f"x_id <= y_id AND {apart} <= {max_distance}")).select(
+            F.col("x_id").alias("x"), F.col("y_id").alias("y")
         )
     return pairs.filter("x < y")
 
