@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolens.llm.decontaminate import decontaminate
+from regiolens.llm.ids import without_ids
 from regiolens.llm.jobs import MAX_REPEATS, SHARDS
 from regiolens.llm.language import UNDETERMINED, fit_languages, identify_language
 from regiolens.llm.mixing import mix_sources
@@ -22,14 +23,14 @@ from regiolens.session import materialize
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; fill in missing language labels."""
     guess = identify_language(fit_languages(docs), F.col("text"))
-    lang = F.coalesce("lang", "guess.lang")
-    return docs.withColumn("guess", guess).filter(F.col("guess.lang") != UNDETERMINED).withColumn("lang", lang).drop("guess")
+    known = docs.withColumn("guess", guess).filter(F.col("guess.lang") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "guess.lang")).drop("guess")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     groups = near_duplicates(docs, shingle=3, max_distance=2)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return without_ids(docs, groups.filter("doc_id <> component_id").select("doc_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

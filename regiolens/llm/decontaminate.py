@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiolens.llm.ids import BROADCAST_IDS, without_ids
+from regiolens.operators.relational import broadcast_if_small
 from regiolens.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Words are runs of ASCII letters, digits and any character beyond ASCII.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-# The hash set is broadcast up to this number of windows (16 bytes each), and joined by a shuffle beyond it.
-BROADCAST_WINDOWS = 4_000_000
 
 
 def word_list(text: Column) -> Column:
@@ -61,9 +61,7 @@ def find_passages(
     clean document, a null text has no words, and an empty benchmark leaves all documents clean.
     """
     windows = materialize(benchmark_windows(benchmark, item_col, item_text_col, window), "benchmark_windows")
-    keys = windows.select("key").distinct()
-    if windows.count() <= BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
+    keys = broadcast_if_small(windows.select("key").distinct(), BROADCAST_IDS)
     lengths = [row[0] for row in windows.select("length").distinct().orderBy("length").collect()]
 
     words = docs.select(F.col(id_col).alias("id"), word_list(F.col(text_col)).alias("words"))
@@ -77,8 +75,9 @@ def find_passages(
             F.posexplode(F.concat(F.array(F.size("hashes").cast("bigint")), runs)).alias("start", "entry"),
         )
         looked_up = entries if looked_up is None else looked_up.unionByName(entries)
+    is_window = (F.col("entry") == F.col("key")) & (F.col("start") > 0)
     hits = (
-        looked_up.join(keys.withColumn("known", F.lit(True)), (F.col("entry") == F.col("key")) & (F.col("start") > 0), "left")
+        looked_up.join(keys.withColumn("known", F.lit(True)), is_window, "left")
         .filter("known OR start = 0")
         .groupBy("id").agg(
             F.max(F.when(F.col("start") == 0, F.col("entry"))).alias("n_words"),
@@ -86,8 +85,11 @@ def find_passages(
         )
     )
     hits = materialize(hits, "benchmark_hits")
+    located = hits.filter(F.size("runs") > 0).select("id", "runs")
+    # Ids are few bytes each; sending them out keeps the texts from being shuffled.
+    texts = words.join(broadcast_if_small(located.select("id"), BROADCAST_IDS), "id", "left_semi")
     verified = (
-        words.join(hits.filter(F.size("runs") > 0).select("id", "runs"), "id")
+        texts.join(located, "id")
         .select("id", "words", F.explode("runs").alias("run"))
         .select("id", "run", F.array_join(F.slice("words", F.col("run.start"), F.col("run.length")), " ").alias("passage"))
         .join(windows.select("item", "passage"), "passage")
@@ -118,7 +120,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, drop: str = "documents"
     id_col, text_col = columns.get("id_col", "doc_id"), columns.get("text_col", "text")
     found = find_passages(docs, benchmark, **columns).filter(F.size("hit_words") > 0)
     if drop == "documents":
-        return docs.join(found, id_col, "left_anti")
+        return without_ids(docs, found.select(id_col))
     spans = found.select(F.col(id_col), F.col("hit_words").alias("__hit_words"))
-    cut = F.when(F.col("__hit_words").isNull(), F.col(text_col)).otherwise(without_words(F.col(text_col), F.col("__hit_words")))
+    clean = F.col("__hit_words").isNull()
+    cut = F.when(clean, F.col(text_col)).otherwise(without_words(F.col(text_col), F.col("__hit_words")))
     return docs.join(spans, id_col, "left").withColumn(text_col, cut).select(docs.columns)
