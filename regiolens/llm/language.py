@@ -26,12 +26,14 @@ MEMO_WORDS = 500_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language: ``scores[features[text]]``, words and space-padded n-grams alike."""
+    """Log frequencies per language of words and of n-grams of space-padded words.
+
+    ``features`` maps them to their row of ``scores``: words at 0, n-grams at their length.
+    """
 
     languages: list[str]
-    features: dict[str, int]
+    features: list[dict[str, int]]
     scores: np.ndarray
-    longest: int
 
 
 def words_of(text: str | None) -> list[str]:
@@ -43,7 +45,7 @@ def fit_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_rows: int = 20_000,
+    sample_rows: int = 5_000,
     longest: int = 5,
     min_share: float = 2e-5,
 ) -> LanguageModel:
@@ -86,11 +88,14 @@ def fit_languages(
     languages = sorted(kept["lang"].unique())
     # A feature that a language lacks scores below the rarest one that any language has.
     missing = float(kept["score"].min()) - 1 if len(kept) else 0.0
-    names = kept["feature"].where(kept["size"] == 0, kept["size"].astype(str) + kept["feature"])
-    codes, features = pd.factorize(names)
-    scores = np.full((len(features), len(languages)), missing)
-    scores[codes, pd.Categorical(kept["lang"], languages).codes] = kept["score"]
-    return LanguageModel(languages, {f: i for i, f in enumerate(features)}, scores, longest)
+    features: list[dict[str, int]] = [{} for _ in range(longest + 1)]
+    rows = {key: row for row, key in enumerate(dict.fromkeys(zip(kept["size"], kept["feature"], strict=True)))}
+    for (size, feature), row in rows.items():
+        features[size][feature] = row
+    scores = np.full((len(rows), len(languages)), missing)
+    at = [rows[key] for key in zip(kept["size"], kept["feature"], strict=True)]
+    scores[at, pd.Categorical(kept["lang"], languages).codes] = kept["score"]
+    return LanguageModel(languages, features, scores)
 
 
 def _grams(word: str, size: int) -> list[str]:
@@ -100,10 +105,10 @@ def _grams(word: str, size: int) -> list[str]:
 
 def _backoff(model: LanguageModel, word: str) -> np.ndarray:
     """Mean score of the word's longest n-grams that any language knows; zeros if none is known."""
-    for size in range(model.longest, 0, -1):
-        known = [i for gram in _grams(word, size) if (i := model.features.get(f"{size}{gram}")) is not None]
+    for size in range(min(len(model.features) - 1, len(word) + 2), 0, -1):
+        known = [row for row in map(model.features[size].get, _grams(word, size)) if row is not None]
         if known:
-            return model.scores[known].mean(0)
+            return model.scores.take(known, 0).sum(0) / len(known)
     return np.zeros(len(model.languages))
 
 
@@ -116,7 +121,7 @@ def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
         nonlocal table
         if len(memo) == len(table):
             table = np.concatenate([table, np.empty_like(table)])
-        known = model.features.get(word)
+        known = model.features[0].get(word)
         table[len(memo)] = model.scores[known] if known is not None else _backoff(model, word)
         return memo.setdefault(word, len(memo))
 
@@ -129,8 +134,10 @@ def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
             continue
         if len(memo) > MEMO_WORDS:
             memo.clear()
-        rows = [memo[w] if w in memo else row(w) for w in words]
-        total = table[rows].sum(0)
+        rows = list(map(memo.get, words))
+        if None in rows:
+            rows = [row(w) if at is None and w not in memo else memo[w] for w, at in zip(words, rows, strict=True)]
+        total = table.take(rows, 0).sum(0)
         best = int(total.argmax())
         langs.append(model.languages[best])
         scores.append(float(1 / np.exp(total - total[best]).sum()))
@@ -148,4 +155,5 @@ def identify_language(model: LanguageModel, text: Column) -> Column:
         for batch in texts:
             yield score_texts(model, batch)
 
-    return identify(text)
+    # Else Spark may run it once for each column and filter that uses the result.
+    return identify.asNondeterministic()(text)
