@@ -31,8 +31,6 @@ MIN_SHARE = 1e-5
 WINDOW = 3
 WIDTH = 16
 CHUNK = 8192
-# Training hides one word in so many at a time, and sees all others as context.
-MASK_EVERY = 4
 # Arrays hold one column per word of the text, which lets numpy add up over rows at full speed.
 SHAPES = {
     "words": (WIDTH, VOCABULARY), "left": (WIDTH, WIDTH), "right": (WIDTH, WIDTH), "bias": (WIDTH, 1),
@@ -53,11 +51,11 @@ class WindowNetwork:
         self.weights = {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
         self.squares = np.full_like(self.flat, 1e-6)
 
-    def _hidden(self, ids: np.ndarray, masked: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context sums and hidden layer of the ``masked`` positions, counted without the ``WINDOW`` first and last."""
+    def _hidden(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context sums and hidden layer of all positions but the ``WINDOW`` first and last."""
         vectors, w = np.take(self.weights["words"], ids, axis=1), self.weights
-        left = sum(_shifted(vectors, k)[:, masked] for k in range(WINDOW))
-        right = sum(_shifted(vectors, k)[:, masked] for k in range(WINDOW + 1, 2 * WINDOW + 1))
+        left = sum(_shifted(vectors, k) for k in range(WINDOW))
+        right = sum(_shifted(vectors, k) for k in range(WINDOW + 1, 2 * WINDOW + 1))
         return left, right, np.tanh(w["left"] @ left + w["right"] @ right + w["bias"])
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
@@ -72,12 +70,12 @@ class WindowNetwork:
         out[order] = total
         return out
 
-    def train(self, ids: np.ndarray, rate: float, masked: slice) -> None:
-        """One adaptive gradient step on the words at the ``masked`` positions; the ends are only context."""
-        targets = ids[WINDOW:-WINDOW][masked]
+    def train(self, ids: np.ndarray, rate: float) -> None:
+        """One adaptive gradient step on every word, each hidden from its own prediction; the ends are only context."""
+        targets = ids[WINDOW:-WINDOW]
         if not len(targets):
             return
-        left, right, hidden = self._hidden(ids, masked)
+        left, right, hidden = self._hidden(ids)
         w = self.weights
         order, group, member, spans = _by_group(targets)
         ordered = np.take(hidden, order, axis=1)
@@ -95,8 +93,8 @@ class WindowNetwork:
         from_left, from_right = w["left"].T @ back, w["right"].T @ back
         vectors = np.zeros((WIDTH, len(ids)), np.float32)
         for k in range(WINDOW):
-            _shifted(vectors, k)[:, masked] += from_left
-            _shifted(vectors, k + WINDOW + 1)[:, masked] += from_right
+            _shifted(vectors, k)[:] += from_left
+            _shifted(vectors, k + WINDOW + 1)[:] += from_right
         for row, gradient in zip(to["words"], vectors, strict=True):
             row[:] = np.bincount(ids, gradient, VOCABULARY)
         step.flat /= len(targets)
@@ -174,8 +172,8 @@ def fit_network(
             own, seen = WindowNetwork(start), 0
             for batch in batches:
                 ids, counts = _word_ids(vocabulary, batch["text"])
-                for number, chunk in enumerate(_chunks(ids)):
-                    own.train(chunk, rate, slice(number % MASK_EVERY, None, MASK_EVERY))
+                for chunk in _chunks(ids):
+                    own.train(chunk, rate)
                 seen += int(counts.sum())
             if seen:
                 value = own.flat.astype(float) * seen

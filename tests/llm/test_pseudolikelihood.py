@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from regiolens.llm.pseudolikelihood import WindowNetwork, score_documents
+from regiolens.llm.pseudolikelihood import WindowNetwork, fit_network, score_documents
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def test_probabilities_of_a_position_sum_to_one():
 def test_gradient_matches_differences():
     network, ids = WindowNetwork(), np.array([1, 2, 3, 40, 500, 6, 7, 8, 9])
     before = network.flat.astype(float).copy()
-    network.train(ids, 1e-3, slice(None))
+    network.train(ids, 1e-3)
     moved = np.flatnonzero(network.flat != before)[::97]
     for at in moved:
         up, down = before.copy(), before.copy()
@@ -52,5 +52,24 @@ def test_gradient_matches_differences():
         assert abs(slope) < 1e-4 or np.sign(slope) == np.sign(network.flat[at] - before[at])
 
 
+def lead_over_unseen_words(network, text):
+    """How much likelier each word of ``text`` is than words 6 to 31, on average, in its place."""
+    def at(place, word):
+        changed = np.array([0, 0, 0, *text, 0, 0, 0])
+        changed[place + 3] = word
+        return network.log_probabilities(changed)[place]
+
+    return np.array([at(i, word) - np.mean([at(i, other) for other in range(6, 32)]) for i, word in enumerate(text)])
+
+
+def test_every_word_is_a_training_target(spark):
+    # With the gap of three between texts, each word stands at the same place of every eight.
+    df = spark.createDataFrame([("a b c d e",)] * 500, "text string").coalesce(1)
+    network = fit_network(df, {word: i for i, word in enumerate([b"a", b"b", b"c", b"d", b"e"], start=1)})
+    text = [1, 2, 3, 4, 5]
+    gained = lead_over_unseen_words(network, text) - lead_over_unseen_words(WindowNetwork(), text)
+    assert gained.min() > 0.1, gained
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
