@@ -7,12 +7,18 @@ from its neighbours, add up to the document's score.
 The network is trained on the whole corpus: every task trains a copy on its own
 rows, and the copies' parameters are averaged, weighted by the words that each has
 seen.  The next round starts from the average.
+
+Frequent words have an output of their own; the others share outputs by a hash.  The
+probability of a shared output is divided among its words by their counts in the corpus,
+so every word has its own.  The counts stay a distributed table: only the larger ones are
+sent to the tasks, and the rest are joined to the words that need them.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,33 +28,52 @@ from pyspark.sql import functions as F
 from regiolens.session import materialize
 
 # Word 0 stands for the space before and after a document.  Words are ordered by frequency and
-# predicted in two steps: first the group of GROUP_WORDS consecutive words, then the word in it.
-GROUPS, GROUP_WORDS = 32, 32
-VOCABULARY = GROUPS * GROUP_WORDS
-# Words outside the vocabulary share these last slots by a hash.
-RARE_SLOTS = 128
-MIN_SHARE = 1e-5
+# predicted in two steps: first the group of ``side`` consecutive words, then the word in it.
+LEAST_SIDE = 32
+# One output in so many, at the end, is shared by words outside the vocabulary.
+SHARED_EVERY = 8
+# Counts of words that make up at least this share of the corpus (so at most a million) are sent to the tasks.
+MIN_SHARE = 1e-6
 WINDOW = 3
 WIDTH = 16
 CHUNK = 8192
-# Arrays hold one column per word of the text, which lets numpy add up over rows at full speed.
-SHAPES = {
-    "words": (WIDTH, VOCABULARY), "left": (WIDTH, WIDTH), "right": (WIDTH, WIDTH), "bias": (WIDTH, 1),
-    "group": (GROUPS, WIDTH), "group_bias": (GROUPS, 1),
-    "member": (GROUPS, GROUP_WORDS, WIDTH), "member_bias": (GROUPS, GROUP_WORDS, 1),
-}
+
+
+def _shapes(side: int) -> dict[str, tuple[int, ...]]:
+    """Arrays hold one column per word of the text, which lets numpy add up over rows at full speed."""
+    return {
+        "words": (WIDTH, side * side), "left": (WIDTH, WIDTH), "right": (WIDTH, WIDTH), "bias": (WIDTH, 1),
+        "group": (side, WIDTH), "group_bias": (side, 1),
+        "member": (side, side, WIDTH), "member_bias": (side, side, 1),
+    }
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Ranks of the words whose counts are at hand; other words have one of the last ranks, by a hash.
+
+    ``outputs`` and ``log_shares`` hold, by rank, the network's output for a word and the logarithm of
+    the word's share in it.  For the last ranks the share is that of a word which occurs once.
+    """
+
+    side: int
+    ranks: dict[bytes, int]
+    outputs: np.ndarray
+    log_shares: np.ndarray
 
 
 class WindowNetwork:
     """Predicts each word from the ``WINDOW`` words on either side of it."""
 
-    def __init__(self, flat: np.ndarray | None = None):
-        sizes = [int(np.prod(shape)) for shape in SHAPES.values()]
+    def __init__(self, flat: np.ndarray | None = None, side: int = LEAST_SIDE):
+        shapes = _shapes(side)
+        sizes = [int(np.prod(shape)) for shape in shapes.values()]
         if flat is None:
             flat = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
+        self.side = side
         self.flat = np.array(flat, np.float32)
         parts = np.split(self.flat, np.cumsum(sizes)[:-1])
-        self.weights = {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), parts, strict=True)}
+        self.weights = {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
         self.squares = np.full_like(self.flat, 1e-6)
 
     def _hidden(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,7 +86,7 @@ class WindowNetwork:
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Log-probability of each word given its neighbours; the ends are only context."""
         hidden, w = self._hidden(ids)[2], self.weights
-        order, group, member, spans = _by_group(ids[WINDOW:-WINDOW])
+        order, group, member, spans = _by_group(ids[WINDOW:-WINDOW], self.side)
         hidden = np.take(hidden, order, axis=1)
         total = _log_probability(w["group"] @ hidden + w["group_bias"], group)
         for g, at in spans:
@@ -77,9 +102,9 @@ class WindowNetwork:
             return
         left, right, hidden = self._hidden(ids)
         w = self.weights
-        order, group, member, spans = _by_group(targets)
+        order, group, member, spans = _by_group(targets, self.side)
         ordered = np.take(hidden, order, axis=1)
-        step = WindowNetwork(np.zeros_like(self.flat))
+        step = WindowNetwork(np.zeros_like(self.flat), self.side)
         to = step.weights
         error = _error(w["group"] @ ordered + w["group_bias"], group)
         to["group"][:], to["group_bias"][:] = error @ ordered.T, error.sum(1, keepdims=True)
@@ -96,7 +121,7 @@ class WindowNetwork:
             _shifted(vectors, k)[:] += from_left
             _shifted(vectors, k + WINDOW + 1)[:] += from_right
         for row, gradient in zip(to["words"], vectors, strict=True):
-            row[:] = np.bincount(ids, gradient, VOCABULARY)
+            row[:] = np.bincount(ids, gradient, self.side**2)
         step.flat /= len(targets)
         self.squares += step.flat**2
         self.flat -= rate * step.flat / np.sqrt(self.squares)
@@ -107,11 +132,11 @@ def _shifted(vectors: np.ndarray, k: int) -> np.ndarray:
     return vectors[:, k : k + vectors.shape[1] - 2 * WINDOW]
 
 
-def _by_group(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+def _by_group(ids: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
     """An order that puts the words of a group side by side; their groups, places in it, and the span of each group."""
     order = np.argsort(ids, kind="stable")
-    group, member = np.divmod(ids[order], GROUP_WORDS)
-    ends = np.cumsum(np.bincount(group, minlength=GROUPS))
+    group, member = np.divmod(ids[order], side)
+    ends = np.cumsum(np.bincount(group, minlength=side))
     starts = [0, *ends[:-1]]
     return order, group, member, [(g, slice(a, b)) for g, (a, b) in enumerate(zip(starts, ends, strict=True)) if a < b]
 
@@ -131,15 +156,23 @@ def _error(logits: np.ndarray, target: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _word_ids(vocabulary: dict[bytes, int], texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words, with ``WINDOW`` zeros before each text and at the end; and the number of words of each text."""
-    gap, rare, known = np.zeros(WINDOW, np.int16), VOCABULARY - RARE_SLOTS, vocabulary.get
-    pieces, counts = [], []
-    for text in texts:
-        words = text.lower().encode("utf-8", "replace").split() if isinstance(text, str) else []
-        pieces += gap, np.array([known(w) or rare + zlib.crc32(w) % RARE_SLOTS for w in words], np.int16)
-        counts.append(len(words))
-    return np.concatenate([*pieces, gap]), np.array(counts, np.int64)
+def _words(text: str | None) -> list[bytes]:
+    return text.encode().split() if isinstance(text, str) else []
+
+
+def _word_ranks(vocabulary: Vocabulary, texts: list[list[bytes]]) -> np.ndarray:
+    """Ranks of all words, with ``WINDOW`` zeros before each text and at the end."""
+    gap, known = np.zeros(WINDOW, np.int32), vocabulary.ranks.get
+    first, shared = len(vocabulary.ranks) + 1, _shared(vocabulary.side)
+    pieces = []
+    for words in texts:
+        pieces += gap, np.array([known(w) or first + zlib.crc32(w) % shared for w in words], np.int32)
+    return np.concatenate([*pieces, gap])
+
+
+def _shared(side: int) -> int:
+    """Number of outputs that words outside the vocabulary share."""
+    return side * side // SHARED_EVERY
 
 
 def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
@@ -147,39 +180,61 @@ def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
         yield ids[start : start + CHUNK + 2 * WINDOW]
 
 
-def fit_vocabulary(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
-    """Ids of the most frequent words of the whole corpus; ties go by the word.
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word, count`` of every lower-case word of the corpus."""
+    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).filter("word <> ''")
+    return materialize(words.groupBy("word").count(), "word_counts")
+
 
-    Only words that make up at least ``MIN_SHARE`` of it are compared, so few of them leave each task.
+def fit_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """Outputs and shares of all words, and the part of ``counts`` that is too long to send to the tasks.
+
+    The most frequent words have an output of their own; ties go by the word.  There are about 25
+    times the fourth root of the corpus's words, and ``LEAST_SIDE ** 2`` at least.
     """
-    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).filter("word <> ''")
-    counts = materialize(words.groupBy("word").count(), "word_counts")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.filter(F.col("count") >= total * MIN_SHARE)
-    top = frequent.orderBy(F.desc("count"), "word").limit(VOCABULARY - RARE_SLOTS - 1)
-    return {row["word"].encode(): i for i, row in enumerate(top.collect(), start=1)}
+    side = max(LEAST_SIDE, int(5 * total**0.125))
+    shared = _shared(side)
+    own = side * side - shared - 1
+    sent = F.col("count") >= total * MIN_SHARE
+    table = counts.filter(sent).toArrow()
+    words = sorted(zip(table["count"].to_pylist(), map(str.encode, table["word"].to_pylist()), strict=True),
+                   key=lambda row: (-row[0], row[1]))
+    rest = counts.filter(~sent)
+    slots = np.array([zlib.crc32(word) % shared for _, word in words[own:]], np.int64)
+    often = np.array([count for count, _ in words[own:]], np.float64)
+    totals = np.bincount(slots, often, shared)
+    for slot, count in rest.groupBy(F.crc32("word") % shared).agg(F.sum("count")).collect():
+        totals[slot] += count
+    log_totals = np.log(np.maximum(totals, 1))
+    alone = min(own, len(words)) + 1
+    outputs = np.concatenate([np.arange(alone), own + 1 + slots, own + 1 + np.arange(shared)])
+    log_shares = np.concatenate([np.zeros(alone), np.log(often) - log_totals[slots], -log_totals])
+    ranks = {word: i for i, (_, word) in enumerate(words, start=1)}
+    # The smallest type that fits, as numpy sorts short integers faster.
+    return Vocabulary(side, ranks, outputs.astype(np.min_scalar_type(side * side)), log_shares), rest
 
 
 def fit_network(
-    docs: DataFrame, vocabulary: dict[bytes, int], text_col: str = "text", rounds: int = 2, rate: float = 0.1
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = 2, rate: float = 0.1
 ) -> WindowNetwork:
     """Train on the whole corpus once; each round takes another share of the texts."""
-    network = WindowNetwork()
+    network = WindowNetwork(side=vocabulary.side)
     for k in range(rounds):
         start = network.flat
 
         def train(batches: Iterator[pd.DataFrame], start: np.ndarray = start) -> Iterator[pd.DataFrame]:
-            own, seen = WindowNetwork(start), 0
+            own, seen = WindowNetwork(start, vocabulary.side), 0
             for batch in batches:
-                ids, counts = _word_ids(vocabulary, batch["text"])
-                for chunk in _chunks(ids):
+                texts = [*map(_words, batch["text"])]
+                for chunk in _chunks(vocabulary.outputs[_word_ranks(vocabulary, texts)]):
                     own.train(chunk, rate)
-                seen += int(counts.sum())
+                seen += sum(map(len, texts))
             if seen:
                 value = own.flat.astype(float) * seen
                 yield pd.DataFrame({"position": np.arange(len(value)), "value": value, "seen": seen})
 
-        share = docs.select(F.col(text_col).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
+        share = docs.select(F.lower(F.col(text_col)).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k)
         averages = (
             share.mapInPandas(train, "position int, value double, seen bigint")
             .groupBy("position").agg((F.sum("value") / F.sum("seen")).alias("value"))
@@ -188,7 +243,7 @@ def fit_network(
         if averages.num_rows:
             flat = np.empty(len(start), np.float32)
             flat[averages["position"].to_numpy()] = averages["value"].to_numpy()
-            network = WindowNetwork(flat)
+            network = WindowNetwork(flat, vocabulary.side)
     return network
 
 
@@ -201,24 +256,43 @@ def score_documents(
     words' conditional log-probabilities) and ``score`` (their mean).  A null text, or one
     without words, has ``log_likelihood`` 0 and a null ``score``.
     """
-    vocabulary = fit_vocabulary(docs, text_col)
+    vocabulary, rest = fit_vocabulary(count_words(docs, text_col))
     weights = fit_network(docs, vocabulary, text_col, rounds).flat
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        network = WindowNetwork(weights)
+        network, known = WindowNetwork(weights, vocabulary.side), len(vocabulary.ranks)
         for batch in batches:
             if not len(batch):
                 continue
-            ids, counts = _word_ids(vocabulary, batch["text"])
-            each = np.concatenate([*map(network.log_probabilities, _chunks(ids)), np.zeros(1)])
+            texts = [*map(_words, batch["text"])]
+            counts = np.array([*map(len, texts)], np.int64)
+            ranks = _word_ranks(vocabulary, texts)
+            each = np.concatenate([*map(network.log_probabilities, _chunks(vocabulary.outputs[ranks])), np.zeros(1)])
+            each[:-1] += vocabulary.log_shares[ranks[WINDOW:-WINDOW]]
             sums = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
             # ``each`` starts after the first gap; every later text follows another one.
             starts = np.concatenate([[0], np.cumsum(counts + WINDOW)[:-1]])
             total = sums[starts + counts] - sums[starts]
-            mean = pd.Series(total).where(counts > 0) / np.maximum(counts, 1)
-            yield pd.DataFrame({"id": batch["id"].array, "n_words": counts, "log_likelihood": total, "score": mean})
+            others = [
+                [words[i].decode() for i in np.flatnonzero(ranks[at : at + len(words)] > known)]
+                for words, at in zip(texts, starts + WINDOW, strict=True)
+            ]
+            yield pd.DataFrame({"id": batch["id"].array, "n_words": counts, "total": total, "others": others})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInPandas(score, f"id {kind}, n_words bigint, log_likelihood double, score double")
-    return scored.withColumnRenamed("id", id_col)
+    scored = materialize(
+        rows.mapInPandas(score, f"id {kind}, n_words bigint, total double, others array<string>")
+        .withColumn("row", F.monotonically_increasing_id()),
+        "word_scores",
+    )
+    # So far these words count as if they occurred once, which adds nothing for those that do.
+    more = (
+        scored.select("row", F.explode("others").alias("word")).join(rest.filter("count > 1"), "word")
+        .groupBy("row").agg(F.sum(F.log("count")).alias("more"))
+    )
+    total = F.col("total") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more, "row", "left").select(
+        F.col("id").alias(id_col), "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("score"),
+    )

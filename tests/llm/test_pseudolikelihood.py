@@ -1,11 +1,13 @@
 """The network predicts words from their neighbours: real word order beats a shuffled one."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from regiolens.llm.pseudolikelihood import WindowNetwork, fit_network, score_documents
+from regiolens.llm import pseudolikelihood
+from regiolens.llm.pseudolikelihood import WindowNetwork, count_words, fit_network, fit_vocabulary, score_documents
 
 
 @pytest.fixture(scope="module")
@@ -65,11 +67,31 @@ def lead_over_unseen_words(network, text):
 def test_every_word_is_a_training_target(spark):
     # With the gap of three between texts, each word stands at the same place of every eight.
     df = spark.createDataFrame([("a b c d e",)] * 500, "text string").coalesce(1)
-    network = fit_network(df, {word: i for i, word in enumerate([b"a", b"b", b"c", b"d", b"e"], start=1)})
+    network = fit_network(df, fit_vocabulary(count_words(df))[0])
     text = [1, 2, 3, 4, 5]
     gained = lead_over_unseen_words(network, text) - lead_over_unseen_words(WindowNetwork(), text)
     assert gained.min() > 0.1, gained
 
 
+@pytest.mark.parametrize("min_share", [1e-6, 1e-4])
+def test_words_that_share_an_output_differ_by_their_counts(spark, monkeypatch, min_share):
+    """With the larger share, the counts of both words compared are joined instead of sent."""
+    monkeypatch.setattr(pseudolikelihood, "MIN_SHARE", min_share)
+    often, once = "rare7", next(w for w in (f"odd{i}" for i in range(9999)) if (zlib.crc32(w.encode()) - zlib.crc32(b"rare7")) % 128 == 0)
+    frequent = [f"w{i}" for i in range(900)]
+    rows = [(i, " ".join(frequent)) for i in range(100)] + [(200 + i, often) for i in range(5)] + [(300, once), (None, often)]
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert len(got) == len(rows)
+    scores = {r.doc_id: r.score for r in got}
+    assert scores[200] - scores[300] == pytest.approx(np.log(6), abs=1e-3) and scores[None] == pytest.approx(scores[200], abs=1e-3)
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    counts = spark.range(20_000).selectExpr("concat('w', id) AS word", "CAST(1000000 AS bigint) AS count")
+    small, large = (fit_vocabulary(table)[0] for table in (counts.limit(1), counts))
+    assert small.side == 32 and large.side > 90
+    assert len(np.unique(large.outputs)) == large.side**2
+
+
 def test_empty_table(spark):
     assert score_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
