@@ -31,7 +31,7 @@ def link_vectors(
     min_cosine: float = 0.93,
     cell_rows: int = 4096,
     sample_rows: int = 20_000,
-    border: float = 0.4,
+    border: float = 1.0,
 ) -> DataFrame:
     """Links between vectors of equal label with a cosine of at least ``min_cosine``, and their groups.
 
@@ -43,7 +43,7 @@ def link_vectors(
     ``sample_rows`` bounds the vectors that the cell centres are fitted on, ``cell_rows`` is
     the average size of a cell.  ``border`` is how far over the border between two cells a
     linked vector is looked for, as a share of the largest distance that a link can have: 1 finds
-    every link; the default finds links whose difference has no preferred direction.
+    every link; less compares fewer vectors and misses links that cross a border at a steep angle.
     """
     rows = vectors.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")

@@ -1,4 +1,4 @@
-"""Vector links against all pairs: exact with the widest border, nearly complete with the default."""
+"""Vector links against all pairs: exact by default, nearly complete with a narrow border."""
 
 import numpy as np
 import pytest
@@ -54,5 +54,15 @@ def test_links(spark, monkeypatch, rows, border, least_recall):
     assert there > 1000 and least_recall * there <= found <= there
 
 
+def test_links_across_a_border_at_a_right_angle(spark):
+    """Two crowds of directions in a plane, and close pairs that the border between them parts."""
+    pick = np.random.default_rng(3)
+    angles = [*pick.uniform(0, np.pi / 2, 400)]
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))] + [0.0] * 14, 0) for i, a in enumerate(angles)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df, cell_rows=100).collect()}
+    assert got == brute(rows)
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
