@@ -92,7 +92,10 @@ def trigram_index(docs: DataFrame, id_col: str, text_col: str, trigrams: list[st
 
 
 def candidates(postings: DataFrame, rules: dict[str, frozenset[frozenset[str]]]) -> DataFrame:
-    """``id, kinds``: the rules that each document may match, by intersecting the postings of each alternative."""
+    """``id, kinds``: the rules that each document may match, by intersecting the postings of each alternative.
+
+    Documents with the same id, or none, count as one here: each may match what any of them may.
+    """
     terms = [
         (trigram, kind, number, len(needed))
         for kind, query in rules.items() for number, needed in enumerate(sorted(query, key=sorted)) for trigram in needed
@@ -101,7 +104,7 @@ def candidates(postings: DataFrame, rules: dict[str, frozenset[frozenset[str]]])
     # One row per trigram that the rules ask for.
     complete = (
         postings.join(F.broadcast(asked), "trigram")
-        .groupBy("id", "kind", "alternative", "needed").agg(F.count(F.lit(1)).alias("found"))
+        .groupBy("id", "kind", "alternative", "needed").agg(F.size(F.collect_set("trigram")).alias("found"))
         .filter("found = needed")
     )
     return complete.groupBy("id").agg(F.collect_set("kind").alias("kinds"))
@@ -139,7 +142,7 @@ def scan_secrets(
     trigrams = sorted({t for query in queries.values() for needed in query for t in needed})
     left = materialize(candidates(trigram_index(docs, id_col, text_col, trigrams), queries), "secret_candidates")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = texts.join(left, "id", "left")
+    joined = texts.join(left.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")), "left")
 
     def listed(number: int, rule: Rule) -> Column:
         found = F.transform(find_spans(F.col("text"), rule), lambda s: F.struct(
