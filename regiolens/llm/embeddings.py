@@ -33,12 +33,12 @@ def link_vectors(
     sample_rows: int = 20_000,
     border: float = 1.0,
 ) -> DataFrame:
-    """Links between vectors of equal label with a cosine of at least ``min_cosine``, and their groups.
+    """Links between vectors of equal label and length with a cosine of at least ``min_cosine``, and their groups.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable by links, itself included) and ``kept`` (true for
-    that smallest id).  A vector that is null, all zero, of another length than the longest,
-    or holds a null or non-finite component links with nothing, and so does a null label.
+    that smallest id).  A vector that is null, all zero, or holds a null or non-finite component
+    links with nothing, and so does a null label.
 
     ``sample_rows`` bounds the vectors that the cell centres are fitted on, ``cell_rows`` is
     the average size of a cell.  ``border`` is how far over the border between two cells a
@@ -48,9 +48,8 @@ def link_vectors(
     rows = vectors.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
     )
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     usable = (
-        F.col("label").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") == length)
+        F.col("label").isNotNull() & F.col("vector").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0)
     )
@@ -80,11 +79,15 @@ def link_vectors(
 
 
 def fit_centres(distinct: DataFrame, cell_rows: int, sample_rows: int, rounds: int = 10) -> np.ndarray:
-    """Unit centres of spherical k-means, fitted on about ``sample_rows`` vectors picked by a hash of their id."""
+    """Unit centres of spherical k-means, fitted on about ``sample_rows`` vectors picked by a hash of their id.
+
+    They have the most common length of these vectors; others are cut or filled up with zeros.
+    """
     total = distinct.count()
     share = min(1.0, sample_rows / max(total, 1))
     picked = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).select("vector")
-    sample = _unit(np.array(picked.toArrow()["vector"].to_pylist(), np.float64)) if total else np.empty((0, 0))
+    vectors = pd.Series(picked.toArrow()["vector"].to_pylist(), dtype=object)
+    sample = _unit_to_length(vectors, int(vectors.map(len).mode().max())) if len(vectors) else np.empty((0, 0))
     cells = min(-(-total // cell_rows), max(1, len(sample) // 16))
     if cells < 2:
         return sample[:1]
@@ -103,6 +106,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _unit_to_length(vectors: pd.Series, length: int) -> np.ndarray:
+    """Unit vectors cut or filled up with zeros to ``length``, which brings no two of them further apart."""
+    out = np.zeros((len(vectors), length))
+    for own, at in vectors.groupby(vectors.map(len).to_numpy()).indices.items():
+        out[at, :own] = _unit(np.stack(vectors.iloc[at]).astype(np.float64))[:, :length]
+    return out
+
+
 def _assign(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
     """One row per vector and cell: its own cell, and each later cell whose border is within ``reach``.
 
@@ -114,7 +125,7 @@ def _assign(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame
         for batch in batches:
             if not len(batch):
                 continue
-            closeness = _unit(np.stack(batch["vector"]).astype(np.float64)) @ centres.T
+            closeness = _unit_to_length(batch["vector"], centres.shape[1]) @ centres.T
             home = closeness.argmax(1)
             gap = closeness[np.arange(len(batch)), home][:, None] - closeness
             visits = (gap <= reach * apart[home]) & (np.arange(len(centres)) > home[:, None])
@@ -128,9 +139,9 @@ def _assign(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame
 
 def _compare(assigned: DataFrame, min_cosine: float) -> DataFrame:
     """Per block pair and linked vector: how many vectors of the pair it links to, and the smallest id it reaches there."""
-    assigned = materialize(assigned, "vector_cells")
-    parts = assigned.groupBy("label", "cell", "guest").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
-    cell = ["label", "cell", "guest"]
+    assigned = materialize(assigned, "vector_cells").withColumn("length", F.size("vector"))
+    cell = ["label", "length", "cell", "guest"]
+    parts = assigned.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
     blocks = materialize(
         assigned.join(parts, cell)
         .groupBy(*cell, F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
@@ -140,8 +151,8 @@ def _compare(assigned: DataFrame, min_cosine: float) -> DataFrame:
         "vector_blocks",
     )
     names = blocks.select(*cell, "part", "block")
-    left = names.filter("NOT guest").select("label", "cell", F.col("part").alias("x_part"), F.col("block").alias("x"))
-    pairs = left.join(names, ["label", "cell"]).filter("guest OR part >= x_part").select("x", F.col("block").alias("y"))
+    left = names.filter("NOT guest").select("label", "length", "cell", F.col("part").alias("x_part"), F.col("block").alias("x"))
+    pairs = left.join(names, ["label", "length", "cell"]).filter("guest OR part >= x_part").select("x", F.col("block").alias("y"))
     packed = blocks.select("block", "ids", "copies", "values")
     joined = pairs
     for side in ("x", "y"):

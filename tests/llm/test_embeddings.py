@@ -15,9 +15,9 @@ def brute(rows, least=0.93):
             x = root[x]
         return x
 
-    usable = [r for r in rows if r[2] is not None and r[1] and None not in r[1] and np.isfinite(r[1]).all() and any(r[1]) and len(r[1]) == 16]
-    for label in {r[2] for r in usable}:
-        own = [r for r in usable if r[2] == label]
+    usable = [r for r in rows if r[2] is not None and r[1] and None not in r[1] and np.isfinite(r[1]).all() and any(r[1])]
+    for key in {(r[2], len(r[1])) for r in usable}:
+        own = [r for r in usable if (r[2], len(r[1])) == key]
         unit = np.array([r[1] for r in own], float)
         unit /= np.linalg.norm(unit, axis=1, keepdims=True)
         for a, b in zip(*np.nonzero(np.triu(unit @ unit.T >= least, 1)), strict=True):
@@ -37,7 +37,7 @@ def rows():
         for _ in range(6):
             out.append((base + pick.normal(size=16) * 0.15).astype("f4").tolist())
     out += [out[0]] * 40
-    odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0]]
+    odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0], [1.0, 2.1], [float("nan")] * 20, [1.0] * 18, [1.0] * 17 + [1.1]]
     rows = [(i, v, i % 3) for i, v in enumerate(out)] + [(5000 + i, v, 1) for i, v in enumerate(odd)]
     return [*rows, (6000, out[0], None), (6001, out[0], None)]
 
