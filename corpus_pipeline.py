@@ -28,9 +28,22 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=3, max_distance=2)
-    return without_ids(docs, groups.filter("doc_id <> component_id").select("doc_id"))
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a hash of all their columns, as ids may be missing or repeated.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    groups = near_duplicates(keyed, "row_key", shingle=3, max_distance=2)
+    copies = groups.groupBy("row_key").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("copies"))
+    rows = materialize(copies.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "document_groups")
+    first = F.min(F.struct("doc_id", "row_key", "copies")).alias("first")
+    chosen = materialize(rows.groupBy("component_id").agg(first).select("first.row_key", "first.copies"), "chosen_documents")
+    kept = without_ids(keyed, rows.join(chosen, "row_key", "left_anti").select("row_key"))
+    identical = chosen.filter("copies > 1").select("row_key")
+    if not identical.isEmpty():
+        once = kept.join(identical, "row_key", "left_semi").distinct()
+        kept = without_ids(kept, identical).unionByName(once)
+    return kept.select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

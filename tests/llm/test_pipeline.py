@@ -28,6 +28,15 @@ def test_pipeline(spark, scratch):
     assert len(got & {0, 100}) == 1
 
 
+def test_repeated_and_missing_ids_keep_one_of_each_text(spark):
+    pick = random.Random(7)
+    a, b, c, d, e = (" ".join(f"w{pick.randrange(5000)}" for _ in range(100)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (0, c), (None, d), (None, d), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(got, key=repr) == sorted([(1, a), (3, b), (0, c), (None, d), (None, e)], key=repr)
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         os.path.join(scratch, "documents.parquet"))
