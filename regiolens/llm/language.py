@@ -45,20 +45,23 @@ def fit_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_rows: int = 5_000,
+    sample_rows: int = 20_000,
     longest: int = 5,
     min_share: float = 2e-5,
 ) -> LanguageModel:
     """Count words and character n-grams per language in the labelled rows of ``docs``.
 
-    About ``sample_rows`` rows, picked by a hash of their text, are counted as a whole.
+    About ``sample_rows`` rows of each language, picked by a hash of their text, are counted as
+    a whole; a language with fewer is counted in full.
     A word, or an n-gram of up to ``longest`` characters, is kept if it makes up at least
     ``min_share`` of its language's; so each language has at most ``1 / min_share`` of each
     length, which bounds what is sent to the executors.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(labelled.count(), 1))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    # One row per language.
+    sizes = F.broadcast(labelled.groupBy("lang").agg((sample_rows / F.count(F.lit(1))).alias("share")))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(sizes, "lang").filter(place < F.col("share")).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

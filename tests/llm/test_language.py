@@ -31,6 +31,12 @@ def test_languages(spark):
     assert other.lang in model.languages
 
 
+def test_a_rare_language_is_learnt_in_full(spark):
+    rows = [(f"{TRAINING[0][0]} {i}", "en") for i in range(2000)] + [(TRAINING[2][0], "de"), (TRAINING[4][0], "fr")]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"), sample_rows=20)
+    assert model.languages == ["de", "en", "fr"]
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_languages(spark.createDataFrame([("text", None)], "text string, lang string"))
     got = spark.createDataFrame([("some text",)], "text string").select(identify_language(model, F.col("text")).alias("guess")).first()
