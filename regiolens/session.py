@@ -9,6 +9,8 @@ large share of all school rows) is split by the skew-join rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -76,13 +78,19 @@ def table_dir(spark: SparkSession, folder: str, name: str) -> str:
     return f"{work_dir(spark)}/output/{posixpath.basename(source)}-{zlib.crc32(source.encode()):08x}/{name}"
 
 
-def save_table(df: DataFrame, path: str) -> DataFrame:
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which this run writes, when the Spark application ends."""
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+
+
+def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to ``path``, replacing what an earlier run left there, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
     Used for tables several outputs share (cleaned registers, the keyed
@@ -93,7 +101,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_output_dir(spark, f"tables/{name}")
-    saved = save_table(df, path)
-    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+    saved = save_table(df, path, partition_by)
+    remove_at_exit(spark, path)
     return saved
