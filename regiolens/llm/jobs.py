@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regiolens.llm.decontaminate import find_passages
 from regiolens.llm.embeddings import link_vectors
 from regiolens.llm.language import fit_languages, identify_language
+from regiolens.llm.lines import drop_repeated_lines
 from regiolens.llm.mixing import mix_sources
 from regiolens.llm.pseudolikelihood import score_documents
 from regiolens.llm.secrets import scan_secrets
@@ -84,3 +85,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(_listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256")
     found = scan_secrets(_table(spark, folder, "documents"))
     return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, those that an earlier document has too, and a digest of the text without them."""
+    counts = [F.col(c).cast("bigint").alias(c) for c in ("n_lines", "n_dropped")]
+    kept = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", *counts, F.sha2("text", 256).alias("kept_sha256"))
