@@ -28,6 +28,13 @@ def parse_positive_int(c: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER) & text.rlike("[1-9]"), F.try_add(whole, up))
 
 
+def to_number(c: ColumnOrName) -> Column:
+    """Decimal text to a double, white space around it ignored; other text, infinities included, gives null."""
+    text = F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    number = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def to_int(c: ColumnOrName, type_name: str = "bigint") -> Column:
     """Integer text to an integer ('06' -> 6); text that is not an integer gives null."""
     return _col(c).try_cast(type_name)

@@ -16,9 +16,11 @@ from regiolens.plans import export as X
 from regiolens.plans import planning as N
 from regiolens.plans import registers as R
 from regiolens.plans import reports as P
+from regiolens.plans import totals as T
 from regiolens.plans.model import RegionalModel, model_from_folder
-from regiolens.session import save_table, table_dir
+from regiolens.session import job_output_dir, save_table, table_dir
 from regiolens.sources.tables import Registers, RemoteRegisters, read_table
+from regiolens.streaming.sessions import ingest_events, read_sessions
 
 
 def _model(spark: SparkSession, folder: str):
@@ -254,6 +256,38 @@ def school_demand_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return N.demand_outlook(_model(spark, folder))
 
 
+def facility_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools by level, centres and population of the country, each province and each department."""
+    return T.facility_totals(_centre_model(spark, folder))
+
+
+def nearest_centre(spark: SparkSession, folder: str) -> DataFrame:
+    """For each cultural centre with a position, the nearest other one and its distance."""
+    return T.nearest_centres(Registers(spark, folder))
+
+
+def previous_centre_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """For each centre with a department and an opening year, the last one that opened there before it."""
+    return T.previous_openings(_centre_model(spark, folder))
+
+
+def contact_count_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct e-mail addresses per province and overall, from summaries of departments left in their lasting folder."""
+    summaries = save_table(T.contact_summaries(_centre_model(spark, folder)), table_dir(spark, folder, "contact_summaries"))
+    return T.count_contacts(summaries, ["province"])
+
+
+# ---- events ------------------------------------------------------------------------
+
+
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's events in sessions, from a stream over the ``events`` files."""
+    root = job_output_dir(spark, "event_sessions")
+    # The pattern also takes a table that is a single file, which a stream doesn't accept by its name.
+    ingest_events(spark, f"{folder}/events.parquet*", f"{root}/parts", f"{root}/checkpoint").awaitTermination()
+    return read_sessions(spark, f"{root}/parts")
+
+
 # ---- audits -----------------------------------------------------------------------
 
 

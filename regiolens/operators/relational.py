@@ -44,6 +44,29 @@ def broadcast_if_small(
     return F.broadcast(lookup) if rows.limit(most_rows + 1).count() <= most_rows else lookup
 
 
+def interval_join(df: DataFrame, value: str, intervals: DataFrame, low: str, high: str) -> DataFrame:
+    """Each row of ``df`` with each of ``intervals`` that holds its ``value``, both ends included.
+
+    All three are integers; a null ``high`` means no upper end.  An interval lies in one or two bins of the smallest power of
+    two that is as wide, and a value in one bin of each width in use.  So wide and overlapping intervals
+    stay an equi-join, and no row is multiplied by the width of an interval.
+    """
+    top = F.coalesce(F.col(high).cast("bigint"), F.lit(2**62))
+    span = (top - F.col(low)).cast("bigint")
+    bits = F.when(span > 0, F.length(F.bin(span))).otherwise(0)
+    binned = intervals.filter(span >= 0).select(
+        "*", top.alias("__top"), bits.alias("__bits"),
+        F.explode(F.array_distinct(F.array(*[F.floor(end / F.pow(F.lit(2.0), bits)) for end in (F.col(low), top)]))).alias("__bin"),
+    )
+    # At most one row for each bit of an integer.
+    widths = [row[0] for row in binned.select("__bits").distinct().collect()]
+    placed = df.select("*", F.explode(F.array(*[F.lit(n) for n in widths]).cast("array<int>")).alias("__bits")).withColumn(
+        "__bin", F.floor(F.col(value) / F.pow(F.lit(2.0), F.col("__bits")))
+    )
+    held = placed.join(binned, ["__bits", "__bin"]).filter(F.col(value).between(F.col(low), F.col("__top")))
+    return held.drop("__bits", "__bin", "__top")
+
+
 # Rows of one join key above which the key is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
 # The number of keys, most frequent first, that are split; the others are joined as they are.

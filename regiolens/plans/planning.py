@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiolens.functions.numeric import to_number
 from regiolens.functions.text import extract_emails, fold_accents, slice_code
 from regiolens.operators.aggregates import band_sums
 from regiolens.operators.ordered import ranks_within
@@ -29,8 +30,9 @@ def coverage_gaps(model: RegionalModel) -> DataFrame:
     """Populated departments with no centre and no school of a level group, by the population this leaves out."""
     ages = {name: ages for name, (_, ages, _) in LEVEL_GROUPS.items()}
     people = model.population.filter(F.col("department_id").isNotNull())
-    bands = band_sums(people, ["department_id"], "age", {**ages, "everyone": (0, 1000)}, "population")
-    uncovered = model.department_places.join(bands.filter("everyone > 0"), "department_id").join(
+    bands = band_sums(people, ["department_id"], "age", ages, "population")
+    populated = people.groupBy("department_id").agg(F.sum("population").alias("everyone")).filter("everyone > 0")
+    uncovered = model.department_places.join(bands, "department_id").join(populated, "department_id", "left_semi").join(
         model.centres.select("department_id"), "department_id", "left_anti"
     )
     per_group = stack_measures(
@@ -74,9 +76,8 @@ def population_density(model: RegionalModel, area_surfaces: DataFrame) -> DataFr
     The city's surface is the sum of its districts'.  One unknown surface (null, no number,
     or not above 0) makes the whole unknown, and the density null.
     """
-    text = F.regexp_replace("surface_km2", r"^\s+|\s+$", "")
-    number = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
-    known = F.when((number > 0) & (number < float("inf")), number)
+    number = to_number("surface_km2")
+    known = F.when(number > 0, number)
     is_city = F.coalesce(slice_code(F.col("area"), 8, 2) == F.lit(CITY_PROVINCE_CODE), F.lit(False))
     surfaces = area_surfaces.groupBy(F.when(is_city, F.lit(CITY_AREA)).otherwise(F.col("area")).alias("area")).agg(
         F.when(F.count(known) == F.count(F.lit(1)), F.sum(known)).alias("surface_km2")
@@ -117,8 +118,8 @@ def facility_correlation(rates: DataFrame) -> DataFrame:
     )
 
 
-def contact_directory(model: RegionalModel) -> DataFrame:
-    """One row per address, whatever its case: distinct centres, schools and departments that use it."""
+def address_users(model: RegionalModel) -> DataFrame:
+    """``email, kind, user``: the distinct centres, schools and departments (``kind``) that use each address, in lower case."""
     school_cells = model.registers.school_rows.filter(F.col("comun") == F.lit("1")).select(
         F.col("cueanexo").try_cast("bigint").alias("school_id"), F.explode(extract_emails("mail")).alias("email")
     )
@@ -129,13 +130,17 @@ def contact_directory(model: RegionalModel) -> DataFrame:
     def users(table: DataFrame, kind: str, user: str) -> DataFrame:
         return table.select("email", F.lit(kind).alias("kind"), F.col(user).alias("user")).filter("user IS NOT NULL")
 
-    used = (
+    return (
         users(at_schools, "schools", "school_id").unionByName(users(at_centres, "centres", "centre_id"))
         .unionByName(users(at_centres, "departments", "department_id"))
         .unionByName(users(school_departments, "departments", "department_id"))
         .distinct()
     )
-    return used.groupBy("email").agg(
+
+
+def contact_directory(model: RegionalModel) -> DataFrame:
+    """One row per address, whatever its case: distinct centres, schools and departments that use it."""
+    return address_users(model).groupBy("email").agg(
         *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("centres", "schools", "departments")]
     )
 

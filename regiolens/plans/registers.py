@@ -11,6 +11,8 @@ Inputs are raw string-cell tables carrying ``source`` and ``row_no``, as read by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,16 @@ def _aliases(place_aliases: DataFrame, kind: str) -> DataFrame:
     return place_aliases.filter(F.col("kind") == F.lit(kind)).select("alias", "canonical")
 
 
+def numbered_centres(centre_rows: DataFrame, centre_patches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the centre register, ``nombre`` among them, with patches applied, and ``centre_id``.
+
+    The id is the line's 0-based rank in (source, row_no) order over all files.
+    """
+    cells = centre_rows.select("source", "row_no", *columns)
+    patched = patch_rows(cells, centre_patches, key="nombre", columns=[c for c in columns if c != "nombre"])
+    return bucketed_row_number(patched, "source", "row_no", name="centre_id", start=0)
+
+
 def clean_centres(centre_rows: DataFrame, centre_patches: DataFrame, place_aliases: DataFrame) -> DataFrame:
     """Clean the cultural-centre register: one row per raw line, repeats included.
 
@@ -80,10 +92,7 @@ def clean_centres(centre_rows: DataFrame, centre_patches: DataFrame, place_alias
       ``centre_department`` aliases.
     * ``capacity`` -- parsed, rounded half up; zero, unknown or non-numeric text is null.
     """
-    cells = centre_rows.select("source", "row_no", *CENTRE_MODEL_COLUMNS)
-    patchable = [c for c in CENTRE_MODEL_COLUMNS if c != "nombre"]
-    patched = patch_rows(cells, centre_patches, key="nombre", columns=patchable)
-    ranked = bucketed_row_number(patched, "source", "row_no", name="centre_id", start=0)
+    ranked = numbered_centres(centre_rows, centre_patches, CENTRE_MODEL_COLUMNS)
     typed = replace_sentinels(ranked, CENTRE_UNKNOWN_DEPARTMENT, ["departamento"]).select(
         "centre_id",
         to_int("id_prov").alias("province_id"),
