@@ -113,15 +113,17 @@ def without_words(text: Column, positions: Column) -> Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, drop: str = "documents", **columns) -> DataFrame:
     """``docs`` without contaminated documents, or (``drop="spans"``) without the benchmark words in them.
 
-    ``columns`` are the column names and the window of :func:`find_passages`.
+    ``columns`` are the column names and the window of :func:`find_passages`.  Ids may be missing or repeated: rows are told
+    apart by a hash of id and text.
     """
     if drop not in ("documents", "spans"):
         raise ValueError(f"drop must be 'documents' or 'spans', not {drop!r}")
     id_col, text_col = columns.get("id_col", "doc_id"), columns.get("text_col", "text")
-    found = find_passages(docs, benchmark, **columns).filter(F.size("hit_words") > 0)
+    keyed = docs.withColumn("__row", F.xxhash64(id_col, text_col))
+    found = find_passages(keyed, benchmark, **columns | {"id_col": "__row"}).filter(F.size("hit_words") > 0)
     if drop == "documents":
-        return without_ids(docs, found.select(id_col))
-    spans = found.select(F.col(id_col), F.col("hit_words").alias("__hit_words"))
+        return without_ids(keyed, found.select("__row")).select(docs.columns)
+    spans = found.select("__row", F.col("hit_words").alias("__hit_words"))
     clean = F.col("__hit_words").isNull()
     cut = F.when(clean, F.col(text_col)).otherwise(without_words(F.col(text_col), F.col("__hit_words")))
-    return docs.join(spans, id_col, "left").withColumn(text_col, cut).select(docs.columns)
+    return keyed.join(spans, "__row", "left").withColumn(text_col, cut).select(docs.columns)

@@ -8,6 +8,7 @@ any language knows.  A text's score is the sum over its words.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from regiolens.session import materialize
 
 UNDETERMINED = "und"
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as a superscript two or a half are word characters, but neither letters nor decimal digits.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 MEMO_WORDS = 500_000
 
 
@@ -48,18 +51,21 @@ def fit_languages(
     sample_rows: int = 20_000,
     longest: int = 5,
     min_share: float = 2e-5,
+    most_languages: int = 500,
 ) -> LanguageModel:
     """Count words and character n-grams per language in the labelled rows of ``docs``.
 
     About ``sample_rows`` rows of each language, picked by a hash of their text, are counted as
     a whole; a language with fewer is counted in full.
+    The ``most_languages`` languages with most rows are learnt (the first in code point order on ties), so that a column full of
+    stray labels doesn't fill the model.
     A word, or an n-gram of up to ``longest`` characters, is kept if it makes up at least
     ``min_share`` of its language's; so each language has at most ``1 / min_share`` of each
     length, which bounds what is sent to the executors.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    # One row per language.
-    sizes = F.broadcast(labelled.groupBy("lang").agg((sample_rows / F.count(F.lit(1))).alias("share")))
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    sizes = F.broadcast(frequent.select("lang", (sample_rows / F.col("count")).alias("share")))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.join(sizes, "lang").filter(place < F.col("share")).select("text", "lang")
 
@@ -102,7 +108,7 @@ def fit_languages(
 
 
 def _grams(word: str, size: int) -> list[str]:
-    padded = f" {word} "
+    padded = f" {word} " if size > 1 else word
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
@@ -116,44 +122,52 @@ def _backoff(model: LanguageModel, word: str) -> np.ndarray:
 
 
 def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
-    """``lang`` and ``score`` (the probability of that language) of each text."""
+    """``lang``, ``score`` (the probability of that language) and ``known`` (share of words with a known part) of each text."""
     memo: dict[str, int] = {}
-    table = np.empty((1024, len(model.languages)))
+    # One column per language, and one that tells whether any of them knows a part of the word.
+    table = np.empty((1024, len(model.languages) + 1))
 
     def row(word: str) -> int:
         nonlocal table
         if len(memo) == len(table):
             table = np.concatenate([table, np.empty_like(table)])
         known = model.features[0].get(word)
-        table[len(memo)] = model.scores[known] if known is not None else _backoff(model, word)
+        scores = model.scores[known] if known is not None else _backoff(model, word)
+        table[len(memo)] = *scores, scores.any()
         return memo.setdefault(word, len(memo))
 
-    langs, scores = [], []
+    langs, scores, shares = [], [], []
     for text in texts:
         words = words_of(text)
         if not words or not model.languages:
             langs.append(UNDETERMINED)
             scores.append(0.0)
+            shares.append(0.0)
             continue
         if len(memo) > MEMO_WORDS:
             memo.clear()
         rows = list(map(memo.get, words))
         if None in rows:
             rows = [row(w) if at is None and w not in memo else memo[w] for w, at in zip(words, rows, strict=True)]
-        total = table.take(rows, 0).sum(0)
+        *total, known = table.take(rows, 0).sum(0)
+        total = np.array(total)
+        shares.append(known / len(words))
         best = int(total.argmax())
         langs.append(model.languages[best])
         scores.append(float(1 / np.exp(total - total[best]).sum()))
-    return pd.DataFrame({"lang": langs, "score": scores})
+    return pd.DataFrame({"lang": langs, "score": scores, "known": shares})
 
 
 def identify_language(model: LanguageModel, text: Column) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) for a text column.
+    """Struct of ``lang``, ``score`` and ``known`` (both 0 to 1) for a text column.
+
+    ``known`` is the share of words that are known, or have a letter that any language knows.  It is near 0
+    for a text in a foreign script, which gets the least unlikely language all the same; of equally likely ones, the first.
 
     A null text, or one without a letter, gives ``und`` with score 0; so does every
     text when the model was fitted on no labelled row.
     """
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known double")
     def identify(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             yield score_texts(model, batch)

@@ -36,20 +36,22 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(docs: DataFrame, key_col: str, weights: Sequence[float]) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard: 0, 1, 2, ... without a gap.
 
-    Slots follow a hash of the key, so they are the same in every run for unique keys; rows
-    that share a key get neighbouring slots in any order.  Existing columns of these names are replaced.
+    Slots follow a hash of the key, so they are the same in every run for unique keys.  Rows that share a
+    key are in one shard, but apart from each other.  Existing columns of these names are replaced.
     """
     docs = docs.drop("shard", "slot")
     parts = max(1, docs.count() // (len(weights) * SLOT_ROWS))
     sharded = docs.withColumn("shard", shard_of(F.col(key_col), weights)).withColumn(
-        "__part", F.pmod(F.xxhash64(F.col(key_col), F.lit("slot")), F.lit(parts))
+        # Rows without a key are told apart by their other columns, as they may be many.
+        "__part", F.pmod(F.when(F.col(key_col).isNull(), F.xxhash64(*docs.columns)).otherwise(F.xxhash64(F.col(key_col), F.lit("slot"))), F.lit(parts))
     )
     counts = sharded.groupBy("shard", "__part").count()
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
-    within = Window.partitionBy("shard", "__part").orderBy(F.xxhash64(F.col(key_col), F.lit("slot")), key_col)
+    copy = F.row_number().over(Window.partitionBy("shard", "__part", key_col).orderBy(key_col))
+    within = Window.partitionBy("shard", "__part").orderBy(F.xxhash64(F.col(key_col), "__copy"), key_col)
     return (
-        sharded.withColumn("slot", F.row_number().over(within))
+        sharded.withColumn("__copy", copy).withColumn("slot", F.row_number().over(within))
         .join(offsets, ["shard", "__part"])
         .withColumn("slot", (F.col("__before") + F.col("slot") - 1).cast("bigint"))
         .select(*docs.columns, "shard", "slot")

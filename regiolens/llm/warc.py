@@ -50,7 +50,7 @@ def _decoded(headers: str, payload: bytes) -> str:
     named = _CHARSET.search(headers)
     try:
         return payload.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):
         return payload.decode("utf-8", "replace")
 
 
@@ -84,7 +84,8 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
     ``responses`` has the columns of ``RESPONSE``; others are ignored.  ``refers_to``,
     ``target_uri`` and ``date`` come from the response, ids are derived from them, so a
     rerun gives the same records and repeated responses give repeated ones.  A missing payload
-    digest is computed.  A null payload counts as an empty page, null headers as none.
+    digest is computed.  A null payload counts as an empty page, null headers as none, and
+    an unknown character set as UTF-8.
     """
     names = [field.split()[0] for field in DERIVATIVE.split(", ")]
 

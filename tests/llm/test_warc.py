@@ -61,3 +61,11 @@ def test_records_and_files(spark, scratch):
 
 def test_empty_table(spark):
     assert build_derivatives(spark.createDataFrame([], RESPONSE)).collect() == []
+
+
+@pytest.mark.parametrize("charset", ["undefined", "no-such-thing", "hex"])
+def test_unknown_character_sets_count_as_utf8(spark, charset):
+    headers = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\n"
+    rows = [("<urn:r>", "http://a.example/", None, None, headers, bytearray("<p>é</p>".encode()))]
+    got = build_derivatives(spark.createDataFrame(rows, RESPONSE)).filter("warc_type = 'conversion'").collect()
+    assert [r.content for r in got] == ["é"]
