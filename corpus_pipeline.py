@@ -19,11 +19,17 @@ from regiolens.llm.sharding import assign_shards
 from regiolens.llm.simhash import near_duplicates
 from regiolens.session import materialize
 
+# Share of words with letters that some learnt language uses, below which a text is in none of them.
+MIN_KNOWN = 0.5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach; fill in missing language labels."""
+    """Keep documents in a language that the labelled ones teach; fill in missing language labels.
+
+    A text goes if it has no letters, or if most of its words have none that the labelled texts use.
+    """
     guess = identify_language(fit_languages(docs), F.col("text"))
-    known = docs.withColumn("guess", guess).filter(F.col("guess.lang") != UNDETERMINED)
+    known = docs.withColumn("guess", guess).filter((F.col("guess.lang") != UNDETERMINED) & (F.col("guess.known") >= MIN_KNOWN))
     return known.withColumn("lang", F.coalesce("lang", "guess.lang")).drop("guess")
 
 
