@@ -23,7 +23,8 @@ from regiolens.session import materialize
 UNDETERMINED = "und"
 # Signs such as a superscript two or a half are word characters, but neither letters nor decimal digits.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 MEMO_WORDS = 500_000
 
 
@@ -41,7 +42,11 @@ class LanguageModel:
 
 def words_of(text: str | None) -> list[str]:
     """Lower-case letter sequences of a text; none for null."""
-    return WORD.findall(text.lower()) if isinstance(text, str) else []
+    if not isinstance(text, str):
+        return []
+    words = WORD.findall(text.lower())
+    # The exact pattern takes much longer, and few texts need it.
+    return words if "".join(words).isalpha() else LETTERS.findall(text.lower())
 
 
 def fit_languages(
@@ -149,9 +154,9 @@ def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
         rows = list(map(memo.get, words))
         if None in rows:
             rows = [row(w) if at is None and w not in memo else memo[w] for w, at in zip(words, rows, strict=True)]
-        *total, known = table.take(rows, 0).sum(0)
-        total = np.array(total)
-        shares.append(known / len(words))
+        sums = table.take(rows, 0).sum(0)
+        total = sums[:-1]
+        shares.append(float(sums[-1]) / len(words))
         best = int(total.argmax())
         langs.append(model.languages[best])
         scores.append(float(1 / np.exp(total - total[best]).sum()))

@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import os
 
+import pytest
+
 from regiolens.llm.warc import RESPONSE, build_derivatives, page_text, write_warc
 
 # A made-up page.
