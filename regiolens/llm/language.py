@@ -32,7 +32,8 @@ MEMO_WORDS = 500_000
 class LanguageModel:
     """Log frequencies per language of words and of n-grams of space-padded words.
 
-    ``features`` maps them to their row of ``scores``: words at 0, n-grams at their length.
+    ``features`` maps them to their row of ``scores``: words at 0, n-grams at their length.  The last column of
+    ``scores`` is 1, so what adds up or averages rows also counts the words that have a known part.
     """
 
     languages: list[str]
@@ -106,7 +107,8 @@ def fit_languages(
     rows = {key: row for row, key in enumerate(dict.fromkeys(zip(kept["size"], kept["feature"], strict=True)))}
     for (size, feature), row in rows.items():
         features[size][feature] = row
-    scores = np.full((len(rows), len(languages)), missing)
+    scores = np.full((len(rows), len(languages) + 1), missing)
+    scores[:, -1] = 1
     at = [rows[key] for key in zip(kept["size"], kept["feature"], strict=True)]
     scores[at, pd.Categorical(kept["lang"], languages).codes] = kept["score"]
     return LanguageModel(languages, features, scores)
@@ -123,13 +125,12 @@ def _backoff(model: LanguageModel, word: str) -> np.ndarray:
         known = [row for row in map(model.features[size].get, _grams(word, size)) if row is not None]
         if known:
             return model.scores.take(known, 0).sum(0) / len(known)
-    return np.zeros(len(model.languages))
+    return np.zeros(len(model.languages) + 1)
 
 
 def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
     """``lang``, ``score`` (the probability of that language) and ``known`` (share of words with a known part) of each text."""
     memo: dict[str, int] = {}
-    # One column per language, and one that tells whether any of them knows a part of the word.
     table = np.empty((1024, len(model.languages) + 1))
 
     def row(word: str) -> int:
@@ -137,8 +138,7 @@ def score_texts(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
         if len(memo) == len(table):
             table = np.concatenate([table, np.empty_like(table)])
         known = model.features[0].get(word)
-        scores = model.scores[known] if known is not None else _backoff(model, word)
-        table[len(memo)] = *scores, scores.any()
+        table[len(memo)] = model.scores[known] if known is not None else _backoff(model, word)
         return memo.setdefault(word, len(memo))
 
     langs, scores, shares = [], [], []
