@@ -17,6 +17,7 @@ from regiolens.plans import planning as N
 from regiolens.plans import registers as R
 from regiolens.plans import reports as P
 from regiolens.plans import totals as T
+from regiolens.plans.events import property_figures
 from regiolens.plans.model import RegionalModel, model_from_folder
 from regiolens.session import job_output_dir, save_table, table_dir
 from regiolens.sources.tables import Registers, RemoteRegisters, read_table
@@ -288,6 +289,11 @@ def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return read_sessions(spark, f"{root}/parts")
 
 
+def event_property_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type and property: how many events have it, and figures of its numbers."""
+    return property_figures(read_table(spark, folder, "events"))
+
+
 # ---- audits -----------------------------------------------------------------------
 
 
