@@ -205,6 +205,12 @@ class RegionalModel:
         ).agg(*[F.max(F.when(F.col(c) == F.lit("1"), 1).otherwise(0)).alias(c) for c in R.LEVEL_FLAGS])
         return self._shared(tuples, "school_tuples")
 
+    @functools.cached_property
+    def school_flags(self) -> DataFrame:
+        """``school_id, level_1`` to ``level_7``: what the register says of each school's levels, in one row or more."""
+        flags = [F.col(c).alias(f"level_{n}") for n, c in enumerate(R.LEVEL_FLAGS, start=1)]
+        return self.school_tuples.select("school_id", *flags)
+
     @functools.cached_property
     def school_places(self) -> DataFrame:
         """Distinct school place spellings with cleaned names and department_id."""

@@ -139,7 +139,9 @@ def contact_summaries(model: RegionalModel) -> DataFrame:
 def count_contacts(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct addresses of the departments in each group of ``by``, and of all, from :func:`contact_summaries` alone."""
     keys = [F.col(c) for c in by]
-    sets = summaries.groupingSets([keys, []], *keys).agg(
+    # An empty row gives the set of all departments a row even when there are none.
+    nothing = summaries.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in summaries.schema])
+    sets = summaries.unionByName(nothing).groupingSets([keys, []], *keys).agg(
         F.count_distinct("department_id").alias("departments"), F.hll_union_agg("addresses").alias("union"), F.grouping_id().alias("all")
     )
     real = sets.filter(" OR ".join(["all > 0", *[f"{c} IS NOT NULL" for c in by]]))

@@ -44,7 +44,7 @@ def raw_schema(columns: Sequence[str]) -> StructType:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -71,7 +71,7 @@ def _earlier(
     ``above`` lists the folders that stand between the target and those of its sources.
     """
     folders = [f"{path}/{kind}{_partition_folder(source)}" for kind in above for source in sources]
-    written = [folder for folder in folders if _exists(spark, folder)]
+    written = [folder for folder in folders if folder_exists(spark, folder)]
     if not written:
         return None
     df = spark.read.schema(schema).option("basePath", path).parquet(*written)
@@ -143,6 +143,8 @@ def process_school_batch(
 
 def read_school_target(spark: SparkSession, target: str) -> DataFrame:
     """The cleaned register the school stream has written so far."""
+    if not folder_exists(spark, target):
+        return spark.createDataFrame([], school_target_schema()).select(*SCHOOL_OUTPUT)
     return spark.read.schema(school_target_schema()).parquet(target).select(*SCHOOL_OUTPUT)
 
 
@@ -209,7 +211,7 @@ def process_census_batch(spark: SparkSession, batch: DataFrame, batch_id: int, t
 
 def read_census_target(spark: SparkSession, target: str) -> DataFrame:
     """Flattened census so far: ordinary areas plus the merged city rows."""
-    if not _exists(spark, target):
+    if not folder_exists(spark, target):
         return spark.createDataFrame([], "area string, department string, age int, population bigint")
     parts = spark.read.schema(_PARTS_SCHEMA).parquet(target)
     columns = ["area", "department", "age", "population"]

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiolens.streaming.ingest import folder_exists
+
 EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint"
 PARTS = "user_id bigint, slot bigint, event_id bigint, first timestamp_ntz, last timestamp_ntz"
 PAUSE_HOURS = 6
@@ -62,4 +64,6 @@ def sessions(parts: DataFrame, pause_hours: int = PAUSE_HOURS) -> DataFrame:
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
     """The sessions of all events that the stream has written to ``target`` so far."""
-    return sessions(spark.read.schema(PARTS).parquet(f"{target}/batch=*"))
+    if not folder_exists(spark, target):
+        return sessions(spark.createDataFrame([], PARTS))
+    return sessions(spark.read.schema(PARTS).parquet(target))

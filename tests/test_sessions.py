@@ -50,6 +50,12 @@ def test_late_events_and_restarts(spark, scratch):
     assert stream(spark, scratch) == expected(events)
 
 
+def test_no_events(spark, scratch):
+    assert read_sessions(spark, f"{scratch}/parts").collect() == []
+    land(spark, [], f"{scratch}/landing")
+    assert stream(spark, scratch) == set()
+
+
 def test_a_late_event_joins_two_sessions(spark, scratch):
     hours = [timedelta(hours=n) for n in (0, 10, 5)]
     land(spark, [(n, START + h, 1) for n, h in enumerate(hours[:2])], f"{scratch}/landing")

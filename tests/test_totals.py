@@ -6,7 +6,7 @@ from regiolens import jobs
 from regiolens.operators.relational import interval_join
 from regiolens.plans.history import register_history
 from regiolens.plans.model import model_from_folder
-from regiolens.plans.totals import population_in_bands
+from regiolens.plans.totals import count_contacts, population_in_bands
 
 BA, CAT = "Buenos Aires", "Catamarca"
 
@@ -45,6 +45,8 @@ def test_contact_counts(spark, tiny_folder):
     got = {tuple(r) for r in jobs.contact_count_summaries(spark, tiny_folder).collect()}
     # The address of the centre in an unknown department counts nowhere.
     assert got == {(BA, 1, 3), (CAT, 1, 1), (None, 2, 4)}
+    none = spark.createDataFrame([], "province string, department_id long, addresses binary")
+    assert [tuple(r) for r in count_contacts(none, ["province"]).collect()] == [(None, 0, 0)]
 
 
 def test_history(spark):
