@@ -50,8 +50,9 @@ def assign_shards(docs: DataFrame, key_col: str, weights: Sequence[float]) -> Da
     offsets = counts.select("shard", "__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
     copy = F.row_number().over(Window.partitionBy("shard", "__part", key_col).orderBy(key_col))
     within = Window.partitionBy("shard", "__part").orderBy(F.xxhash64(F.col(key_col), "__copy"), key_col)
+    # Dealt once for both windows, which would each shuffle the rows otherwise.
     return (
-        sharded.withColumn("__copy", copy).withColumn("slot", F.row_number().over(within))
+        sharded.repartition("shard", "__part").withColumn("__copy", copy).withColumn("slot", F.row_number().over(within))
         .join(offsets, ["shard", "__part"])
         .withColumn("slot", (F.col("__before") + F.col("slot") - 1).cast("bigint"))
         .select(*docs.columns, "shard", "slot")
