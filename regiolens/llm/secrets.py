@@ -16,10 +16,15 @@ from re import _parser as regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regiolens.operators.relational import broadcast_if_small
 from regiolens.session import materialize
 
 # More alternatives than this are not worth looking up one by one.
 MOST_ALTERNATIVES = 64
+# Matches are placed in chunks of this size, as adding to an array copies it.
+CHUNK_MATCHES = 256
+# Candidates are sent to every executor up to this number, and joined by a shuffle beyond it.
+BROADCAST_CANDIDATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -123,9 +128,22 @@ def find_spans(text: Column, rule: Rule) -> Column:
         keep = F.length(step["value"]) >= rule.shortest
         return F.struct(end.alias("at"), F.when(keep, spans).otherwise(state["spans"]).alias("spans"))
 
+    def place_all(steps: Column) -> Column:
+        def place_chunk(state: Column, number: Column) -> Column:
+            chunk = F.slice(steps, number * CHUNK_MATCHES + 1, F.lit(CHUNK_MATCHES))
+            return F.aggregate(
+                chunk, F.struct(state["at"].alias("at"), none.alias("spans")), place,
+                lambda own: F.struct(own["at"].alias("at"), F.array_append(state["chunks"], own["spans"]).alias("chunks")),
+            )
+
+        numbers = F.sequence(F.lit(0), (F.size(steps) / CHUNK_MATCHES).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int>>>").alias("chunks"))
+        return F.flatten(F.aggregate(numbers, start, place_chunk, lambda state: state["chunks"]))
+
     between = F.slice(F.split(text, rule.pattern, -1), 1, F.size(found))
     steps = F.arrays_zip(between.alias("between"), found.alias("found"), value.alias("value"))
-    placed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda state: state["spans"])
+    # Inside the array, the matches are looked for once and not for each chunk.
+    placed = F.transform(F.array(steps), place_all)[0]
     return F.when(F.rlike(text, pattern), placed).otherwise(none)
 
 
@@ -141,8 +159,9 @@ def scan_secrets(
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern))}
     trigrams = sorted({t for query in queries.values() for needed in query for t in needed})
     left = materialize(candidates(trigram_index(docs, id_col, text_col, trigrams), queries), "secret_candidates")
+    left = broadcast_if_small(left.withColumnRenamed("id", "found_id"), BROADCAST_CANDIDATES)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    joined = texts.join(left.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")), "left")
+    joined = texts.join(left, F.col("id").eqNullSafe(F.col("found_id")), "left")
 
     def listed(number: int, rule: Rule) -> Column:
         found = F.transform(find_spans(F.col("text"), rule), lambda s: F.struct(
