@@ -17,8 +17,10 @@ sent to the tasks, and the rest are joined to the words that need them.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,7 +38,11 @@ SHARED_EVERY = 8
 MIN_SHARE = 1e-6
 WINDOW = 3
 WIDTH = 16
+# Words in one training step, and words scored at once.
 CHUNK = 8192
+SCORED = 16384
+# Texts whose words are held in memory at once when scoring.
+TEXTS = 500
 
 
 def _shapes(side: int) -> dict[str, tuple[int, ...]]:
@@ -110,10 +116,13 @@ class WindowNetwork:
         to["group"][:], to["group_bias"][:] = error @ ordered.T, error.sum(1, keepdims=True)
         blame = w["group"].T @ error
         for g, at in spans:
-            error = _error(w["member"][g] @ ordered[:, at] + w["member_bias"][g], member[at])
-            to["member"][g], to["member_bias"][g] = error @ ordered[:, at].T, error.sum(1, keepdims=True)
+            seen = ordered[:, at]
+            error = _error(w["member"][g] @ seen + w["member_bias"][g], member[at])
+            to["member"][g], to["member_bias"][g] = error @ seen.T, error.sum(1, keepdims=True)
             blame[:, at] += w["member"][g].T @ error
-        back = np.take(blame, np.argsort(order), axis=1) * (1 - hidden**2)
+        back = np.empty_like(blame)
+        back[:, order] = blame
+        back *= 1 - hidden**2
         to["left"][:], to["right"][:], to["bias"][:] = back @ left.T, back @ right.T, back.sum(1, keepdims=True)
         from_left, from_right = w["left"].T @ back, w["right"].T @ back
         vectors = np.zeros((WIDTH, len(ids)), np.float32)
@@ -160,7 +169,7 @@ def _words(text: str | None) -> list[bytes]:
     return text.encode().split() if isinstance(text, str) else []
 
 
-def _word_ranks(vocabulary: Vocabulary, texts: list[list[bytes]]) -> np.ndarray:
+def _word_ranks(vocabulary: Vocabulary, texts: Iterable[list[bytes]]) -> np.ndarray:
     """Ranks of all words, with ``WINDOW`` zeros before each text and at the end."""
     gap, known = np.zeros(WINDOW, np.int32), vocabulary.ranks.get
     first, shared = len(vocabulary.ranks) + 1, _shared(vocabulary.side)
@@ -175,15 +184,21 @@ def _shared(side: int) -> int:
     return side * side // SHARED_EVERY
 
 
-def _chunks(ids: np.ndarray) -> Iterator[np.ndarray]:
-    for start in range(0, len(ids) - 2 * WINDOW, CHUNK):
-        yield ids[start : start + CHUNK + 2 * WINDOW]
+def _chunks(ids: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    for start in range(0, len(ids) - 2 * WINDOW, length):
+        yield ids[start : start + length + 2 * WINDOW]
 
 
 def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``word, count`` of every lower-case word of the corpus."""
-    words = docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word")).filter("word <> ''")
-    return materialize(words.groupBy("word").count(), "word_counts")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            counts = Counter(chain.from_iterable(map(_words, batch["text"])))
+            yield pd.DataFrame({"word": [*map(bytes.decode, counts)], "count": [*counts.values()]})
+
+    counted = docs.select(F.lower(F.col(text_col)).alias("text")).mapInPandas(count, "word string, count bigint")
+    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
 
 
 def fit_vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
@@ -226,10 +241,10 @@ def fit_network(
         def train(batches: Iterator[pd.DataFrame], start: np.ndarray = start) -> Iterator[pd.DataFrame]:
             own, seen = WindowNetwork(start, vocabulary.side), 0
             for batch in batches:
-                texts = [*map(_words, batch["text"])]
-                for chunk in _chunks(vocabulary.outputs[_word_ranks(vocabulary, texts)]):
+                ranks = _word_ranks(vocabulary, map(_words, batch["text"]))
+                for chunk in _chunks(vocabulary.outputs[ranks], CHUNK):
                     own.train(chunk, rate)
-                seen += sum(map(len, texts))
+                seen += len(ranks) - WINDOW * (len(batch) + 1)
             if seen:
                 value = own.flat.astype(float) * seen
                 yield pd.DataFrame({"position": np.arange(len(value)), "value": value, "seen": seen})
@@ -261,13 +276,11 @@ def score_documents(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         network, known = WindowNetwork(weights, vocabulary.side), len(vocabulary.ranks)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (whole.iloc[at : at + TEXTS] for whole in batches for at in range(0, len(whole), TEXTS)):
             texts = [*map(_words, batch["text"])]
             counts = np.array([*map(len, texts)], np.int64)
             ranks = _word_ranks(vocabulary, texts)
-            each = np.concatenate([*map(network.log_probabilities, _chunks(vocabulary.outputs[ranks])), np.zeros(1)])
+            each = np.concatenate([*map(network.log_probabilities, _chunks(vocabulary.outputs[ranks], SCORED)), np.zeros(1)])
             each[:-1] += vocabulary.log_shares[ranks[WINDOW:-WINDOW]]
             sums = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
             # ``each`` starts after the first gap; every later text follows another one.
