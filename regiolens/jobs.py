@@ -17,6 +17,8 @@ from regiolens.plans import planning as N
 from regiolens.plans import registers as R
 from regiolens.plans import reports as P
 from regiolens.plans import totals as T
+from regiolens.plans import travel as V
+from regiolens.plans.delivery import add_delivery
 from regiolens.plans.events import property_figures
 from regiolens.plans.model import RegionalModel, model_from_folder
 from regiolens.session import job_output_dir, save_table, table_dir
@@ -33,6 +35,11 @@ def _centre_model(spark: SparkSession, folder: str):
     return model_from_folder(spark, folder).prepare("clean_centres", "departments_keyed")
 
 
+def _whole_model(spark: SparkSession, folder: str):
+    """A model of the registers together with those of remote areas."""
+    return RegionalModel(Registers(spark, folder).joined_with(RemoteRegisters(spark, folder)))
+
+
 def _written(spark: SparkSession, folder: str, name: str, table: DataFrame) -> DataFrame:
     """Leave ``table`` in its lasting folder and return it from there, a report in its order."""
     saved = save_table(table, table_dir(spark, folder, name))
@@ -228,8 +235,17 @@ def school_level_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def centre_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Departments without a cultural centre and without a school of some level, remote areas included."""
-    main, remote = Registers(spark, folder), RemoteRegisters(spark, folder)
-    return N.coverage_gaps(RegionalModel(main.joined_with(remote)))
+    return N.coverage_gaps(_whole_model(spark, folder))
+
+
+def school_travel_need(spark: SparkSession, folder: str) -> DataFrame:
+    """For each department and level without a school, the nearest department that has one, remote areas included."""
+    return V.travel_need(_whole_model(spark, folder), read_table(spark, folder, "area_positions"))
+
+
+def new_centre_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten departments for new cultural centres that save people most of their way, remote areas included."""
+    return V.new_sites(_whole_model(spark, folder), read_table(spark, folder, "area_positions"))
 
 
 def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,3 +344,8 @@ def export_model_csv(spark: SparkSession, folder: str) -> DataFrame:
 def regional_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Model, reports and chart data written as Parquet under ``refresh``; return their row counts."""
     return X.regional_model_refresh(_centre_model(spark, folder), table_dir(spark, folder, "refresh"))
+
+
+def model_delivery_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the registers of remote areas to the model, keeping its ids; tables are written under ``delivered_model``."""
+    return add_delivery(_model(spark, folder), RemoteRegisters(spark, folder), table_dir(spark, folder, "delivered_model"))

@@ -9,6 +9,7 @@ first width comes from the data: no cell holds more than ``CELL_PLACES`` places,
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,14 @@ def _cell(width: float | Column) -> list[Column]:
     return [F.floor(F.col(axis) / width).alias(f"c{axis}") for axis in AXES]
 
 
+def _around(points: DataFrame, width: float | Column) -> DataFrame:
+    """Each point once for its own cell and each one around it."""
+    for axis in AXES:
+        own = F.floor(F.col(axis) / width)
+        points = points.select("*", F.explode(F.sequence(own - 1, own + 1)).alias(f"c{axis}"))
+    return points
+
+
 def _first_width(places: DataFrame) -> float:
     """The widest cells of which none holds too many places."""
     sized = places.select(*AXES, F.explode(F.array(*[F.lit(2.0**-n) for n in WIDTHS])).alias("width"))
@@ -48,6 +57,11 @@ def _first_width(places: DataFrame) -> float:
     return 1.0 if full is None else max(full / 2, 2.0 ** -WIDTHS[-1])
 
 
+def _reach_km(width: float) -> float:
+    """How far the cells around a point reach at least; everything lies there once they are as wide as the globe."""
+    return 2 * EARTH_KM * math.asin(width / 2) * (1 - 1e-9) if width < 2 else math.inf
+
+
 def nearest_other(points: DataFrame, id_col: str, latitude: str, longitude: str) -> DataFrame:
     """``id_col, nearest_id, distance_km``: the nearest other point of each one, the smallest id on ties.
 
@@ -61,18 +75,14 @@ def nearest_other(points: DataFrame, id_col: str, latitude: str, longitude: str)
     width = _first_width(places)
     waiting, found = places.filter("first = second").select("first", "lat", "lon", *AXES), None
     while True:
-        around = [F.explode(F.sequence(F.floor(F.col(axis) / width) - 1, F.floor(F.col(axis) / width) + 1)).alias(f"c{axis}") for axis in AXES]
-        asking = waiting
-        for cells in around:
-            asking = asking.select("*", cells)
+        asking = _around(waiting, width)
         there = places.select(F.col("first").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *_cell(width))
         km = distance_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
         best = (
             asking.join(there, [f"c{axis}" for axis in AXES]).filter("first <> other")
             .groupBy("first").agg(F.min(F.struct(km.alias("km"), "other")).alias("best"))
         )
-        # Everything lies in the cells around once they are as wide as the globe.
-        reach = 2 * EARTH_KM * math.asin(width / 2) * (1 - 1e-9) if width < 2 else math.inf
+        reach = _reach_km(width)
         ring = materialize(waiting.join(best, "first", "left").withColumn("sure", F.coalesce(F.col("best.km") <= reach, F.lit(width >= 2))), "ring")
         sure = ring.filter("sure").select("first", "best")
         found = sure if found is None else found.unionByName(sure)
@@ -86,3 +96,49 @@ def nearest_other(points: DataFrame, id_col: str, latitude: str, longitude: str)
         F.col("id").alias(id_col), F.coalesce(twin, "best.other").alias("nearest_id"),
         F.when(twin.isNotNull(), F.lit(0.0)).otherwise(F.col("best.km")).alias("distance_km"),
     )
+
+
+def nearest_target(asking: DataFrame, targets: DataFrame, kind: str, answer: Sequence[str]) -> DataFrame:
+    """Each distinct ``kind, lat, lon`` of ``asking`` with ``best``: the distance ``km`` and the ``answer`` of the nearest target.
+
+    Only targets of the same ``kind`` count; ties go to the smallest ``answer``.  Where there is none, ``best`` is null.
+    Latitudes and longitudes are degrees, not null.
+    """
+    place = [kind, "lat", "lon"]
+    known = targets.groupBy(*place).agg(F.min(F.struct(*answer)).alias("answer"))
+    known = materialize(known.select("*", *_vector()), "targets")
+    waiting = materialize(asking.select(*place).distinct().select("*", *_vector()), "askers")
+    width, found = _first_width(known), None
+    while True:
+        there = known.select(kind, F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "answer", *_cell(width))
+        km = distance_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
+        best = (
+            _around(waiting, width).join(there, [kind, *[f"c{axis}" for axis in AXES]])
+            .groupBy(*place).agg(F.min(F.struct(km.alias("km"), "answer.*")).alias("best"))
+        )
+        sure = F.coalesce(F.col("best.km") <= _reach_km(width), F.lit(False)) | F.lit(width >= 2)
+        ring = materialize(waiting.join(best, place, "left").withColumn("sure", sure), "ring")
+        done = ring.filter("sure").select(*place, "best")
+        found = done if found is None else found.unionByName(done)
+        waiting = ring.filter("NOT sure").select(*place, *AXES)
+        if width >= 2 or waiting.isEmpty():
+            return found
+        width = min(width * WIDER, 2.0)
+
+
+def closer_than(points: DataFrame, targets: DataFrame, radius: str) -> DataFrame:
+    """Pairs of ``points`` and ``targets`` less than the point's ``radius`` (km) apart, with their distance ``km``.
+
+    Both have ``lat`` and ``lon`` and no other column in common.  Each point looks into cells about as wide as its radius.
+    """
+    # The chord of the radius; a little more, as cells are compared in another way than distances.
+    chord = 2 * F.sin(F.least(F.col(radius) / (2 * EARTH_KM), F.lit(math.pi / 2))) * (1 + 1e-9) + 1e-9
+    size = F.greatest(F.lit(-1), F.least(F.floor(-F.log2(chord)), F.lit(WIDTHS[-1]))).cast("int")
+    width = F.pow(F.lit(2.0), -F.col("size"))
+    asking = _around(points.select("*", *_vector(), size.alias("size")), width).drop(*AXES)
+    sizes = F.explode(F.sequence(F.lit(-1), F.lit(WIDTHS[-1]))).alias("size")
+    there = targets.select("*", *_vector(), sizes).select("*", *_cell(width)).drop(*AXES)
+    there = there.withColumnsRenamed({"lat": "lat2", "lon": "lon2"})
+    km = distance_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
+    near = asking.join(there, ["size", *[f"c{axis}" for axis in AXES]]).withColumn("km", km).filter(F.col("km") < F.col(radius))
+    return near.drop("size", "lat2", "lon2", *[f"c{axis}" for axis in AXES])

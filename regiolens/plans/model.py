@@ -109,6 +109,11 @@ class RegionalModel:
     @functools.cached_property
     def departments_keyed(self) -> DataFrame:
         """Departments with their lookup name (``department_key``) and census area."""
+        return self._shared(number_departments(*self.department_sources), "departments")
+
+    @property
+    def department_sources(self) -> tuple[DataFrame, DataFrame]:
+        """``area, department, province_id`` of the census areas, and of the extra departments."""
         members = (
             self.census_counts.select("area", "department")
             .distinct()
@@ -117,21 +122,7 @@ class RegionalModel:
         extras = self.registers.extra_departments.select(
             F.lit(None).cast("string").alias("area"), "department", F.col("province_id").cast("bigint")
         ).distinct()
-        keyed = surrogate_keys(
-            members,
-            extras,
-            member_order=["department", "province_id", "area"],
-            extra_order=["province_id", "department"],
-            name="department_id",
-        )
-        keyed = keyed.select(
-            "department_id",
-            F.col("department").alias("department_key"),
-            title_case("department").alias("department"),
-            "province_id",
-            "area",
-        )
-        return self._shared(keyed, "departments")
+        return members, extras
 
     @functools.cached_property
     def departments(self) -> DataFrame:
@@ -256,6 +247,24 @@ class RegionalModel:
         return getattr(self, name)
 
 
+def number_departments(members: DataFrame, extras: DataFrame) -> DataFrame:
+    """Departments with ids from 1: census areas by name, then the extra ones by province."""
+    keyed = surrogate_keys(
+        members,
+        extras,
+        member_order=["department", "province_id", "area"],
+        extra_order=["province_id", "department"],
+        name="department_id",
+    )
+    return keyed.select(
+        "department_id",
+        F.col("department").alias("department_key"),
+        title_case("department").alias("department"),
+        "province_id",
+        "area",
+    )
+
+
 def model_from_folder(spark, folder: str) -> RegionalModel:
     """A model over the raw register tables stored as Parquet in ``folder``."""
     return RegionalModel(Registers(spark, folder))

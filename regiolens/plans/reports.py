@@ -58,17 +58,22 @@ def _count_by_department(df: DataFrame, name: str) -> DataFrame:
 
 def department_profile(model: RegionalModel) -> DataFrame:
     """For every department whose province is known: schools, centres and population (0 if none)."""
+    return with_facilities(model, model.department_places).select("province", "department", "schools", "centres", "population")
+
+
+def with_facilities(model: RegionalModel, departments: DataFrame) -> DataFrame:
+    """``departments`` with the ``schools``, ``centres`` and ``population`` of each ``department_id`` (0 if none)."""
     schools = _count_by_department(model.schools, "schools")
     centres = _count_by_department(model.centres, "centres")
     people = model.population.filter(F.col("department_id").isNotNull()).groupBy("department_id").agg(
         F.sum("population").alias("population")
     )
     out = (
-        model.department_places.join(schools, "department_id", "left")
+        departments.join(schools, "department_id", "left")
         .join(centres, "department_id", "left")
         .join(people, "department_id", "left")
     )
-    return out.select("province", "department", *[_zero_if_null(c) for c in ("schools", "centres", "population")])
+    return out.select(*departments.columns, *[_zero_if_null(c) for c in ("schools", "centres", "population")])
 
 
 def levels_vs_population(model: RegionalModel) -> DataFrame:
