@@ -1,8 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products within cells.
 
 Centres are fitted on a bounded sample; every vector is then assigned.  A link can
-cross the border between two cells, so a vector near a border also visits the cell
-beyond it.  Cells are compared in blocks of bounded size, so a crowded cell becomes
+cross the border between two cells.  Either several independent clusterings are used, as many as
+it takes for nearly every link to lie within a cell of one of them, or, where every link is wanted, a
+vector near a border also visits the cell beyond it.  Cells are compared in blocks of bounded size, so a crowded cell becomes
 many small products instead of one large task.  Exact copies are compared once and
 counted with their number.
 """
@@ -21,6 +22,11 @@ from regiolens.llm.components import connected_components
 from regiolens.session import materialize
 
 BLOCK_ROWS = 1024
+# Sampled vectors that a centre is fitted on, at least.
+CENTRE_ROWS = 16
+# Vectors that the share of found links is estimated with, and clusterings after which every link is looked for instead.
+TRIAL_ROWS = 4000
+MOST_CLUSTERINGS = 40
 
 
 def link_vectors(
@@ -31,7 +37,7 @@ def link_vectors(
     min_cosine: float = 0.93,
     cell_rows: int = 4096,
     sample_rows: int = 20_000,
-    border: float = 1.0,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Links between vectors of equal label and length with a cosine of at least ``min_cosine``, and their groups.
 
@@ -40,10 +46,10 @@ def link_vectors(
     that smallest id).  A vector that is null, all zero, or holds a null or non-finite component
     links with nothing, and so does a null label.
 
-    ``sample_rows`` bounds the vectors that the cell centres are fitted on, ``cell_rows`` is
-    the average size of a cell.  ``border`` is how far over the border between two cells a
-    linked vector is looked for, as a share of the largest distance that a link can have: 1 finds
-    every link; less compares fewer vectors and misses links that cross a border at a steep angle.
+    ``sample_rows`` bounds the vectors that the cell centres are fitted on; ``cell_rows`` is the average
+    size of a cell within the largest label.  ``recall`` is the share of links to find among those that just reach
+    ``min_cosine``; closer ones are found more often.  1 finds every link, but in many dimensions nearly every vector is
+    near a border, and the comparisons grow with the square of the vectors; below 1 they grow little faster than the vectors.
     """
     rows = vectors.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
@@ -57,9 +63,15 @@ def link_vectors(
         rows.filter(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")),
         "vectors",
     )
-    centres = fit_centres(distinct, cell_rows, sample_rows)
-    reach = border * math.sqrt(2 - 2 * min_cosine)
-    found = materialize(_compare(_assign(distinct, centres, reach), min_cosine), "vector_links")
+    total, largest = distinct.groupBy("label").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.max("count")).first()
+    sample = _sample(distinct, total, sample_rows)
+    cells = -(-(largest or 1) // cell_rows)
+    clusterings = _fit_clusterings(sample, cells, min_cosine, recall) if recall < 1 else None
+    if clusterings:
+        assigned = _assign_each(distinct, clusterings)
+    else:
+        assigned = _assign_visits(distinct, fit_centres(sample, cells), math.sqrt(2 - 2 * min_cosine))
+    found = materialize(_compare(assigned, min_cosine), "vector_links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found, "id", "root")
     groups = (
@@ -78,20 +90,23 @@ def link_vectors(
     )
 
 
-def fit_centres(distinct: DataFrame, cell_rows: int, sample_rows: int, rounds: int = 10) -> np.ndarray:
-    """Unit centres of spherical k-means, fitted on about ``sample_rows`` vectors picked by a hash of their id.
+def _sample(distinct: DataFrame, total: int, sample_rows: int) -> np.ndarray:
+    """About ``sample_rows`` unit vectors, picked by a hash of their id.
 
     They have the most common length of these vectors; others are cut or filled up with zeros.
     """
-    total = distinct.count()
     share = min(1.0, sample_rows / max(total, 1))
     picked = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).select("vector")
     vectors = pd.Series(picked.toArrow()["vector"].to_pylist(), dtype=object)
-    sample = _unit_to_length(vectors, int(vectors.map(len).mode().max())) if len(vectors) else np.empty((0, 0))
-    cells = min(-(-total // cell_rows), max(1, len(sample) // 16))
+    return _unit_to_length(vectors, int(vectors.map(len).mode().max())) if len(vectors) else np.empty((0, 0))
+
+
+def fit_centres(sample: np.ndarray, cells: int, seed: int = 0, rounds: int = 10) -> np.ndarray:
+    """Unit centres of spherical k-means, at most one for every ``CENTRE_ROWS`` vectors of the sample."""
+    cells = min(cells, max(1, len(sample) // CENTRE_ROWS))
     if cells < 2:
         return sample[:1]
-    centres = sample[np.random.default_rng(0).choice(len(sample), cells, replace=False)]
+    centres = sample[np.random.default_rng(seed).choice(len(sample), cells, replace=False)]
     for _ in range(rounds):
         home = (sample @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
@@ -101,6 +116,44 @@ def fit_centres(distinct: DataFrame, cell_rows: int, sample_rows: int, rounds: i
     return centres
 
 
+def _fit_clusterings(sample: np.ndarray, cells: int, min_cosine: float, recall: float) -> list[list[np.ndarray]] | None:
+    """Clusterings of which one at least puts both ends of a link into one cell, for a share ``recall`` of trial links.
+
+    Each is a list of centre tables; where the sample is too small for so many cells, a cell is a combination of a centre
+    from each of several tables.  A trial link joins a sampled vector to one in a random direction at ``min_cosine``.
+    None if the share isn't reached.
+    """
+    if cells < 2 or len(sample) < 2 * CENTRE_ROWS:
+        return [[sample[:1]]]
+    pick = np.random.default_rng(1)
+    half = len(sample) // 2 + 1
+    tables = math.ceil(math.log(cells) / math.log(max(2, half // CENTRE_ROWS)))
+    ends = sample[pick.permutation(len(sample))[:TRIAL_ROWS]]
+    aside = pick.normal(size=ends.shape)
+    aside -= (aside * ends).sum(1, keepdims=True) * ends
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    others = min_cosine * ends + math.sqrt(1 - min_cosine**2) * aside
+    clusterings, apart = [], np.ones(len(ends), bool)
+    while apart.mean() > 1 - recall:
+        if len(clusterings) == MOST_CLUSTERINGS:
+            return None
+        # Each is fitted on another half of the sample, so that borders differ.
+        seeds = [len(clusterings) * tables + n for n in range(tables)]
+        parts = [sample[pick.permutation(len(sample))[:half]] for _ in seeds]
+        fitted = [fit_centres(part, math.ceil(cells ** (1 / tables)), seed) for part, seed in zip(parts, seeds, strict=True)]
+        clusterings.append(fitted)
+        apart &= _cells(ends, fitted) != _cells(others, fitted)
+    return clusterings
+
+
+def _cells(unit: np.ndarray, clustering: list[np.ndarray]) -> np.ndarray:
+    """The number of each vector's cell: its nearest centre of every table."""
+    cell = np.zeros(len(unit), np.int64)
+    for centres in clustering:
+        cell = cell * len(centres) + (unit @ centres.T).argmax(1)
+    return cell
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(1, keepdims=True, initial=0)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -114,7 +167,22 @@ def _unit_to_length(vectors: pd.Series, length: int) -> np.ndarray:
     return out
 
 
-def _assign(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
+def _assign_each(distinct: DataFrame, clusterings: list[list[np.ndarray]]) -> DataFrame:
+    """One row per vector and clustering: its cell there, and ``cells``, those of all clusterings."""
+    length = clusterings[0][0].shape[1]
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                unit = _unit_to_length(batch["vector"], length)
+                yield batch.assign(cells=list(np.column_stack([_cells(unit, c) for c in clusterings])))
+
+    kept = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
+    homes = materialize(distinct.mapInPandas(assign, f"{kept}, cells array<bigint>"), "vector_cells")
+    return homes.select("*", F.posexplode("cells").alias("clustering", "cell"), F.lit(False).alias("guest"))
+
+
+def _assign_visits(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame:
     """One row per vector and cell: its own cell, and each later cell whose border is within ``reach``.
 
     Only the vector of the earlier cell crosses a border, so no pair meets twice.
@@ -134,26 +202,31 @@ def _assign(distinct: DataFrame, centres: np.ndarray, reach: float) -> DataFrame
             yield batch.iloc[row].assign(cell=cell, guest=cell != home[row])
 
     kept = ", ".join(f"{name} {kind}" for name, kind in distinct.dtypes)
-    return distinct.mapInPandas(assign, f"{kept}, cell int, guest boolean")
+    visits = materialize(distinct.mapInPandas(assign, f"{kept}, cell bigint, guest boolean"), "vector_cells")
+    return visits.select("*", F.lit(0).alias("clustering"), F.array("cell").alias("cells"))
 
 
 def _compare(assigned: DataFrame, min_cosine: float) -> DataFrame:
-    """Per block pair and linked vector: how many vectors of the pair it links to, and the smallest id it reaches there."""
-    assigned = materialize(assigned, "vector_cells").withColumn("length", F.size("vector"))
-    cell = ["label", "length", "cell", "guest"]
+    """Per block pair and linked vector: how many vectors of the pair it links to, and the smallest id it reaches there.
+
+    A link counts in the first clustering that has both vectors in one cell.
+    """
+    assigned = assigned.withColumn("length", F.size("vector"))
+    home = ["label", "length", "clustering", "cell"]
+    cell = [*home, "guest"]
     parts = assigned.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parts"))
     blocks = materialize(
         assigned.join(parts, cell)
         .groupBy(*cell, F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
         .agg(F.collect_list("id").alias("ids"), F.collect_list("copies").alias("copies"),
-             F.flatten(F.collect_list("vector")).alias("values"))
+             F.flatten(F.collect_list("vector")).alias("values"), F.flatten(F.collect_list("cells")).alias("cells"))
         .withColumn("block", F.xxhash64(*cell, "part")),
         "vector_blocks",
     )
     names = blocks.select(*cell, "part", "block")
-    left = names.filter("NOT guest").select("label", "length", "cell", F.col("part").alias("x_part"), F.col("block").alias("x"))
-    pairs = left.join(names, ["label", "length", "cell"]).filter("guest OR part >= x_part").select("x", F.col("block").alias("y"))
-    packed = blocks.select("block", "ids", "copies", "values")
+    left = names.filter("NOT guest").select(*home, F.col("part").alias("x_part"), F.col("block").alias("x"))
+    pairs = left.join(names, home).filter("guest OR part >= x_part").select("clustering", "x", F.col("block").alias("y"))
+    packed = blocks.select("block", "ids", "copies", "values", "cells")
     joined = pairs
     for side in ("x", "y"):
         joined = joined.join(packed.select(*[F.col(c).alias(f"{side}_{c}") for c in packed.columns]),
@@ -167,13 +240,24 @@ def _compare(assigned: DataFrame, min_cosine: float) -> DataFrame:
                 linked = a @ b.T >= min_cosine
                 if pair.x == pair.y:
                     np.fill_diagonal(linked, False)
+                if pair.clustering and linked.any():
+                    _drop_known(linked, pair)
                 if linked.any():
                     yield _linked_rows(linked, pair)
 
-    columns = ["x", "y", *[f"{side}_{c}" for side in ("x", "y") for c in ("ids", "copies", "values")]]
+    columns = ["clustering", "x", "y", *[f"{side}_{c}" for side in ("x", "y") for c in ("ids", "copies", "values", "cells")]]
     return joined.select(*columns).mapInPandas(link, "id bigint, links bigint, root bigint")
 
 
+def _drop_known(linked: np.ndarray, pair) -> None:
+    """Clear links between vectors that an earlier clustering has in one cell."""
+    a, b = np.nonzero(linked)
+    x, y = (np.asarray(cells).reshape(len(ids), -1) for cells, ids in ((pair.x_cells, pair.x_ids), (pair.y_cells, pair.y_ids)))
+    for earlier in range(pair.clustering):
+        known = x[a, earlier] == y[b, earlier]
+        linked[a[known], b[known]] = False
+
+
 def _linked_rows(linked: np.ndarray, pair) -> pd.DataFrame:
     """Sum the links of each side and spread the smallest id through the linked rows of both."""
     far = np.iinfo(np.int64).max

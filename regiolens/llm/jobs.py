@@ -57,8 +57,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups of vectors with the same label."""
-    return link_vectors(_table(spark, folder, "embeddings"))
+    """Near-duplicate groups of vectors with the same label; finds 99 % of the links that are hardest to find, or more."""
+    return link_vectors(_table(spark, folder, "embeddings"), recall=0.99)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

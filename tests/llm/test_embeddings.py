@@ -1,4 +1,4 @@
-"""Vector links against all pairs: exact by default, nearly complete with a narrow border."""
+"""Vector links against all pairs: exact by default, nearly complete with several clusterings."""
 
 import numpy as np
 import pytest
@@ -42,16 +42,31 @@ def rows():
     return [*rows, (6000, out[0], None), (6001, out[0], None)]
 
 
-@pytest.mark.parametrize(("border", "least_recall"), [(1.0, 1.0), (0.4, 0.97)])
-def test_links(spark, monkeypatch, rows, border, least_recall):
+@pytest.mark.parametrize(("recall", "least_recall"), [(1.0, 1.0), (0.99, 0.99)])
+def test_links(spark, monkeypatch, rows, recall, least_recall):
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 50)
     df = spark.createDataFrame([(*r, True) for r in rows], "vec_id long, embedding array<float>, label int, kept boolean").repartition(3)
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df, cell_rows=100, border=border).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_vectors(df, cell_rows=100, recall=recall).collect()}
     want = brute(rows)
-    if border == 1:
+    if recall == 1:
         assert got == want
     found, there = (sum(v[0] for v in x.values()) for x in (got, want))
     assert there > 1000 and least_recall * there <= found <= there
+    # No link is counted twice, however many clusterings find it.
+    assert all(got[i][0] <= want[i][0] for i in want)
+
+
+def test_links_that_just_reach_the_threshold(spark):
+    """Pairs of vectors at a cosine of 0.931, in 64 dimensions; cells are combined from two tables of centres."""
+    pick = np.random.default_rng(8)
+    rows, pairs = [], 1500
+    for n in range(pairs):
+        base, aside = np.linalg.qr(pick.normal(size=(64, 2)))[0].T
+        rows += [(2 * n, base.tolist(), 0), (2 * n + 1, (0.931 * base + np.sqrt(1 - 0.931**2) * aside).tolist(), 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = link_vectors(df, cell_rows=150, sample_rows=300, recall=0.98).collect()
+    assert {r.n_links for r in got} <= {0, 1} and all(r.component_id in (r.vec_id, r.vec_id - r.vec_id % 2) for r in got)
+    assert sum(r.n_links for r in got) >= 2 * pairs * 0.97
 
 
 def test_links_across_a_border_at_a_right_angle(spark):
@@ -65,4 +80,5 @@ def test_links_across_a_border_at_a_right_angle(spark):
 
 
 def test_empty_table(spark):
-    assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
+    assert link_vectors(none).collect() == link_vectors(none, recall=0.99).collect() == []
