@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from regiolens.functions.numeric import to_number
 from regiolens.functions.text import extract_emails, fold_accents, slice_code
 from regiolens.operators.aggregates import band_sums
 from regiolens.operators.ordered import ranks_within
+from regiolens.operators.relational import spread
 from regiolens.operators.reshape import stack_measures
 from regiolens.plans.audits import unmatched_place_names
 from regiolens.plans.model import RegionalModel
 from regiolens.plans.registers import CITY_AREA, CITY_PROVINCE_CODE, LEVEL_FLAGS
 from regiolens.plans.reports import level_offerings
+from regiolens.session import materialize
 from regiolens.sources.tables import inline_table
 
 # Level groups: their education levels, first and last age, and name in the offerings.
@@ -145,40 +149,48 @@ def contact_directory(model: RegionalModel) -> DataFrame:
     )
 
 
-def _shortened(text: Column) -> Column:
-    """The text and every text left by deleting one of its characters."""
-    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda i: F.concat(
-        F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
-    return F.array_union(F.array(text), cuts)
+def _shortened(text: Column, most: int) -> Column:
+    """The text and every text left by deleting up to ``most`` of its characters."""
+    def cut(longer: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(longer), F.lit(1))), lambda i: F.concat(
+            F.substring(longer, F.lit(1), i - 1), F.substring(longer, i + 1, F.length(longer))))
+
+    texts = F.array(text)
+    for _ in range(most):
+        texts = F.array_union(texts, F.flatten(F.transform(texts, cut)))
+    return texts
 
 
 def alias_suggestions(model: RegionalModel) -> DataFrame:
     """For each spelling without a department, the departments of its province within two edits, nearest only.
 
-    Two texts within two edits share a text that each of them gives by at most two deletions,
-    so candidates come from an equality join on those texts rather than from all pairs.
+    Two texts within some edits share a text that each of them gives by at most as many deletions, so candidates come from an
+    equality join on those texts rather than from all pairs.  Only spellings without a nearer department are compared at more edits.
     """
-    def keyed(table: DataFrame, province: str, department: str) -> DataFrame:
-        once = table.withColumn("once", F.explode(_shortened(F.col(department))))
-        return once.withColumn("key", F.explode(_shortened(F.col("once")))).select(
-            fold_accents(province).alias("folded"), "key", province, department
-        ).distinct()
-
-    unmatched = unmatched_place_names(model)
-    known = model.departments_keyed.join(model.provinces, "province_id").select(
-        F.col("province").alias("suggested_province"), F.col("department_key").alias("suggested_department")
-    ).distinct()
-    spellings = unmatched.select("province", "department").dropna().distinct()
-    candidates = keyed(known, "suggested_province", "suggested_department")
-    near = (
-        keyed(spellings, "province", "department").join(candidates, ["folded", "key"])
-        .select("province", "department", "suggested_province", "suggested_department").distinct()
-        .withColumn("distance", F.levenshtein("department", "suggested_department"))
-        .filter(F.col("distance") <= MOST_EDITS)
-    )
-    least = near.groupBy("province", "department").agg(F.min("distance").alias("distance"))
-    nearest = near.join(least, ["province", "department", "distance"])
-    return unmatched.join(nearest, ["province", "department"], "left").select(
+    unmatched = materialize(unmatched_place_names(model), "unmatched_places")
+    known = materialize(
+        model.departments_keyed.join(model.provinces, "province_id").select(
+            fold_accents("province").alias("folded"), F.col("province").alias("suggested_province"), F.col("department_key").alias("suggested_department")
+        ).dropna().distinct(),
+        "known_places",
+    )
+    waiting = materialize(unmatched.select(fold_accents("province").alias("folded"), "department").dropna().distinct(), "spellings")
+
+    def keyed(table: DataFrame, department: str, edits: int) -> DataFrame:
+        if edits == 0:
+            return table.withColumn("key", F.xxhash64(department))
+        return spread(table).withColumn("key", F.explode(F.transform(_shortened(F.col(department), edits), lambda text: F.xxhash64(text))))
+
+    found = []
+    for edits in range(MOST_EDITS + 1):
+        distance = F.levenshtein("department", "suggested_department", edits)
+        near = keyed(waiting, "department", edits).join(keyed(known, "suggested_department", edits), ["folded", "key"])
+        nearest = materialize(near.filter(distance == edits).drop("key").distinct().withColumn("distance", F.lit(edits)), "near_places")
+        found.append(nearest)
+        if edits < MOST_EDITS:
+            waiting = materialize(waiting.join(nearest, ["folded", "department"], "left_anti"), "spellings")
+    suggested = reduce(DataFrame.unionByName, found)
+    return unmatched.withColumn("folded", fold_accents("province")).join(suggested, ["folded", "department"], "left").select(
         "register", "province", "department", "rows", "suggested_province", "suggested_department", "distance"
     )
 

@@ -111,3 +111,10 @@ def test_salted_lookup_matches_plain_join(spark):
     salted = J.salted_lookup(fact, dim, ["k"], "n", ["i"], hot_rows=40).select("k", "i", "v")
     assert rows(salted) == rows(plain)
     assert salted.count() == fact.count()
+
+
+def test_rows_are_spread_over_tasks_by_their_number(spark):
+    table = spark.range(95).coalesce(1)
+    assert J.spread(table, 10).rdd.getNumPartitions() == 10
+    assert J.spread(table, 100).rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in J.spread(table, 10).collect()) == list(range(95))
