@@ -3,7 +3,9 @@
 import math
 import random
 
-from regiolens.operators.spatial import EARTH_KM, nearest_other
+from pyspark.sql import functions as F
+
+from regiolens.operators.spatial import CELL_PLACES, EARTH_KM, _first_width, _in_cells, _nearest_around, _vector, nearest_other
 
 
 def km(a, b):
@@ -44,3 +46,16 @@ def test_few_points(spark):
     # Both neighbours are as near: the smaller id counts.
     frame = spark.createDataFrame([(5, 0.0, 10.0), (4, 0.0, 11.0), (3, 0.0, 9.0)], "id long, latitude double, longitude double")
     assert {r.id: r.nearest_id for r in nearest_other(frame, "id", "latitude", "longitude").collect()} == {5: 3, 4: 5, 3: 5}
+
+
+def test_pairs_of_points_never_become_rows(spark):
+    picks = random.Random(5)
+    rows = [(n, n, -34.6 + picks.gauss(0, 0.01), -58.4 + picks.gauss(0, 0.01)) for n in range(2000)]
+    places = spark.createDataFrame(rows, "first long, other long, lat double, lon double").select("*", *_vector())
+    width = _first_width(places)
+    cells = _in_cells(places, [], ["other"], width)
+    assert cells.agg(F.max(F.size("places"))).first()[0] <= CELL_PLACES
+    best = _nearest_around(places, cells, [], ["first"], ["other"], width, 1)
+    assert best.count() > 1900
+    # The join gives a row for a point and a cell, and the nearest place is found inside that row.
+    assert "array_min" in best._jdf.queryExecution().optimizedPlan().toString()
