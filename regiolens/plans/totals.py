@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiolens.functions.numeric import to_number
@@ -36,16 +36,28 @@ def facility_totals(model: RegionalModel) -> DataFrame:
     )
     country, province, department = [], [F.col("province")], [F.col("province"), F.col("department")]
 
-    # Schools: one row for each level that a school offers, and one for the school itself.
-    listed = model.schools.filter("department_id IS NOT NULL").select("school_id", "department_id").distinct()
-    offers = listed.withColumn("level_id", F.lit(0)).unionByName(listed.join(model.school_levels, "school_id"))
-    level = F.col("level_id")
-    schools = (
-        offers.join(places, "department_id")
-        .groupingSets([[*place, level] for place in (country, province, department)], *department, level)
-        .agg(F.count_distinct("school_id").alias("schools"), F.grouping_id().alias("scope"))
-        .withColumn("scope", F.shiftright("scope", 1))
+    # Schools: each one meets all its places in one row, so a place only adds up what it is given.  Bit n is level n, bit 0 the school itself.
+    listed = model.schools.filter("department_id IS NOT NULL AND school_id IS NOT NULL").select("school_id", "department_id").distinct()
+    offers = model.school_levels.groupBy("school_id").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("level_id"))).alias("levels"))
+    placed = listed.join(places.drop("first_name"), "department_id").groupBy("school_id").agg(F.collect_set(F.struct("province", "department")).alias("at"))
+
+    def scope(n: int, province: Column, department: Column) -> Column:
+        return F.struct(F.lit(n).alias("scope"), province.alias("province"), department.alias("department"))
+
+    none = F.lit(None).cast("string")
+    within = F.concat(
+        F.array(scope(3, none, none)),
+        F.array_distinct(F.transform("at", lambda place: scope(1, place["province"], none))),
+        F.transform("at", lambda place: scope(0, place["province"], place["department"])),
+    )
+    level = range(len(LEVEL_NAMES) + 1)
+    held = F.coalesce("levels", F.lit(0)).bitwiseOR(F.lit(1))
+    counted = (
+        placed.join(offers, "school_id", "left").select(held.alias("levels"), F.inline(within)).groupBy("scope", "province", "department")
+        .agg(*[F.count_if(F.col("levels").bitwiseAND(F.lit(1 << n)) > 0).alias(f"level_{n}") for n in level])
     )
+    per_level = F.inline(F.array(*[F.struct(F.lit(n).alias("level_id"), F.col(f"level_{n}").alias("schools")) for n in level]))
+    schools = counted.select("scope", "province", "department", per_level)
 
     # Centres and people; provinces without departments, and a country without provinces, add rows of zeros.
     centres = model.centres.groupBy("department_id").agg(F.count(F.lit(1)).alias("centres"))
